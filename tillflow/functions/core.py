@@ -89,3 +89,43 @@ def ts_lit(value: dt.datetime) -> Column:
 def date_lit(value: str | dt.date) -> Column:
     return F.lit(str(value)).cast("date")
 
+
+
+def _epoch_day(seconds: Column) -> Column:
+    return F.date_from_unix_date(F.floor(seconds / 86400).cast("int"))
+
+
+def utc_date(c: str | Column) -> Column:
+    """Calendar date of an instant in UTC, whatever the session time zone."""
+    return _epoch_day(F.unix_seconds(col(c)))
+
+
+def _shifted_seconds(c: str | Column, zone: str) -> Column:
+    # from_utc_timestamp moves the instant so that its UTC rendering is the
+    # wall clock in ``zone``; that shift does not involve the session zone.
+    return F.unix_seconds(F.from_utc_timestamp(col(c), zone))
+
+
+def local_date(c: str | Column, zone: str = PACIFIC) -> Column:
+    """Calendar date of an instant in ``zone``, whatever the session time zone."""
+    return _epoch_day(_shifted_seconds(c, zone))
+
+
+def local_text(c: str | Column, zone: str = PACIFIC) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` wall-clock text of an instant in ``zone``."""
+    s = _shifted_seconds(c, zone)
+    sod = F.pmod(s, F.lit(86400))
+
+    def two(x: Column) -> Column:
+        return F.lpad(x.cast("string"), 2, "0")
+
+    return F.concat(
+        _epoch_day(s).cast("string"), F.lit(" "),
+        two(F.floor(sod / 3600)), F.lit(":"), two(F.floor(F.pmod(sod, F.lit(3600)) / 60)), F.lit(":"),
+        two(F.pmod(sod, F.lit(60))),
+    )
+
+
+def month_start_utc(c: str | Column) -> Column:
+    """First day of the instant's month in UTC."""
+    return F.trunc(utc_date(c), "month")

@@ -197,13 +197,17 @@ def transaction_chains(spark: SparkSession, root: str, from_ts: str = GATEWAY_FR
 
 # Decoded gateway log as SQL: every field read as text, money cast to cents.
 _DECODED_LOG_SQL = """
-dl AS (
-  SELECT seq, serial, last_mod,
-    json_valid(content) AS parsed,
-    json_valid(content) AND json_type(content) = 'OBJECT' AS is_object,
-    content
+dl0 AS (
+  SELECT seq, serial, last_mod, json_valid(content) AS parsed,
+         CASE WHEN json_valid(content) THEN content END AS valid_text
   FROM gateway_log
 ),
+dl AS (
+  SELECT seq, serial, last_mod, parsed,
+         coalesce(json_type(valid_text) = 'OBJECT', false) AS is_object,
+         CASE WHEN json_type(valid_text) = 'OBJECT' THEN valid_text END AS content
+  FROM dl0
+),
 dec AS (
   SELECT seq, serial, last_mod, parsed, is_object,
     json_extract_string(content, '$.orderID') AS order_label,
@@ -265,15 +269,22 @@ def ingest_gateway_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 QUARANTINE_GATEWAY_UPLOADS_SQL = """
-WITH d AS (
+WITH d0 AS (
   SELECT seq, serial, json_valid(content) AS parsed,
-         json_valid(content) AND json_type(content) = 'OBJECT' AS is_object,
-         CASE WHEN json_valid(content) AND json_type(content) = 'OBJECT'
-              THEN json_extract_string(content, '$.trans_date') END AS trans_date,
-         CASE WHEN json_valid(content) AND json_type(content) = 'OBJECT'
-              THEN json_extract_string(content, '$.trans_type') END AS trans_type
+         CASE WHEN json_valid(content) THEN content END AS valid_text
   FROM gateway_log
 ),
+d1 AS (
+  SELECT seq, serial, parsed, coalesce(json_type(valid_text) = 'OBJECT', false) AS is_object,
+         CASE WHEN json_type(valid_text) = 'OBJECT' THEN valid_text END AS obj
+  FROM d0
+),
+d AS (
+  SELECT seq, serial, parsed, is_object,
+         json_extract_string(obj, '$.trans_date') AS trans_date,
+         json_extract_string(obj, '$.trans_type') AS trans_type
+  FROM d1
+),
 k AS (SELECT serial, bool_and(coalesce(blocked, false)) AS all_blocked FROM terminals GROUP BY serial),
 r AS (
   SELECT d.seq, d.serial,
@@ -342,11 +353,14 @@ def sync_gateway_txns(spark: SparkSession, root: str) -> DataFrame:
 
 
 REBASE_EVENT_TIMES_SQL = """
-WITH d AS (
+WITH d0 AS (
+  SELECT seq, last_mod, CASE WHEN json_valid(content) THEN content END AS valid_text FROM gateway_log
+),
+d AS (
   SELECT seq, last_mod,
-    CASE WHEN json_valid(content) AND json_type(content) = 'OBJECT'
-         THEN try_strptime(json_extract_string(content, '$.trans_date'), '%m/%d/%Y %I:%M:%S %p') END AS local_ts
-  FROM gateway_log
+    try_strptime(json_extract_string(CASE WHEN json_type(valid_text) = 'OBJECT' THEN valid_text END, '$.trans_date'),
+                 '%m/%d/%Y %I:%M:%S %p') AS local_ts
+  FROM d0
 )
 SELECT seq, last_mod, CAST(epoch(local_ts) AS BIGINT) + 7 * 3600 AS new_last_mod,
        CAST(epoch(local_ts) AS BIGINT) + 7 * 3600 <> last_mod AS changed
