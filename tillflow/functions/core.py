@@ -129,3 +129,8 @@ def local_text(c: str | Column, zone: str = PACIFIC) -> Column:
 def month_start_utc(c: str | Column) -> Column:
     """First day of the instant's month in UTC."""
     return F.trunc(utc_date(c), "month")
+
+
+def zero() -> Column:
+    """Zero as money."""
+    return F.lit(0).cast("decimal(12,2)")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.core import (
+    zero,
     PACIFIC,
     as_money,
     local_date,
@@ -27,7 +28,6 @@ from tillflow.operators.pos_merge import lower_uuid
 from tillflow.operators.settlement import rank_top
 from tillflow.session import broadcast_small
 
-ZERO = F.lit(0).cast("decimal(12,2)")
 
 
 def period(c: str, from_ts, to_ts, to_inclusive: bool = False) -> Column:
@@ -93,10 +93,10 @@ def revenue_summary(payments: DataFrame, from_ts, to_ts, level=None, ident=None)
     """Register revenue by tender; refunds are not subtracted."""
     p = revenue_payments(payments, from_ts, to_ts, level, ident).withColumn("_t", revenue_tender())
     def s(name: str) -> Column:
-        return F.coalesce(F.sum(F.when(F.col("_t") == name, F.col("total"))), ZERO)
+        return F.coalesce(F.sum(F.when(F.col("_t") == name, F.col("total"))), zero())
 
     return p.agg(
-        as_money(F.coalesce(F.sum("total"), ZERO)).alias("total"),
+        as_money(F.coalesce(F.sum("total"), zero())).alias("total"),
         as_money(s("cash")).alias("cash"),
         as_money(s("gift_card")).alias("gift_card"),
         as_money(s("card")).alias("card"),
@@ -151,7 +151,7 @@ def revenue_series(payments: DataFrame, from_ts, to_ts, grain: str = "day", leve
     spine = broadcast_small(bucket_spine(payments.sparkSession, from_ts, to_ts, grain))
     return spine.join(per, "_key", "left").select(
         "bucket",
-        as_money(F.coalesce("_total", ZERO)).alias("total"),
+        as_money(F.coalesce("_total", zero())).alias("total"),
         F.coalesce("_n", F.lit(0)).cast("bigint").alias("payments"),
     )
 
@@ -168,7 +168,7 @@ def best_selling_items(lines: DataFrame, payments: DataFrame, from_ts, to_ts, le
     parents = lines.where(F.col("parent_line_id").isNull()).join(paid, "order_id", "left_semi")
     g = parents.groupBy("description").agg(
         F.sum("qty").cast("bigint").alias("qty"),
-        as_money(F.coalesce(F.sum(F.col("price") * F.col("qty")), ZERO)).alias("amount"),
+        as_money(F.coalesce(F.sum(F.col("price") * F.col("qty")), zero())).alias("amount"),
         F.min("price").alias("price"),
     )
     return g.orderBy(F.col("amount").desc(), "description")
@@ -185,7 +185,7 @@ def best_selling_groups(
     )
     sums = parents.groupBy("group_name").agg(
         F.sum("qty").cast("bigint").alias("qty"),
-        as_money(F.coalesce(F.sum(F.col("price") * F.col("qty")), ZERO)).alias("amount"),
+        as_money(F.coalesce(F.sum(F.col("price") * F.col("qty")), zero())).alias("amount"),
     )
     order_tax = orders.select("order_id", "tax")
     tax = (
@@ -194,7 +194,7 @@ def best_selling_groups(
         .groupBy("group_name").agg(F.sum("tax").alias("_tax"))
     )
     return sums.join(tax, "group_name", "left").select(
-        "group_name", "qty", "amount", as_money(F.coalesce("_tax", ZERO)).alias("tax")
+        "group_name", "qty", "amount", as_money(F.coalesce("_tax", zero())).alias("tax")
     )
 
 
@@ -204,7 +204,7 @@ def best_selling_modifiers(lines: DataFrame, payments: DataFrame, from_ts, to_ts
     mods = lines.where(F.col("parent_line_id").isNotNull()).join(paid, "order_id", "left_semi")
     g = mods.groupBy("description").agg(
         F.count(F.lit(1)).alias("uses"),
-        as_money(F.coalesce(F.sum(F.col("price") * F.col("qty")), ZERO)).alias("amount"),
+        as_money(F.coalesce(F.sum(F.col("price") * F.col("qty")), zero())).alias("amount"),
     )
     g = g.withColumn("label", F.concat(F.col("description"), F.lit("("), F.col("uses").cast("string"), F.lit(")")))
     return g.select("description", "uses", "label", "amount").orderBy(F.col("uses").desc(), "description")
@@ -249,7 +249,7 @@ def order_ledger(
                                                 x["tip"].alias("tip"), x["tender_code"].alias("tender_code")))
     out = j.select(
         "order_id", "ordered_at", "total",
-        as_money(F.coalesce("_disc", ZERO)).alias("discount"),
+        as_money(F.coalesce("_disc", zero())).alias("discount"),
         "terminal_name",
         F.coalesce("_rate", F.lit(0).cast("decimal(5,4)")).cast("decimal(5,4)").alias("fee_rate"),
         F.size(pays).cast("int").alias("payment_count"),
@@ -282,7 +282,7 @@ def order_details(orders: DataFrame, lines: DataFrame, payments: DataFrame) -> D
     pay_type = "array<struct<payment_id:bigint,total:decimal(12,2),tender:string>>"
     return orders.select("order_id").join(per_order, "order_id", "left").join(pays, "order_id", "left").select(
         "order_id",
-        as_money(F.coalesce("_disc", ZERO)).alias("discount"),
+        as_money(F.coalesce("_disc", zero())).alias("discount"),
         F.coalesce("lines", F.array().cast(line_type)).alias("lines"),
         F.coalesce("payments", F.array().cast(pay_type)).alias("payments"),
     )
@@ -355,8 +355,8 @@ def cash_audit(payments: DataFrame, from_ts, to_ts) -> DataFrame:
     cls = F.when(drawer, "drawer").when(F.col("total") > 0, "actual").otherwise("other")
     return p.groupBy("terminal_id", month_start_utc("paid_at").alias("month"), cls.alias("class")).agg(
         F.count(F.lit(1)).alias("rows"),
-        as_money(F.coalesce(F.sum("total"), ZERO)).alias("total"),
-        as_money(F.coalesce(F.sum("paid"), ZERO)).alias("paid"),
+        as_money(F.coalesce(F.sum("total"), zero())).alias("total"),
+        as_money(F.coalesce(F.sum("paid"), zero())).alias("paid"),
     )
 
 
@@ -469,14 +469,14 @@ def preview_purge(orders: DataFrame, lines: DataFrame, payments: DataFrame, merc
     none_ts = F.lit(None).cast("timestamp")
     tagged = (
         sel.select(F.lit("o").alias("_k"), "total", "ordered_at")
-        .unionByName(lines.join(ids, "order_id", "left_semi").select(F.lit("l").alias("_k"), ZERO.alias("total"), none_ts.alias("ordered_at")))
-        .unionByName(payments.join(ids, "order_id", "left_semi").select(F.lit("p").alias("_k"), ZERO.alias("total"), none_ts.alias("ordered_at")))
+        .unionByName(lines.join(ids, "order_id", "left_semi").select(F.lit("l").alias("_k"), zero().alias("total"), none_ts.alias("ordered_at")))
+        .unionByName(payments.join(ids, "order_id", "left_semi").select(F.lit("p").alias("_k"), zero().alias("total"), none_ts.alias("ordered_at")))
     )
     return tagged.agg(
         F.count_if(F.col("_k") == "o").alias("orders"),
         F.count_if(F.col("_k") == "l").alias("lines"),
         F.count_if(F.col("_k") == "p").alias("payments"),
-        as_money(F.coalesce(F.sum(F.when(F.col("_k") == "o", F.col("total"))), ZERO)).alias("amount"),
+        as_money(F.coalesce(F.sum(F.when(F.col("_k") == "o", F.col("total"))), zero())).alias("amount"),
         F.min("ordered_at").alias("first_at"),
         F.max("ordered_at").alias("last_at"),
     )

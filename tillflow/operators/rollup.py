@@ -12,8 +12,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.core import as_money, date_lit, gateway_day, upper_code
-from tillflow.operators.settlement import ROLLUP_REFUND_TYPES, ZERO, rank_top, valid_txns
+from tillflow.functions.core import as_money, date_lit, gateway_day, upper_code, zero
+from tillflow.operators.settlement import ROLLUP_REFUND_TYPES, rank_top, valid_txns
 from tillflow.operators.tenants import merchant_serials
 from tillflow.session import broadcast_small
 
@@ -44,8 +44,8 @@ def _measures(rows: DataFrame, keys: list[str]) -> DataFrame:
     is_refund = upper_code("trans_type").isin(ROLLUP_REFUND_TYPES)
     out = rows.groupBy(*keys).agg(
         F.count_distinct("trans_id").alias("transactions"),
-        F.coalesce(F.sum("amount"), ZERO).alias("_total"),
-        F.coalesce(F.sum(F.when(is_refund, F.col("amount"))), ZERO).alias("_refund"),
+        F.coalesce(F.sum("amount"), zero()).alias("_total"),
+        F.coalesce(F.sum(F.when(is_refund, F.col("amount"))), zero()).alias("_refund"),
     )
     return out.select(
         *keys,
@@ -222,7 +222,7 @@ def top_merchants_hybrid(
         "merchant_id",
         F.coalesce("_sb", "_lb").alias("business"),
         (F.coalesce("_st", F.lit(0)) + F.coalesce("_lt", F.lit(0))).cast("bigint").alias("transactions"),
-        as_money(F.coalesce("_sn", ZERO) + F.coalesce("_ln", ZERO)).alias("net"),
+        as_money(F.coalesce("_sn", zero()) + F.coalesce("_ln", zero())).alias("net"),
     )
     ranked = rank_top(j.where(F.col("net") > 0), [F.col("net").desc(), F.col("merchant_id").asc()], k)
     return ranked.select("rank", "merchant_id", "business", "transactions", "net")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.core import (
+    zero,
     GATEWAY_DATE_FORMAT,
     as_money,
     blank_to_null,
@@ -31,7 +32,6 @@ REFUND_TYPES = ["REFUND", "RETURN", "REFUNDED", "RETURNED", "DEBIT RETURN"]
 ROLLUP_REFUND_TYPES = ["REFUND", "RETURN"]
 NEVER_COUNTED_TYPES = ["RETURN CASH", "AUTH"]
 
-ZERO = F.lit(0).cast("decimal(12,2)")
 
 
 def trans_time(c: str = "trans_date") -> Column:
@@ -73,41 +73,59 @@ def settle_chains(txns: DataFrame, from_ts=None, to_ts=None) -> DataFrame:
     zeroes net, tip, fee and tax; a tip adjustment moves tax and fee out of the
     base; the amount never goes below zero.
     """
-    rows = valid_txns(txns, ["FAIL", "CREATED", "CANCELLED"])
+    rows = settle_rows(txns)
     if from_ts is not None:
         rows = rows.where(in_range(trans_time(), from_ts, to_ts, to_inclusive=True))
+    return finish_chains(chain_aggregates(rows))
+
+
+def settle_rows(txns: DataFrame) -> DataFrame:
+    """Rows that count for net sales: non-empty trans_id; type not Return Cash or Auth;
+    status not FAIL, CREATED or CANCELLED; NULL or empty type or status dropped."""
+    return valid_txns(txns, ["FAIL", "CREATED", "CANCELLED"])
+
+
+def chain_aggregates(rows: DataFrame) -> DataFrame:
+    """Per-chain partial measures; every one is a mergeable aggregate (max, sum,
+    bool_or), so the same step runs as a streaming stateful aggregation."""
     t = upper_code("trans_type")
     s = upper_code("status")
     cmd = upper_code("command")
     is_sale = t.isin(SALE_TYPES)
-    base_value = F.coalesce(F.when(F.col("subtotal") != 0, F.col("subtotal")), F.col("amount"), ZERO)
-
-    chains = rows.groupBy("serial", "trans_id").agg(
-        F.coalesce(F.max(F.when(is_sale, base_value)), ZERO).alias("base"),
-        F.coalesce(F.max(F.when(is_sale, F.col("tax"))), ZERO).alias("_tax"),
-        F.coalesce(F.max(F.when(is_sale, F.col("fee"))), ZERO).alias("_fee"),
-        F.coalesce(F.max(F.when(t.isin(TIP_TYPES) | (cmd == "TIPADJUSTMENT"), F.col("tip"))), ZERO).alias("_tip"),
+    base_value = F.coalesce(F.when(F.col("subtotal") != 0, F.col("subtotal")), F.col("amount"), zero())
+    return rows.groupBy("serial", "trans_id").agg(
+        F.max(F.when(is_sale, base_value)).alias("_base"),
+        F.max(F.when(is_sale, F.col("tax"))).alias("_tax"),
+        F.max(F.when(is_sale, F.col("fee"))).alias("_fee"),
+        F.max(F.when(t.isin(TIP_TYPES) | (cmd == "TIPADJUSTMENT"), F.col("tip"))).alias("_tip"),
         F.bool_or((s == "TIPPED") | (cmd == "TIPADJUSTMENT")).alias("tipped"),
         F.bool_or(t.isin(VOID_TYPES) | (s == "VOIDED")).alias("voided"),
-        F.coalesce(F.sum(F.when(t.isin(REFUND_TYPES), F.col("amount"))), ZERO).alias("_refund"),
+        F.sum(F.when(t.isin(REFUND_TYPES), F.col("amount"))).alias("_refund"),
     )
+
+
+def finish_chains(chains: DataFrame) -> DataFrame:
+    """Net, tip, fee, tax, refund and settled amount from the per-chain measures."""
+    def z(c: str) -> Column:
+        return F.coalesce(F.col(c), zero())
+
     v = F.col("voided")
-    net = F.when(v, ZERO).when(F.col("tipped"), F.col("base") - F.col("_tax") - F.col("_fee")).otherwise(F.col("base"))
+    net = F.when(v, zero()).when(F.col("tipped"), z("_base") - z("_tax") - z("_fee")).otherwise(z("_base"))
     out = chains.select(
         "serial",
         "trans_id",
         as_money(net).alias("net"),
-        as_money(F.when(v, ZERO).otherwise(F.col("_tip"))).alias("tip"),
-        as_money(F.when(v, ZERO).otherwise(F.col("_fee"))).alias("fee"),
-        as_money(F.when(v, ZERO).otherwise(F.col("_tax"))).alias("tax"),
-        as_money(F.col("_refund")).alias("refund"),
+        as_money(F.when(v, zero()).otherwise(z("_tip"))).alias("tip"),
+        as_money(F.when(v, zero()).otherwise(z("_fee"))).alias("fee"),
+        as_money(F.when(v, zero()).otherwise(z("_tax"))).alias("tax"),
+        as_money(z("_refund")).alias("refund"),
         "voided",
         "tipped",
     )
     settled = F.col("net") + F.col("tip") + F.col("fee") + F.col("tax") - F.col("refund")
     return out.withColumn(
         "amount",
-        as_money(F.when(F.col("net") - F.col("refund") <= F.lit(0.0001), ZERO).otherwise(settled)),
+        as_money(F.when(F.col("net") - F.col("refund") <= F.lit(0.0001), zero()).otherwise(settled)),
     ).select("serial", "trans_id", "net", "tip", "fee", "tax", "refund", "amount", "voided", "tipped")
 
 
@@ -167,9 +185,9 @@ def display_subtotal(txns: DataFrame) -> DataFrame:
             F.struct(F.coalesce(trans_time(), F.lit(dt.datetime(9999, 1, 1))), F.col("seq")),
         ).alias("f")
     )
-    sub = F.coalesce(F.when(F.col("f.subtotal") != 0, F.col("f.subtotal")), F.col("f.amount"), ZERO)
+    sub = F.coalesce(F.when(F.col("f.subtotal") != 0, F.col("f.subtotal")), F.col("f.amount"), zero())
     shown = F.when(upper_code("f.status") == "PASS", sub).otherwise(
-        sub - F.coalesce("f.tax", ZERO) - F.coalesce("f.fee", ZERO)
+        sub - F.coalesce("f.tax", zero()) - F.coalesce("f.fee", zero())
     )
     return first.select(
         "serial",

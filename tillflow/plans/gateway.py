@@ -431,3 +431,18 @@ def match_gateway_to_pos(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return ge.match_gateway_to_pos(t.gateway_log, _approvals_of_uploads(t.pos_log), t.terminals)
 
+
+
+# The streamed transaction table equals the batch ingest, projected.
+STREAM_GATEWAY_DEDUP_SQL = f"""
+SELECT seq, serial, last_mod, trans_id, trans_type, status, amount FROM ({INGEST_GATEWAY_EVENTS_SQL})
+"""
+
+# The latest emission per chain equals settlement over the whole table, without a range.
+STREAM_CHAIN_STATE_SQL = f"""
+WITH {_settle_sql('0001-01-01 00:00:00', '9999-12-31 23:59:59').strip()}
+SELECT serial, trans_id, CAST(net AS DECIMAL(12,2)) AS net, CAST(tip AS DECIMAL(12,2)) AS tip,
+       CAST(fee AS DECIMAL(12,2)) AS fee, CAST(tax AS DECIMAL(12,2)) AS tax,
+       CAST(refund AS DECIMAL(12,2)) AS refund, CAST(amount AS DECIMAL(12,2)) AS amount
+FROM chains
+"""

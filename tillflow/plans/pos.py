@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.functions.core import local_instant
 from tillflow.operators import pos_decode as pd_
 from tillflow.operators import pos_merge as pm
 from tillflow.operators import pos_reports as pr
@@ -99,9 +98,13 @@ def decode_pos_payloads(spark: SparkSession, root: str) -> DataFrame:
     return pd_.payload_summary(decoded)
 
 
+# Local device text read in Pacific time. A wall-clock time that occurs twice
+# (the hour repeated when daylight saving ends) takes the earlier instant.
+_LOCAL_SQL = """least(timezone('America/Los_Angeles', {t}),
+            timezone('America/Los_Angeles', {t} - INTERVAL 1 HOUR) + INTERVAL 1 HOUR)"""
 _DEVICE_TIME_SQL = """coalesce(
-      timezone('America/Los_Angeles', try_strptime({x}, '%b %-d, %Y %-I:%M:%S %p')),
-      timezone('America/Los_Angeles', try_strptime({x}, '%m/%d/%Y %I:%M:%S %p')),
+      """ + _LOCAL_SQL.format(t="try_strptime({x}, '%b %-d, %Y %-I:%M:%S %p')") + """,
+      """ + _LOCAL_SQL.format(t="try_strptime({x}, '%m/%d/%Y %I:%M:%S %p')") + """,
       CASE WHEN regexp_matches({x}, '^\\d{{4}}-\\d{{2}}-\\d{{2}}T') THEN TRY_CAST({x} AS TIMESTAMPTZ) END)"""
 
 
@@ -889,20 +892,19 @@ def purge_terminal(spark: SparkSession, root: str, terminal_ids: list[int] | Non
     """Remove a terminal's two logs, orders, lines and payments; returns rows removed per table.
 
     Pending online orders live in the orders table here (status 3), so they go
-    with the terminal's orders.
+    with the terminal's orders. Log rows are matched to the terminals' serials
+    with semi and anti joins.
     """
     t = Tables(spark, root)
     ids = terminal_ids or [1]
-    terms = t.terminals.where(F.col("terminal_id").isin(ids))
-    serials = broadcast_serials(terms)
+    serials = t.terminals.where(F.col("terminal_id").isin(ids)).select("serial").distinct()
     base = run_folder(spark, "purge_terminal")
     parts = []
-    for name, df, how in [
-        ("pos_log", t.pos_log, "serial"), ("gateway_log", t.gateway_log, "serial"),
-        ("pos_orders", t.pos_orders, "terminal"), ("pos_lines", t.pos_lines, "terminal"),
-        ("pos_payments", t.pos_payments, "terminal"),
-    ]:
-        hit = F.col("serial").isin(serials) if how == "serial" else F.col("terminal_id").isin(ids)
+    for name, df in [("pos_log", t.pos_log), ("gateway_log", t.gateway_log)]:
+        write_table(df.join(serials, "serial", "left_anti"), f"{base}/{name}")
+        parts.append(df.join(serials, "serial", "left_semi").select(F.lit(name).alias("table_name")))
+    for name, df in [("pos_orders", t.pos_orders), ("pos_lines", t.pos_lines), ("pos_payments", t.pos_payments)]:
+        hit = F.col("terminal_id").isin(ids)
         write_table(df.where(~hit), f"{base}/{name}")
         parts.append(df.where(hit).select(F.lit(name).alias("table_name")))
     removed = parts[0]
@@ -910,11 +912,3 @@ def purge_terminal(spark: SparkSession, root: str, terminal_ids: list[int] | Non
         removed = removed.unionByName(p)
     return removed.groupBy("table_name").agg(F.count(F.lit(1)).alias("removed"))
 
-
-def broadcast_serials(terms: DataFrame) -> list[str]:
-    """Serials of the (few) terminals being purged, as a literal list for pruned scans."""
-    return [r[0] for r in terms.select("serial").distinct().collect()]
-
-
-def _since_epoch(value: str) -> int:
-    return int(local_instant(value).timestamp())

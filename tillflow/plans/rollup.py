@@ -287,3 +287,10 @@ def top_merchants_from_log(
     ).select("r.seq", "serial", "r.content", "last_mod", "r.received_at")
     events = ge.decode_gateway_events(first).where("is_object")
     return ru.top_merchants_from_log(events, merchants, t.terminals, k)
+
+
+# The streamed rollup covers every day that has rows (no two-year window).
+STREAM_DAILY_STATS_SQL = f"""
+WITH {_rollup_sql(None, '9999-12-31').strip()}
+SELECT merchant_id, day, transactions, total, refund, net FROM rollup
+"""

@@ -8,17 +8,15 @@ column pruning and filter pushdown apply to each scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
-MONEY = T.DecimalType(12, 2)
-RATE = T.DecimalType(5, 4)
 
+def _schema(spec: str) -> str:
+    return spec
 
-def _schema(spec: str) -> T.StructType:
-    return T.StructType.fromDDL(spec)
 
-
-TABLE_SCHEMAS: dict[str, T.StructType] = {
+# Column types of each table, as DDL text (parsed by the reader, so importing
+# this module needs no Spark session).
+TABLE_SCHEMAS: dict[str, str] = {
     "pos_log": _schema("seq bigint, serial string, content string, received_at timestamp"),
     "gateway_log": _schema(
         "seq bigint, serial string, content string, last_mod bigint, received_at timestamp"
