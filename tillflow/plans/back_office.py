@@ -100,8 +100,8 @@ WITH c AS (
   WHERE length(trim(sku)) > 0
 ),
 w AS (
-  SELECT merchant_id, sku, arg_max(upc, last_mod * 1000000000 + item_id) AS upc,
-         arg_max(description, last_mod * 1000000000 + item_id) AS name
+  SELECT merchant_id, sku, arg_max_null(upc, last_mod * 1000000000 + item_id) AS upc,
+         arg_max_null(description, last_mod * 1000000000 + item_id) AS name
   FROM c GROUP BY 1, 2
 )
 SELECT w.merchant_id, w.sku, w.upc, w.name,
