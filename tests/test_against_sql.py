@@ -13,6 +13,7 @@ from tests.helpers import assert_same
 from tillflow.plans import back_office as bo
 from tillflow.plans import gateway as gw
 from tillflow.plans import pos
+from tillflow.plans import repairs as rp
 from tillflow.plans import rollup as ru
 
 CASES = [
@@ -71,6 +72,10 @@ CASES = [
     (pos.preview_purge, pos.PREVIEW_PURGE_SQL),
     (pos.purge_orders, pos.PURGE_ORDERS_SQL),
     (pos.purge_gateway_range, pos.PURGE_GATEWAY_RANGE_SQL),
+    # repairs and lookups
+    (rp.payment_ledger, rp.PAYMENT_LEDGER_SQL),
+    (rp.backfill_deposits, rp.BACKFILL_DEPOSITS_SQL),
+    (rp.merchants_for_serials, rp.MERCHANTS_FOR_SERIALS_SQL),
     # back office
     (bo.account_directory, bo.ACCOUNT_DIRECTORY_SQL),
     (bo.infer_terminal_channels, bo.INFER_TERMINAL_CHANNELS_SQL),
@@ -89,3 +94,12 @@ CASES = [
 def test_query_matches_sql(spark, data_dir, query, sql, tables):
     root = f"{data_dir}/{tables}"
     assert_same(query(spark, root), sql, root)
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_deposit_backfill_report_matches_sql(spark, data_dir, tables):
+    from pyspark.sql import functions as F
+
+    root = f"{data_dir}/{tables}"
+    got = rp.deposit_backfill_report(spark, root).withColumn("top_items", F.array_join("top_items", " | "))
+    assert_same(got, rp.DEPOSIT_BACKFILL_REPORT_SQL, root)

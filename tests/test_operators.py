@@ -161,3 +161,58 @@ def test_publish_snapshot_keeps_previous_version_when_rebuild_fails(spark, tmp_p
     assert sorted(r.x for r in read_snapshot(spark, base).collect()) == [1, 2]
     publish_snapshot(spark.createDataFrame([(5,)], "x int"), base)
     assert [r.x for r in read_snapshot(spark, base).collect()] == [5]
+
+
+def test_deposit_parts_reads_every_form(spark):
+    from tillflow.functions.core import deposit_parts
+
+    # Deposit texts in the forms registers send them.
+    texts = ["0.05", '{"val": 0.10, "is_taxable": 1}', '"0.10"', '"{\\"val\\":\\"0.05\\",\\"is_taxable\\":0}"',
+             '{"val":"0.25","is_taxable":true}', "abc", None, "0"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [tuple(r.d) for r in df.select("i", deposit_parts("t").alias("d")).orderBy("i").collect()]
+    assert got == [(D("0.05"), False), (D("0.10"), True), (D("0.10"), False), (D("0.05"), False),
+                   (D("0.25"), True), (None, False), (None, False), (D("0.00"), False)]
+
+
+def test_propagate_payment_totals_newer_payment_sets_order(spark):
+    from tillflow.operators import repairs as rp
+
+    orders = spark.createDataFrame([
+        (1, "O-1", 5, 100, D("1.00"), D("10.00"), D("0.10")),
+        (2, "o-2", 5, 500, D("0.00"), D("20.00"), D("0.00")),   # stored version newer than uploads
+        (3, "o-3", 6, 100, D("0.00"), D("30.00"), D("0.00")),   # other terminal uploads it
+    ], "order_id bigint, order_uuid string, terminal_id bigint, last_mod bigint, tip decimal(12,2), "
+       "total decimal(12,2), fee decimal(12,2)")
+    pays = spark.createDataFrame([
+        (10, 0, "p-1", "o-1", 5, 200, D("2.00"), D("0.20"), D("5.00")),
+        (11, 0, "p-1", "o-1", 5, 150, D("3.00"), D("0.30"), D("6.00")),   # later in the log: wins
+        (12, 0, "p-2", "o-2", 5, 400, D("9.00"), D("0.90"), D("9.00")),
+        (13, 0, "p-3", "o-3", 5, 900, D("9.00"), D("0.90"), D("9.00")),
+    ], "seq bigint, pos int, payment_uuid string, order_uuid string, terminal_id bigint, last_mod bigint, "
+       "tip decimal(12,2), fee decimal(12,2), total decimal(12,2)")
+    heads = spark.createDataFrame([(11, 0, "O-1", D("12.50"))],
+                                  "seq bigint, pos int, order_uuid string, total decimal(12,2)")
+    got = [(r.order_id, r.tip, r.total, r.fee, r.from_seq)
+           for r in rp.propagate_payment_totals(orders, pays, heads).collect()]
+    assert got == [(1, D("3.00"), D("12.50"), D("0.30"), 11)]
+
+
+def test_repair_dual_price_lines_multiset_difference(spark):
+    from tillflow.operators import repairs as rp
+
+    payments = spark.createDataFrame([(1, "a", 7), (2, "b", 7), (3, "c", 8)],
+                                     "payment_id bigint, payment_uuid string, order_id bigint")
+    payload = spark.createDataFrame([(7, 100, 0), (8, 101, 0)], "order_id bigint, seq bigint, order_pos int")
+    upload_lines = spark.createDataFrame([
+        (100, 0, False, "I-1", D("2.00")), (100, 0, False, "i-1", D("2.00")), (100, 0, False, "i-1", D("2.10")),
+        (100, 0, False, None, D("1.00")), (100, 0, True, "m-1", D("0.50")), (101, 0, False, "i-9", D("9.00")),
+    ], "seq bigint, order_pos int, is_modifier boolean, item_uuid string, price decimal(12,2)")
+    lines = spark.createDataFrame([
+        (1, None, 7, "i-1", D("2.00")), (2, None, 7, None, D("1.00")), (3, None, 7, "i-2", D("3.00")),
+        (4, 1, 7, "m-1", D("0.50")),
+    ], "line_id bigint, parent_line_id bigint, order_id bigint, item_uuid string, price decimal(12,2)")
+    got = sorted((r.order_id, r.item_uuid, r.price, r.side, r.copies)
+                 for r in rp.repair_dual_price_lines(lines, payments, payload, upload_lines).collect())
+    assert got == [(7, "i-1", D("2.00"), "missing", 1), (7, "i-1", D("2.10"), "missing", 1),
+                   (7, "i-2", D("3.00"), "extra", 1)]

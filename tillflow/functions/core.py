@@ -134,3 +134,21 @@ def month_start_utc(c: str | Column) -> Column:
 def zero() -> Column:
     """Zero as money."""
     return F.lit(0).cast("decimal(12,2)")
+
+
+def deposit_parts(c: str | Column) -> Column:
+    """A bottle deposit as sent: a number, ``{val, is_taxable}``, or either wrapped
+    once more as a JSON string, to ``struct<amount decimal(12,2), taxable boolean>``.
+
+    A bare number is not taxable; text that is not JSON gives a NULL amount.
+    """
+    c = F.trim(col(c))
+    # A JSON string value holding the real document is unwrapped first.
+    inner = F.when(c.startswith('"'), F.get_json_object(F.concat(F.lit('{"v":'), c, F.lit("}")), "$.v")).otherwise(c)
+    inner = F.trim(inner)
+    is_obj = inner.startswith("{")
+    flag = F.lower(F.trim(F.get_json_object(inner, "$.is_taxable")))
+    return F.struct(
+        F.when(is_obj, money(F.get_json_object(inner, "$.val"))).otherwise(money(inner)).alias("amount"),
+        F.when(is_obj, F.coalesce(flag.isin("true", "1"), F.lit(False))).otherwise(F.lit(False)).alias("taxable"),
+    )

@@ -491,3 +491,32 @@ def purge_orders(orders: DataFrame, lines: DataFrame, payments: DataFrame, merch
         payments.join(ids, "order_id", "left_anti"),
     )
 
+
+
+def payment_ledger(
+    payments: DataFrame, orders: DataFrame, lines: DataFrame, from_ts, to_ts, level=None, ident=None
+) -> DataFrame:
+    """One row per stored order with a current payment paid in ``[from_ts, to_ts)``:
+    the amounts of its latest such payment (greatest last_mod, then payment id),
+    how many current payments it had in range, the order's subtotal and tax, and
+    its discount summed over its lines once (never multiplied by payments)."""
+    p = latest_payments(filter_scope(payments, level, ident)).where(
+        F.col("order_id").isNotNull() & period("paid_at", from_ts, to_ts)
+    )
+    per_order = p.groupBy("order_id").agg(
+        F.max_by(
+            F.struct("payment_id", "paid_at", "last_mod", "total", "refund", "fee", "ref_number"),
+            F.struct("last_mod", "payment_id"),
+        ).alias("w"),
+        F.count(F.lit(1)).alias("payments"),
+    )
+    disc = lines.groupBy("order_id").agg(F.sum(F.col("discount") * F.col("qty")).alias("_disc"))
+    o = orders.select("order_id", "merchant_id", "terminal_id", "subtotal", "tax")
+    return per_order.join(o, "order_id").join(disc, "order_id", "left").select(
+        "order_id", "merchant_id", "terminal_id",
+        F.col("w.payment_id").alias("payment_id"), F.col("w.paid_at").alias("paid_at"),
+        F.col("w.last_mod").alias("last_mod"), F.col("w.total").alias("total"), "subtotal", "tax",
+        F.col("w.refund").alias("refund"), F.col("w.fee").alias("fee"), F.col("w.ref_number").alias("ref_number"),
+        F.col("payments").cast("bigint").alias("payments"),
+        as_money(F.coalesce("_disc", zero())).alias("discount"),
+    )

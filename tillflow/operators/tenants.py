@@ -139,3 +139,16 @@ def physical_terminals(terminals: DataFrame, excluded_merchants: list[int] | Non
     if excluded_merchants:
         out = out.where(~F.col("merchant_id").isin(list(excluded_merchants)))
     return out
+
+
+def merchants_for_serials(serials: DataFrame, terminals: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Accounts that own a terminal registered under any serial of ``serials``
+    (column ``serial``; compared trimmed and upper-case, as devices report it)."""
+    wanted = serials.select(F.upper(F.trim("serial")).alias("_s")).distinct()
+    owners = (
+        terminals.select("merchant_id", F.upper(F.trim("serial")).alias("_s"))
+        .join(wanted, "_s", "left_semi")
+        .select(F.col("merchant_id").alias("account_id"))
+        .distinct()
+    )
+    return accounts.join(owners, "account_id", "left_semi")
