@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.core import blank_to_null, money, parse_device_time, upper_code
+from tillflow.session import spread_for_parsing
 
 
 def _struct_of(*names: str) -> str:
@@ -92,13 +93,20 @@ def decode_pos_payloads(pos_log: DataFrame) -> DataFrame:
     """
     doc = document_text(F.col("content"))
     ok = F.try_parse_json(doc).isNotNull() & F.ltrim(doc).startswith("{")
-    d = F.from_json(F.when(ok, doc), DOCUMENT_SCHEMA)
+    # The document is parsed once, in its own projection; every field below reads
+    # the parsed struct (the optimizer does not inline an expensive expression
+    # that is used many times).
+    parsed = spread_for_parsing(pos_log).select(
+        "seq", "serial", "received_at", F.coalesce(ok, F.lit(False)).alias("ok"),
+        F.from_json(F.when(ok, doc), DOCUMENT_SCHEMA).alias("_d"),
+    )
+    d = F.col("_d")
     store = F.regexp_replace(F.trim(d["store_uuid"]), r'^"+|"+$', "")
-    decoded = pos_log.select(
+    decoded = parsed.select(
         "seq",
         "serial",
         "received_at",
-        F.coalesce(ok, F.lit(False)).alias("ok"),
+        "ok",
         d["termId"].alias("term_id"),
         _flag(d["isOnlinePlatform"]).alias("online"),
         _flag(d["hasInventory"]).alias("has_inventory"),

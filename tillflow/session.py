@@ -43,3 +43,17 @@ def broadcast_small(df: DataFrame, max_rows: int = DIM_BROADCAST_ROWS) -> DataFr
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """``df`` spread over at least as many partitions as the cluster has cores.
+
+    Parsing raw JSON is the costliest per-row work here. A scan yields one
+    partition per file split, so a small log stored as one Parquet row group
+    would be parsed by a single task; such input is spread round robin first.
+    A large log is already split by the scan and is returned unchanged, so its
+    raw text is never shuffled. Round-robin repartitioning sorts rows before
+    assigning them, so a retried task sees the same rows.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
