@@ -216,3 +216,33 @@ def test_repair_dual_price_lines_multiset_difference(spark):
                  for r in rp.repair_dual_price_lines(lines, payments, payload, upload_lines).collect())
     assert got == [(7, "i-1", D("2.00"), "missing", 1), (7, "i-1", D("2.10"), "missing", 1),
                    (7, "i-2", D("3.00"), "extra", 1)]
+
+
+def test_backfill_fee_rates_from_newest_upload(spark):
+    import json
+
+    from tillflow.operators import pos_decode as pd_
+    from tillflow.operators import repairs as rp
+
+    # A made-up register upload: order 7 paid by card, one marked-up line, one at base price.
+    doc = {
+        "termId": "1",
+        "orders": [{"id": "7", "oUUID": "OU-7", "total": "12.36"}],
+        "payments": [{"orderReference": "7", "refNumber": "VISA", "total": "12.36"}],
+        "items": [
+            {"item": {"iUUID": "i-1", "price": "10.00"}, "orderItem": {"iUUID": "i-1", "price": "10.30", "orderReference": "7"}},
+            {"item": {"iUUID": "i-2", "price": "2.00"}, "orderItem": {"iUUID": "i-2", "price": "2.00", "orderReference": "7"}},
+            {"item": {"iUUID": "i-3", "price": "0.00"}, "orderItem": {"iUUID": "i-3", "price": "1.00", "orderReference": "7"}},
+        ],
+    }
+    log = spark.createDataFrame([(100, "S1", json.dumps(doc), T0)], TABLE_SCHEMAS["pos_log"])
+    decoded = pd_.decode_pos_payloads(log)
+    orders = spark.createDataFrame([(70, "ou-7", 7)], "order_id bigint, order_uuid string, order_ref bigint")
+    payments = spark.createDataFrame([(70, "OU-7", "VISA")], "order_id bigint, order_uuid string, ref_number string")
+    lines = spark.createDataFrame([
+        (1, 70, "I-1", D("0.0000")), (2, 70, "i-2", D("1.0300")), (3, 70, "i-3", D("0.0000")), (4, 70, None, D("1.5"))
+    ], "line_id bigint, order_id bigint, item_uuid string, fee_rate decimal(5,4)")
+    payload = spark.createDataFrame([(70, 100)], "order_id bigint, seq bigint")
+    got = sorted((r.line_id, r.old_fee_rate, r.fee_rate)
+                 for r in rp.backfill_fee_rates(lines, payments, orders, payload, decoded).collect())
+    assert got == [(1, D("0.0000"), D("1.0300")), (2, D("1.0300"), D("0.0000"))]

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.functions.core import as_money, deposit_parts
+from tillflow.functions.core import as_money, blank_to_null, deposit_parts, money
 from tillflow.operators.pos_merge import lower_uuid
 from tillflow.operators.pos_reports import period
 
@@ -167,3 +167,90 @@ def repair_dual_price_lines(
         F.when(F.col("_d") > 0, "missing").otherwise("extra").alias("side"),
         F.abs("_d").cast("bigint").alias("copies"),
     )
+
+
+def card_paid_orders(payments: DataFrame, orders: DataFrame) -> DataFrame:
+    """Stored orders (id, uuid, device number) with a payment whose reference is not
+    ``CASH``, matched by order UUID."""
+    card = payments.where(
+        (F.upper(F.trim("ref_number")) != "CASH") & lower_uuid("order_uuid").isNotNull()
+    ).select(lower_uuid("order_uuid").alias("_ou")).distinct()
+    return orders.where(lower_uuid("order_uuid").isNotNull()).withColumn("_ou", lower_uuid("order_uuid")).join(
+        card, "_ou", "left_semi"
+    ).select("order_id", "order_uuid", "order_ref", "_ou")
+
+
+def upload_fee_items(decoded: DataFrame) -> DataFrame:
+    """Per upload item element: the line's and the base item's UUID and price (as
+    money, so float noise in uploads does not count as a markup), and the order it
+    names (device number or order UUID)."""
+    x = F.col("x")
+    return decoded.where("ok").select("seq", F.posexplode("items").alias("item_pos", "x")).select(
+        "seq", "item_pos",
+        F.lower(F.trim(x["orderItem"]["iUUID"])).alias("line_uuid"),
+        money(x["orderItem"]["price"]).alias("line_price"),
+        F.trim(x["orderItem"]["orderReference"]).alias("line_order_ref"),
+        F.lower(blank_to_null(F.trim(x["orderItem"]["oUUID"]))).alias("line_order_uuid"),
+        F.lower(F.trim(x["item"]["iUUID"])).alias("base_uuid"),
+        money(x["item"]["price"]).alias("base_price"),
+    )
+
+
+def card_payment_refs(decoded: DataFrame) -> DataFrame:
+    """(upload, order device number) pairs that the upload pays with something other than cash."""
+    p = F.col("p")
+    return (
+        decoded.where("ok")
+        .select("seq", F.explode("payments").alias("p"))
+        .where(p["refNumber"].isNotNull() & (F.upper(F.trim(p["refNumber"])) != "CASH"))
+        .select("seq", F.trim(p["orderReference"]).alias("pay_order_ref"))
+        .distinct()
+    )
+
+
+def backfill_fee_rates(
+    lines: DataFrame, payments: DataFrame, orders: DataFrame, payload: DataFrame, decoded: DataFrame
+) -> DataFrame:
+    """Lines of card-paid orders whose fee rate, recomputed from the order's newest
+    upload, differs from the stored one.
+
+    A stored line (with an item UUID) takes the first item element of that upload
+    with the same UUID that names the order by device number or UUID. Its rate is
+    the line price over the base item price when the upload pays the order by
+    card, both UUIDs agree and line price > base price > 0, capped at 9.9999 and
+    truncated to four places as stored rates are; otherwise 0.
+
+    ``payload``: (order_id, seq) of the newest upload per order.
+    """
+    card = card_paid_orders(payments, orders).join(payload.select("order_id", "seq"), "order_id")
+    items = upload_fee_items(decoded)
+    names_order = (F.col("line_order_ref") == F.col("order_ref").cast("string")) | (
+        F.col("line_order_uuid") == F.col("_ou")
+    )
+    stored = lines.where(lower_uuid("item_uuid").isNotNull()).select(
+        "line_id", "order_id", "item_uuid", "fee_rate", lower_uuid("item_uuid").alias("line_uuid")
+    )
+    cand = stored.join(card, "order_id").join(items, ["seq", "line_uuid"]).where(names_order)
+    first = cand.groupBy("line_id", "order_id", "item_uuid", "fee_rate", "seq", "order_ref").agg(
+        F.min_by(F.struct("line_price", "base_uuid", "base_price", "line_uuid"), "item_pos").alias("m")
+    )
+    paid_by_card = card_payment_refs(decoded).withColumn("_card", F.lit(True))
+    j = first.join(
+        paid_by_card,
+        (first["seq"] == paid_by_card["seq"]) & (first["order_ref"].cast("string") == paid_by_card["pay_order_ref"]),
+        "left",
+    ).drop(paid_by_card["seq"])
+    m = F.col("m")
+    applies = (
+        F.coalesce(F.col("_card"), F.lit(False))
+        & (F.length(m["line_uuid"]) > 0) & (m["line_price"] > 0)
+        & (m["base_uuid"] == m["line_uuid"]) & (m["base_price"] > 0)
+        & (m["line_price"] > m["base_price"])
+    )
+    ratio = m["line_price"].cast("double") / m["base_price"].cast("double")
+    rate = F.when(applies, F.floor(F.least(ratio, F.lit(9.9999)) * 10000) / 10000).otherwise(F.lit(0.0))
+    out = j.select(
+        "line_id", "order_id", "item_uuid", F.col("fee_rate").alias("old_fee_rate"),
+        rate.cast("decimal(5,4)").alias("fee_rate"),
+    ).dropDuplicates(["line_id"])
+    return out.where(~F.col("old_fee_rate").eqNullSafe(F.col("fee_rate")))

@@ -178,3 +178,21 @@ def repair_dual_price_lines(spark: SparkSession, root: str) -> DataFrame:
     heads = pd_.extract_orders(decoded)
     payload = pm.latest_payload_for_order(t.pos_orders.where(F.length("order_uuid") > 0), heads)
     return rp.repair_dual_price_lines(t.pos_lines, t.pos_payments, payload, pd_.extract_order_lines(decoded))
+
+
+def backfill_fee_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of card-paid orders whose fee rate (card price over base price), recomputed
+    from the order's newest upload, differs from the stored one; writes the lines."""
+    t = Tables(spark, root)
+    decoded = write_table(pd_.decode_pos_payloads(t.pos_log), f"{run_folder(spark, 'backfill_fee_rates')}/decoded")
+    heads = pd_.extract_orders(decoded)
+    payload = pm.latest_payload_for_order(t.pos_orders.where(F.length("order_uuid") > 0), heads)
+    changes = rp.backfill_fee_rates(t.pos_lines, t.pos_payments, t.pos_orders, payload, decoded)
+    base = run_folder(spark, "backfill_fee_rates")
+    changes = write_table(changes, f"{base}/changes")
+    upd = changes.select("line_id", F.col("fee_rate").alias("_rate"))
+    fixed = t.pos_lines.join(upd, "line_id", "left").select(
+        *[F.coalesce("_rate", "fee_rate").alias("fee_rate") if c == "fee_rate" else F.col(c) for c in t.pos_lines.columns]
+    )
+    write_table(fixed, f"{base}/lines")
+    return changes
