@@ -246,3 +246,18 @@ def test_backfill_fee_rates_from_newest_upload(spark):
     got = sorted((r.line_id, r.old_fee_rate, r.fee_rate)
                  for r in rp.backfill_fee_rates(lines, payments, orders, payload, decoded).collect())
     assert got == [(1, D("0.0000"), D("1.0300")), (2, D("1.0300"), D("0.0000"))]
+
+
+def test_number_rows_matches_one_global_order(spark, tmp_path):
+    from tillflow.operators import ordering
+
+    # One hot key holding most rows, ties broken by a second column.
+    rows = [("a", i) for i in range(300)] + [("b", i) for i in range(7)] + [(None, 1)]
+    df = spark.createDataFrame(rows, "k string, v int")
+    order = [F.col("k").asc_nulls_first(), F.col("v").desc()]
+    path = str(tmp_path / "ranges")
+    ordering.range_chunks(df, order, chunks=5).write.parquet(path)
+    got = [(r.k, r.v, r.row_no) for r in ordering.number_rows(spark.read.parquet(path), order).orderBy("row_no").collect()]
+    want = sorted(rows, key=lambda r: (r[0] is not None, r[0] or "", -r[1]))
+    assert [(k, v) for k, v, _ in got] == want
+    assert [n for _, _, n in got] == list(range(1, len(rows) + 1))

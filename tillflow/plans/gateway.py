@@ -10,7 +10,9 @@ the tables; the tests compare both.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillflow.functions.core import local_instant
 from tillflow.operators import gateway_events as ge
 from tillflow.operators import settlement as st
 from tillflow.operators import tenants as tn
@@ -446,3 +448,46 @@ SELECT serial, trans_id, CAST(net AS DECIMAL(12,2)) AS net, CAST(tip AS DECIMAL(
        CAST(refund AS DECIMAL(12,2)) AS refund, CAST(amount AS DECIMAL(12,2)) AS amount
 FROM chains
 """
+
+
+def page_terminal_log(
+    spark: SparkSession, root: str, from_ts: str = GATEWAY_FROM, to_ts: str = GATEWAY_TO, page_size: int = 1000,
+    excluded_merchants: list[int] | None = None,
+) -> DataFrame:
+    """Raw card-terminal events per physical terminal in range, ordered by serial then
+    newest first and numbered into pages of ``page_size`` rows (every page, not one)."""
+    from tillflow.operators import ordering
+
+    t = Tables(spark, root)
+    lo = int(local_instant(from_ts).timestamp())
+    hi = int(local_instant(to_ts).timestamp())
+    rows = ge.terminal_log_rows(t.gateway_log, t.terminals, lo, hi, excluded_merchants)
+    base = run_folder(spark, "page_terminal_log")
+    staged = write_table(ordering.range_chunks(rows, ge.terminal_log_order()), f"{base}/ranges")
+    numbered = ordering.number_rows(staged, ge.terminal_log_order())
+    return numbered.select(
+        "row_no", (F.floor((F.col("row_no") - 1) / page_size) + 1).cast("bigint").alias("page"),
+        "terminal_id", "merchant_id", "serial", "description", "seq", "last_mod", "content",
+    )
+
+
+PAGE_TERMINAL_LOG_SQL = f"""
+WITH t AS (
+  SELECT terminal_id, merchant_id, serial, description FROM terminals
+  WHERE online_store_name IS NULL OR length(trim(online_store_name)) = 0
+),
+j AS (
+  SELECT t.*, g.seq, g.last_mod, g.content FROM t LEFT JOIN gateway_log g
+    ON upper(trim(g.serial)) = upper(trim(t.serial))
+   AND g.last_mod > epoch(TIMESTAMPTZ '{GATEWAY_FROM} America/Los_Angeles')
+   AND g.last_mod < epoch(TIMESTAMPTZ '{GATEWAY_TO} America/Los_Angeles')
+),
+n AS (
+  SELECT *, row_number() OVER (ORDER BY serial NULLS FIRST, terminal_id, last_mod DESC NULLS LAST,
+                                        seq DESC NULLS LAST) AS row_no
+  FROM j
+)
+SELECT row_no, CAST(floor((row_no - 1) / 1000) + 1 AS BIGINT) AS page, terminal_id, merchant_id, serial,
+       description, seq, last_mod, content
+FROM n
+"""
