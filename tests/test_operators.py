@@ -261,3 +261,21 @@ def test_number_rows_matches_one_global_order(spark, tmp_path):
     want = sorted(rows, key=lambda r: (r[0] is not None, r[0] or "", -r[1]))
     assert [(k, v) for k, v, _ in got] == want
     assert [n for _, _, n in got] == list(range(1, len(rows) + 1))
+
+
+def test_land_pos_log_round_trip(spark, small):
+    from tillflow.plans import pos
+
+    log = spark.read.parquet(f"{small}/pos_log.parquet")
+    landed = pos.land_pos_log(spark, small)
+    n, top = log.count(), log.agg(F.max("seq")).first()[0]
+    assert landed.count() == n
+    seqs = sorted(r.seq for r in landed.select("seq").collect())
+    assert seqs == list(range(top + 1, top + n + 1))
+    unescaped = log.select("serial", F.replace("content", F.lit("&quot;"), F.lit('"')).alias("content"), "received_at")
+    assert landed.select("serial", "content", "received_at").exceptAll(unescaped).count() == 0
+    assert unescaped.exceptAll(landed.select("serial", "content", "received_at")).count() == 0
+    assert landed.where(F.col("content").contains("&quot;")).count() == 0
+    # arrival ids follow arrival time
+    ordered = [r.received_at for r in landed.orderBy("seq").select("received_at").collect()]
+    assert ordered == sorted(ordered)

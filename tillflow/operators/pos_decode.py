@@ -355,3 +355,21 @@ def extract_itemdata(decoded: DataFrame) -> DataFrame:
         x["crv"].alias("deposit_json"),
         x["lastMod"].try_cast("bigint").alias("last_mod"),
     )
+
+
+def envelope_order() -> list:
+    """Arrival order of register envelopes: time, sender, then a hash of the text
+    (identical envelopes are interchangeable)."""
+    return [F.col("received_at").asc_nulls_last(), F.col("serial").asc_nulls_last(),
+            F.xxhash64("content").asc(), F.length("content").asc()]
+
+
+def envelope_rows(envelopes: DataFrame) -> DataFrame:
+    """Envelopes ``(serial, content, received_at)`` as log rows: ``&quot;`` turned back
+    into quotes and the arrival date added (the landing partition)."""
+    return envelopes.select(
+        "serial",
+        F.replace(F.col("content"), F.lit("&quot;"), F.lit('"')).alias("content"),
+        "received_at",
+        F.to_date("received_at").alias("arrival_date"),
+    )

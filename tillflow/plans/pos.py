@@ -912,3 +912,21 @@ def purge_terminal(spark: SparkSession, root: str, terminal_ids: list[int] | Non
         removed = removed.unionByName(p)
     return removed.groupBy("table_name").agg(F.count(F.lit(1)).alias("removed"))
 
+
+
+def land_pos_log(spark: SparkSession, root: str) -> DataFrame:
+    """Append register envelopes to a fresh copy of the raw log: quotes unescaped, each
+    upload numbered after the log's highest arrival id in arrival order, written by
+    arrival date. The envelopes are the stored log's uploads without their ids."""
+    from tillflow.operators import ordering
+
+    t = Tables(spark, root)
+    envelopes = t.pos_log.select("serial", "content", "received_at")
+    start = t.pos_log.agg(F.coalesce(F.max("seq"), F.lit(0))).first()[0]
+    rows = pd_.envelope_rows(envelopes)
+    base = run_folder(spark, "land_pos_log")
+    staged = write_table(ordering.range_chunks(rows, pd_.envelope_order()), f"{base}/ranges")
+    landed = ordering.number_rows(staged, pd_.envelope_order()).select(
+        (F.lit(start) + F.col("row_no")).alias("seq"), "serial", "content", "received_at", "arrival_date"
+    )
+    return write_table(landed, f"{base}/pos_log", ["arrival_date"])
