@@ -279,3 +279,52 @@ def test_land_pos_log_round_trip(spark, small):
     # arrival ids follow arrival time
     ordered = [r.received_at for r in landed.orderBy("seq").select("received_at").collect()]
     assert ordered == sorted(ordered)
+
+
+def test_replace_terminal_channels(spark):
+    from tillflow.operators import requests as rq
+
+    links = spark.createDataFrame([(1, 1, T0), (1, 2, T0), (2, 1, T0), (3, 2, T0)],
+                                  "terminal_id bigint, channel_id int, linked_at timestamp")
+    reqs = spark.createDataFrame([(1, [" Gateway ", "fax", ""]), (2, []), (3, ["fax"])],
+                                 "terminal_id bigint, codes array<string>")
+    new, unknown = rq.replace_terminal_channels(links, reqs, rq.channel_codes(spark))
+    assert sorted((r.terminal_id, r.channel_id) for r in new.collect()) == [(1, 2), (2, 1)]
+    assert sorted((r.terminal_id, list(r.unknown_codes)) for r in unknown.collect()) == [(1, ["fax"]), (3, ["fax"])]
+
+
+def test_apply_order_status(spark):
+    from tillflow.operators import requests as rq
+
+    terminals = spark.createDataFrame([(5, 50, 500, "S5", T0)],
+                                      "terminal_id bigint, merchant_id bigint, agent_id bigint, serial string, created_at timestamp")
+    orders = spark.createDataFrame([(1, 5, 11, 100, 0), (2, 5, 12, 100, 0), (3, 5, 13, 100, 0)],
+                                   "order_id bigint, terminal_id bigint, order_ref bigint, last_mod bigint, status int")
+    changes = spark.createDataFrame([
+        (1, "S5", 11, 100, 1), (2, "S5", 11, None, 2),   # both hit order 1; change 2 wins
+        (3, "S5", 12, 99, 1),                            # stale last_mod
+        (4, "XX", 13, None, 1),                          # unknown register
+    ], "change_id bigint, serial string, order_ref bigint, last_mod bigint, new_status int")
+    upd, outcome = rq.apply_order_status(orders, changes, terminals)
+    assert sorted((r.order_id, r.status) for r in upd.collect()) == [(1, 2), (2, 0), (3, 0)]
+    assert sorted((r.change_id, r.outcome, r.orders) for r in outcome.collect()) == [
+        (1, "updated", 1), (2, "updated", 1), (3, "no_order", 0), (4, "no_terminal", 0)]
+
+
+def test_lookup_customers(spark):
+    from tillflow.operators import requests as rq
+
+    # Made-up terminals, customers and phones.
+    terminals = spark.createDataFrame([(5, 50, 500, "S5", T0)],
+                                      "terminal_id bigint, merchant_id bigint, agent_id bigint, serial string, created_at timestamp")
+    customers = spark.createDataFrame([
+        (1, 50, "Ann", "Lee", "(555) 010-0001", None, 3, "active"),
+        (2, 50, "Bo", "Kim", "555 010 0002", None, 0, "active"),
+        (3, 60, "Cy", "Ray", "5550100001", None, 9, "active"),
+    ], "customer_id bigint, merchant_id bigint, first_name string, last_name string, phone string, "
+       "email string, points int, status string")
+    reqs = spark.createDataFrame([("a", "S5", "555-010-0001"), ("b", "S5", None), ("c", "S5", "5559999999"),
+                                  ("d", "XX", "5550100001")], "request_id string, serial string, phone string")
+    got = sorted((r.request_id, r.outcome, r.customer_id) for r in rq.lookup_customers(reqs, terminals, customers).collect())
+    assert got == [("a", "found", 1), ("b", "found", 1), ("b", "found", 2), ("c", "not_found", None),
+                   ("d", "no_terminal", None)]

@@ -241,3 +241,35 @@ def subscriptions_due(spark: SparkSession, root: str, subscriptions: DataFrame,
 def subscription_summary(spark: SparkSession, root: str, subscriptions: DataFrame) -> DataFrame:
     """Total and active subscription counts per customer."""
     return cu.subscription_summary(Tables(spark, root).customers, subscriptions)
+
+
+def replace_terminal_channels(spark: SparkSession, root: str, requests: DataFrame) -> DataFrame:
+    """Apply channel-list requests ``(terminal_id, codes)``; returns the written link
+    table and writes the unknown codes reported per terminal beside it."""
+    from tillflow.operators import requests as rq
+
+    t = Tables(spark, root)
+    links, unknown = rq.replace_terminal_channels(t.terminal_channels, requests, rq.channel_codes(spark))
+    base = run_folder(spark, "replace_terminal_channels")
+    write_table(unknown, f"{base}/unknown_codes")
+    return write_table(links, f"{base}/terminal_channels")
+
+
+def apply_order_status(spark: SparkSession, root: str, changes: DataFrame) -> DataFrame:
+    """Apply order status changes ``(change_id, serial, order_ref, last_mod, new_status)``;
+    writes the orders and returns one outcome per change."""
+    from tillflow.operators import requests as rq
+
+    t = Tables(spark, root)
+    orders, outcome = rq.apply_order_status(t.pos_orders, changes, t.terminals)
+    base = run_folder(spark, "apply_order_status")
+    write_table(orders, f"{base}/orders")
+    return write_table(outcome, f"{base}/outcomes")
+
+
+def lookup_customers(spark: SparkSession, root: str, requests: DataFrame) -> DataFrame:
+    """Customers found for lookup requests ``(request_id, serial, phone)``."""
+    from tillflow.operators import requests as rq
+
+    t = Tables(spark, root)
+    return rq.lookup_customers(requests, t.terminals, t.customers)
