@@ -328,3 +328,39 @@ def test_lookup_customers(spark):
     got = sorted((r.request_id, r.outcome, r.customer_id) for r in rq.lookup_customers(reqs, terminals, customers).collect())
     assert got == [("a", "found", 1), ("b", "found", 1), ("b", "found", 2), ("c", "not_found", None),
                    ("d", "no_terminal", None)]
+
+
+def test_extract_order_lines_dedup_and_numbering(spark):
+    import json
+
+    from tillflow.operators import pos_decode as pd_
+
+    def item(uuid, price, ref, mods=(), disc="0"):
+        return {"orderItem": {"iUUID": uuid, "price": price, "orderReference": ref, "itemDiscount": disc, "qty": "1"},
+                "mods": [{"iUUID": m, "price": "0.50"} for m in mods]}
+
+    # A made-up upload with two orders: a repeated line, a cash/card price pair,
+    # UUID-less repeats, a line naming no order, and modifiers.
+    doc = {"termId": "1", "orders": [{"id": "7"}, {"id": "8"}], "items": [
+        item("a", "1.00", "7", mods=["m1", "m2"]),
+        item("a", "1.00", "7"),                 # same uuid, price, discount: dropped
+        item("a", "1.03", "7", mods=["m3"]),    # card price of the same item: kept
+        item(None, "2.00", "7"), item(None, "2.00", "7"),   # NULL uuids never collide
+        item("b", "3.00", "9"),                 # no order 9 in this upload: dropped
+        item("a", "1.00", "8"),                 # same item in another order: kept
+    ]}
+    log = spark.createDataFrame([(1, "S1", json.dumps(doc), T0)], TABLE_SCHEMAS["pos_log"])
+    got = sorted(
+        (r.order_pos, r.line_pos, r.is_modifier, r.parent_pos, r.item_uuid, str(r.price), r.item_pos, r.mod_pos)
+        for r in pd_.extract_order_lines(pd_.decode_pos_payloads(log)).collect()
+    )
+    assert got == [
+        (0, 0, False, None, "a", "1.00", 0, None),
+        (0, 1, False, None, "a", "1.03", 2, None),
+        (0, 2, False, None, None, "2.00", 3, None),
+        (0, 3, False, None, None, "2.00", 4, None),
+        (0, 4, True, 0, "m1", "0.50", 0, 0),
+        (0, 5, True, 0, "m2", "0.50", 0, 1),
+        (0, 6, True, 1, "m3", "0.50", 2, 0),
+        (1, 0, False, None, "a", "1.00", 6, None),
+    ]

@@ -12,7 +12,7 @@ and order, so their shuffle spreads evenly over uploads.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.core import blank_to_null, money, parse_device_time, upper_code
@@ -250,79 +250,71 @@ def extract_order_lines(decoded: DataFrame) -> DataFrame:
     of one item both survive. ``line_pos`` numbers an order's parents first (by
     item position), then its modifiers (by parent, then modifier position); a
     modifier's ``parent_pos`` is its parent's ``line_pos``. Modifiers have qty
-    1, discount 0 and no group. The windows are keyed by upload and order, so
-    the shuffle spreads over uploads.
+    1, discount 0 and no group.
+
+    Everything an order's lines depend on lies inside one upload row, so the
+    de-duplication and numbering are array expressions on that row: the
+    extraction is a narrow, shuffle-free pass over the log.
     """
-    base = decoded.where("ok").select(
-        "seq", "serial",
-        F.transform("orders", lambda o: o["id"].try_cast("bigint")).alias("_order_ids"),
-        F.posexplode("items").alias("item_pos", "x"),
-    )
-    line = F.col("x.orderItem")
-    cand = base.select(
-        "seq", "serial",
-        (F.array_position("_order_ids", line["orderReference"].try_cast("bigint")) - 1).cast("int").alias("order_pos"),
-        F.col("item_pos").cast("int").alias("item_pos"),
-        _item_uuid(line).alias("item_uuid"),
-        money(line["price"]).alias("price"),
-        money(line["itemDiscount"]).alias("item_discount"),
-        line.alias("line"),
-        F.col("x.mods").alias("mods"),
-    ).where(F.col("order_pos") >= 0)
-    same_item = Window.partitionBy("seq", "order_pos", "item_uuid", "price", "item_discount").orderBy("item_pos")
-    kept = cand.withColumn("_dup", F.row_number().over(same_item)).where(
-        F.col("item_uuid").isNull() | (F.col("_dup") == 1)
-    )
-    in_order = Window.partitionBy("seq", "order_pos").orderBy("item_pos")
-    kept = kept.withColumn("line_pos", (F.row_number().over(in_order) - 1).cast("int")).withColumn(
-        "_n_parents", F.count(F.lit(1)).over(Window.partitionBy("seq", "order_pos"))
-    )
-    parent_rows = kept.select(
-        "seq", "serial", "order_pos", "line_pos",
-        F.lit(False).alias("is_modifier"),
-        F.lit(None).cast("int").alias("parent_pos"),
-        "item_uuid",
-        F.col("line.description").alias("description"),
-        "price",
-        F.col("line.qty").try_cast("int").alias("qty"),
-        money(F.col("line.discount")).alias("discount"),
-        "item_discount",
-        money(F.col("line.cost")).alias("cost"),
-        F.col("line.group").try_cast("bigint").alias("group_id"),
-        F.coalesce(F.col("line.notes"), F.lit("")).alias("notes"),
-        F.col("line.taxable").alias("taxable"),
-        F.col("line.crv").alias("deposit_json"),
-        F.col("line.crv_taxable").alias("deposit_taxable"),
-        parse_device_time(F.col("line.itemAddedDateTime")).alias("added_at"),
-        "item_pos",
-        F.lit(None).cast("int").alias("mod_pos"),
+    order_ids = F.transform("orders", lambda o: o["id"].try_cast("bigint"))
+    cand = F.filter(
+        F.transform("items", lambda x, i: F.struct(
+            i.cast("int").alias("item_pos"),
+            (F.array_position(order_ids, x["orderItem"]["orderReference"].try_cast("bigint")) - 1).cast("int").alias("order_pos"),
+            _item_uuid(x["orderItem"]).alias("item_uuid"),
+            money(x["orderItem"]["price"]).alias("price"),
+            money(x["orderItem"]["itemDiscount"]).alias("item_discount"),
+            x.alias("x"),
+        )),
+        lambda c: c["order_pos"] >= 0,
     )
-    mods = kept.select(
-        "seq", "serial", "order_pos", F.col("line_pos").alias("parent_pos"), "item_pos", "_n_parents",
-        F.posexplode("mods").alias("mod_pos", "m"),
+    base = decoded.where("ok").select("seq", "serial", cand.alias("_cand"))
+
+    def same_line(d, c):
+        return ((d["order_pos"] == c["order_pos"]) & (d["item_uuid"] == c["item_uuid"])
+                & d["price"].eqNullSafe(c["price"]) & d["item_discount"].eqNullSafe(c["item_discount"]))
+
+    kept = F.filter("_cand", lambda c: c["item_uuid"].isNull() | ~F.exists(
+        "_cand", lambda d: (d["item_pos"] < c["item_pos"]) & same_line(d, c)))
+    k = base.select("seq", "serial", kept.alias("_kept"))
+
+    def n_mods(d):
+        return F.coalesce(F.size(d["x"]["mods"]), F.lit(0))
+
+    numbered = F.transform("_kept", lambda c: F.struct(
+        c.alias("c"),
+        F.size(F.filter("_kept", lambda d: (d["order_pos"] == c["order_pos"]) & (d["item_pos"] < c["item_pos"]))).alias("line_pos"),
+        F.size(F.filter("_kept", lambda d: d["order_pos"] == c["order_pos"])).alias("n_parents"),
+        F.aggregate(F.filter("_kept", lambda d: (d["order_pos"] == c["order_pos"]) & (d["item_pos"] < c["item_pos"])),
+                    F.lit(0), lambda acc, d: acc + n_mods(d)).alias("mods_before"),
+    ))
+    rows = k.select("seq", "serial", F.explode(numbered).alias("p"))
+    c = F.col("p.c")
+    line = c["x"]["orderItem"]
+    parent_rows = rows.select(
+        "seq", "serial", c["order_pos"].alias("order_pos"), F.col("p.line_pos").cast("int").alias("line_pos"),
+        F.lit(False).alias("is_modifier"), F.lit(None).cast("int").alias("parent_pos"),
+        c["item_uuid"].alias("item_uuid"), line["description"].alias("description"), c["price"].alias("price"),
+        line["qty"].try_cast("int").alias("qty"), money(line["discount"]).alias("discount"),
+        c["item_discount"].alias("item_discount"), money(line["cost"]).alias("cost"),
+        line["group"].try_cast("bigint").alias("group_id"), F.coalesce(line["notes"], F.lit("")).alias("notes"),
+        line["taxable"].alias("taxable"), line["crv"].alias("deposit_json"), line["crv_taxable"].alias("deposit_taxable"),
+        parse_device_time(line["itemAddedDateTime"]).alias("added_at"),
+        c["item_pos"].alias("item_pos"), F.lit(None).cast("int").alias("mod_pos"),
     )
-    mod_order = Window.partitionBy("seq", "order_pos").orderBy("item_pos", "mod_pos")
+    mods = rows.select("seq", "serial", "p", F.posexplode(c["x"]["mods"]).alias("mod_pos", "m"))
     mod = F.col("m")
     mod_rows = mods.select(
-        "seq", "serial", "order_pos",
-        (F.col("_n_parents") + F.row_number().over(mod_order) - 1).cast("int").alias("line_pos"),
-        F.lit(True).alias("is_modifier"),
-        "parent_pos",
-        _item_uuid(mod).alias("item_uuid"),
-        mod["description"].alias("description"),
-        money(mod["price"]).alias("price"),
-        F.lit(1).alias("qty"),
-        F.lit(0).cast("decimal(12,2)").alias("discount"),
-        F.lit(None).cast("decimal(12,2)").alias("item_discount"),
-        money(mod["cost"]).alias("cost"),
-        F.lit(None).cast("bigint").alias("group_id"),
-        F.coalesce(mod["notes"], F.lit("")).alias("notes"),
-        mod["taxable"].alias("taxable"),
-        mod["crv"].alias("deposit_json"),
-        F.lit(None).cast("string").alias("deposit_taxable"),
-        F.lit(None).cast("timestamp").alias("added_at"),
-        "item_pos",
-        F.col("mod_pos").cast("int").alias("mod_pos"),
+        "seq", "serial", c["order_pos"].alias("order_pos"),
+        (F.col("p.n_parents") + F.col("p.mods_before") + F.col("mod_pos")).cast("int").alias("line_pos"),
+        F.lit(True).alias("is_modifier"), F.col("p.line_pos").cast("int").alias("parent_pos"),
+        _item_uuid(mod).alias("item_uuid"), mod["description"].alias("description"), money(mod["price"]).alias("price"),
+        F.lit(1).alias("qty"), F.lit(0).cast("decimal(12,2)").alias("discount"),
+        F.lit(None).cast("decimal(12,2)").alias("item_discount"), money(mod["cost"]).alias("cost"),
+        F.lit(None).cast("bigint").alias("group_id"), F.coalesce(mod["notes"], F.lit("")).alias("notes"),
+        mod["taxable"].alias("taxable"), mod["crv"].alias("deposit_json"),
+        F.lit(None).cast("string").alias("deposit_taxable"), F.lit(None).cast("timestamp").alias("added_at"),
+        c["item_pos"].alias("item_pos"), F.col("mod_pos").cast("int").alias("mod_pos"),
     )
     return parent_rows.unionByName(mod_rows)
 
