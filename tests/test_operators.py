@@ -364,3 +364,22 @@ def test_extract_order_lines_dedup_and_numbering(spark):
         (0, 6, True, 1, "m3", "0.50", 2, 0),
         (1, 0, False, None, "a", "1.00", 6, None),
     ]
+
+
+def test_stream_upload_bursts_counts_every_row(spark, tmp_path):
+    from tillflow.streaming import jobs as sj
+
+    # Made-up arrivals: 31 uploads from one sender in one second, split over two files,
+    # the later file holding the older rows; 30 from another sender.
+    base = dt.datetime(2024, 5, 1, 12, 0, 0)
+    first = [("HOT", base + dt.timedelta(milliseconds=10 * i)) for i in range(20)]
+    first += [("CALM", base + dt.timedelta(milliseconds=10 * i)) for i in range(30)]
+    second = [("HOT", base + dt.timedelta(milliseconds=500 + 10 * i)) for i in range(11)]
+    second += [("HOT", base - dt.timedelta(hours=3))]
+    folder = tmp_path / "landing"
+    schema = "serial string, received_at timestamp"
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(str(folder))
+    spark.createDataFrame(second, schema).coalesce(1).write.mode("append").parquet(str(folder))
+    stream = sj.log_stream(spark, str(folder), "*.parquet", schema, 1).select("serial", "received_at")
+    got = [(r.serial, r.uploads) for r in sj.stream_upload_bursts(spark, [stream], str(tmp_path / "out")).collect()]
+    assert got == [("HOT", 31)]

@@ -17,6 +17,10 @@ from tillflow.session import run_folder
 from tillflow.sources.tables import TABLE_SCHEMAS, Tables
 from tillflow.streaming import jobs as sj
 
+# Landed files (arrival months) read per micro-batch: several batches still run,
+# so rows arriving late cross batch boundaries, without one batch per file.
+FILES_PER_BATCH = 4
+
 
 def land_by_month(df: DataFrame, folder: str, name: str, time_col: str = "received_at") -> str:
     """Write ``df`` under ``folder/name`` partitioned by the UTC month of ``time_col``."""
@@ -30,7 +34,7 @@ def land_by_month(df: DataFrame, folder: str, name: str, time_col: str = "receiv
 
 def _stream(spark: SparkSession, path: str, name: str) -> DataFrame:
     schema = TABLE_SCHEMAS[name] + ", arrival_month string"
-    return sj.log_stream(spark, path, "*.parquet", schema).drop("arrival_month")
+    return sj.log_stream(spark, path, "*.parquet", schema, FILES_PER_BATCH).drop("arrival_month")
 
 
 def stream_gateway_dedup(spark: SparkSession, root: str) -> DataFrame:
@@ -60,7 +64,7 @@ def _txn_landing(spark: SparkSession, t: Tables, base: str) -> str:
 
 def _txn_stream(spark: SparkSession, path: str) -> DataFrame:
     schema = TABLE_SCHEMAS["gateway_txns"] + ", received_at timestamp, arrival_month string"
-    return sj.log_stream(spark, path, "*.parquet", schema).drop("arrival_month", "received_at")
+    return sj.log_stream(spark, path, "*.parquet", schema, FILES_PER_BATCH).drop("arrival_month", "received_at")
 
 
 def stream_daily_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -82,6 +86,13 @@ def stream_chain_state(spark: SparkSession, root: str) -> DataFrame:
     return sj.stream_chain_state(spark, _txn_stream(spark, _txn_landing(spark, t, base)), f"{base}/stream")
 
 
+STREAM_UPLOAD_BURSTS_SQL = """
+WITH u AS (SELECT serial, received_at FROM gateway_log UNION ALL SELECT serial, received_at FROM pos_log)
+SELECT serial, date_trunc('second', received_at) AS second_start, count(*) AS uploads
+FROM u GROUP BY 1, 2 HAVING count(*) > 30
+"""
+
+
 def stream_upload_bursts(spark: SparkSession, root: str) -> DataFrame:
     """Senders exceeding 30 uploads in one second, over both logs read as streams."""
     t = Tables(spark, root)

@@ -234,31 +234,29 @@ def stream_chain_state(spark: SparkSession, txn_stream_df: DataFrame, out: str)
 
 # Upload bursts ------------------------------------------------------------
 
-def stream_upload_bursts(
-    spark: SparkSession, streams: list[DataFrame], out: str, limit: int = 30, lateness: str = "10 minutes"
-) -> DataFrame:
+def stream_upload_bursts(spark: SparkSession, streams: list[DataFrame], out: str, limit: int = 30) -> DataFrame:
     """Senders with more than ``limit`` uploads in one aligned second of arrival time.
 
-    Counts per (serial, second) are kept in streaming state (watermark on the
-    arrival time) and emitted in update mode; the latest count per window wins.
+    Each micro-batch counts its rows per (serial, second) and writes the counts
+    under its batch id, so a batch replayed after a restart overwrites its own
+    counts instead of adding them twice. No row is dropped as late: the report
+    sums the per-batch counts, so a second whose uploads arrive in several
+    batches (or out of order) is still counted whole.
     """
     rows = streams[0].select("serial", "received_at")
     for s in streams[1:]:
         rows = rows.unionByName(s.select("serial", "received_at"))
-    counts = (
-        rows.withWatermark("received_at", lateness)
-        .groupBy("serial", F.window("received_at", "1 second").alias("w"))
-        .agg(F.count(F.lit(1)).alias("uploads"))
-        .select("serial", F.col("w.start").alias("second_start"), "uploads")
-    )
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/counts/batch={batch_id}")
+        counts = batch.groupBy("serial", F.date_trunc("second", "received_at").alias("second_start")).agg(
+            F.count(F.lit(1)).alias("uploads")
+        )
+        counts.write.mode("overwrite").parquet(f"{out}/counts/batch={batch_id}")
 
-    _run(counts.writeStream.outputMode("update").foreachBatch(per_batch), f"{out}/checkpoint")
+    _run(rows.writeStream.foreachBatch(per_batch), f"{out}/checkpoint")
     c = _read_or_empty(spark, f"{out}/counts", "serial string, second_start timestamp, uploads bigint, batch bigint")
-    latest = c.groupBy("serial", "second_start").agg(F.max_by("uploads", "batch").alias("uploads"))
-    return latest.where(F.col("uploads") > limit)
+    total = c.groupBy("serial", "second_start").agg(F.sum("uploads").cast("bigint").alias("uploads"))
+    return total.where(F.col("uploads") > limit)
 
 
 # Register uploads -> clean tables -----------------------------------------
