@@ -383,3 +383,14 @@ def test_stream_upload_bursts_counts_every_row(spark, tmp_path):
     stream = sj.log_stream(spark, str(folder), "*.parquet", schema, 1).select("serial", "received_at")
     got = [(r.serial, r.uploads) for r in sj.stream_upload_bursts(spark, [stream], str(tmp_path / "out")).collect()]
     assert got == [("HOT", 31)]
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_terminal_record_rows_flatten_terminal_records(spark, data_dir, tables):
+    from tillflow.plans import gateway as gw
+
+    root = f"{data_dir}/{tables}"
+    nested = gw.terminal_records(spark, root).select("terminal_id", "serial", F.explode("txns").alias("t")).select(
+        "terminal_id", "serial", "t.*")
+    flat = gw.terminal_record_rows(spark, root)
+    assert nested.exceptAll(flat).count() == 0 and flat.exceptAll(nested).count() == 0

@@ -434,8 +434,13 @@ def trace_orders(requests: DataFrame, orders: DataFrame, lines: DataFrame, payme
             ))
         ).alias("_probe"),
     )
-    near = misses.join(windows, "_probe", "left").groupBy("uuid").agg(
-        F.slice(F.array_sort(F.collect_set("order_id")), 1, 10).alias("candidates")
+    # The ten smallest candidates per miss are kept before collecting, so a probe
+    # that matches many orders never builds a large array.
+    pairs = misses.join(windows, "_probe", "left").select("uuid", "order_id").distinct()
+    smallest = Window.partitionBy("uuid").orderBy(F.col("order_id").asc_nulls_last())
+    near = (
+        pairs.withColumn("_r", F.row_number().over(smallest)).where(F.col("_r") <= 10)
+        .groupBy("uuid").agg(F.array_sort(F.collect_list("order_id")).alias("candidates"))
     )
     missed = near.select(
         "uuid", F.lit(None).cast("bigint").alias("order_id"), F.lit(None).cast("bigint").alias("terminal_id"),

@@ -191,6 +191,16 @@ def terminal_records(
     return st.terminal_records(t.gateway_txns, t.terminals, from_ts, to_ts, excluded_merchants)
 
 
+def terminal_record_rows(
+    spark: SparkSession, root: str, from_ts: str = GATEWAY_FROM, to_ts: str = GATEWAY_TO,
+    excluded_merchants: list[int] | None = None,
+) -> DataFrame:
+    """The terminal records as one row per listed transaction, for ranges where a
+    terminal's history is too large to nest in one row."""
+    t = Tables(spark, root)
+    return st.terminal_records_flat(t.gateway_txns, t.terminals, from_ts, to_ts, excluded_merchants)
+
+
 def transaction_chains(spark: SparkSession, root: str, from_ts: str = GATEWAY_FROM, to_ts: str = GATEWAY_TO) -> DataFrame:
     """Per terminal, gateway-only transactions plus linked events, ordered chains with the sale first."""
     t = Tables(spark, root)
