@@ -394,3 +394,38 @@ def test_terminal_record_rows_flatten_terminal_records(spark, data_dir, tables):
         "terminal_id", "serial", "t.*")
     flat = gw.terminal_record_rows(spark, root)
     assert nested.exceptAll(flat).count() == 0 and flat.exceptAll(nested).count() == 0
+
+
+def test_recover_deposits_from_log_prefers_catalog_then_newest_upload(spark):
+    import json
+
+    from tillflow.operators import pos_decode as pd_
+    from tillflow.operators import repairs as rp
+
+    def upload(seq, when, items):
+        doc = {"termId": "1", "items": [
+            {"orderItem": {"iUUID": u, "crv": own}, "item": {"iUUID": u, "crv": base}} for u, own, base in items
+        ]}
+        return (seq, "S1", json.dumps(doc), when)
+
+    t1 = dt.datetime(2024, 5, 1, 12, 0, 0)
+    # Made-up uploads of one register; the oldest predates the order and must be ignored.
+    log = spark.createDataFrame([
+        upload(1, t1 - dt.timedelta(days=1), [("x", "0.30", None)]),
+        upload(2, t1 + dt.timedelta(hours=1), [("x", "0", '{"val": "0.10", "is_taxable": 1}')]),
+        upload(3, t1 + dt.timedelta(hours=2), [("y", "0.05", None), ("x", "0", "0")]),
+    ], TABLE_SCHEMAS["pos_log"])
+    newest = pd_.decode_pos_payloads(rp.newest_uploads(log))
+    terminals = spark.createDataFrame([(5, "S1")], "terminal_id bigint, serial string")
+    orders = spark.createDataFrame([(70, "ou-7", int(t1.replace(tzinfo=dt.timezone.utc).timestamp()), 5)],
+                                   "order_id bigint, order_uuid string, last_mod bigint, terminal_id bigint")
+    orders = orders.withColumn("last_mod", F.unix_seconds(F.lit(t1).cast("timestamp")))
+    lines = spark.createDataFrame([
+        (1, 70, "X", None), (2, 70, "y", D("0")), (3, 70, "z", None), (4, 70, "c", None), (5, 70, "x", D("0.20")),
+    ], "line_id bigint, order_id bigint, item_uuid string, deposit decimal(12,2)")
+    catalog = spark.createDataFrame([(1, "C", 1, '"0.15"')],
+                                    "item_id bigint, item_uuid string, last_mod bigint, deposit_json string")
+    got = sorted((r.line_id, r.deposit, r.deposit_taxable, r.outcome) for r in
+                 rp.recover_deposits_from_log(lines, orders, catalog, newest, terminals).collect())
+    assert got == [(1, D("0.10"), True, "log"), (2, D("0.05"), False, "log"), (3, None, None, "not_found"),
+                   (4, D("0.15"), False, "catalog")]

@@ -254,3 +254,58 @@ def backfill_fee_rates(
         rate.cast("decimal(5,4)").alias("fee_rate"),
     ).dropDuplicates(["line_id"])
     return out.where(~F.col("old_fee_rate").eqNullSafe(F.col("fee_rate")))
+
+
+def newest_uploads(pos_log: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` newest uploads of each serial (by arrival, then arrival id)."""
+    w = Window.partitionBy("serial").orderBy(F.col("received_at").desc(), F.col("seq").desc())
+    return pos_log.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= n).drop("_r")
+
+
+def recover_deposits_from_log(
+    lines: DataFrame, orders: DataFrame, catalog: DataFrame, decoded_newest: DataFrame, terminals: DataFrame
+) -> DataFrame:
+    """Deposits for stored lines that have none (NULL or 0), from the item's catalog
+    definition, else from the register log.
+
+    The log search looks at the five newest uploads of the order's register that
+    arrived at or after the order's last change, newest first, and takes the first
+    positive deposit of an element with the line's item UUID: the line's own, then
+    its base item's. Because that order is newest first, those uploads are among
+    the register's five newest overall, so ``decoded_newest`` (the decoded five
+    newest uploads per serial) is all the log that is searched. Outcome
+    ``catalog``, ``log`` or ``not_found``.
+    """
+    todo = lines.where(
+        lower_uuid("item_uuid").isNotNull() & (F.col("deposit").isNull() | (F.col("deposit") == 0))
+    ).select("line_id", "order_id", "item_uuid", lower_uuid("item_uuid").alias("_iu"))
+    o = orders.where(lower_uuid("order_uuid").isNotNull()).select(
+        "order_id", F.timestamp_seconds("last_mod").alias("_since"), "terminal_id"
+    ).join(terminals.select("terminal_id", "serial"), "terminal_id")
+    x = F.col("x")
+    uuid = F.when(F.col("online"), x["orderItem"]["uuid"]).otherwise(x["orderItem"]["iUUID"])
+    elements = decoded_newest.where("ok").select(
+        "seq", "serial", "received_at", "online", F.posexplode("items").alias("item_pos", "x")
+    ).select(
+        "seq", "serial", "received_at", "item_pos", F.lower(F.trim(uuid)).alias("_iu"),
+        deposit_parts(x["orderItem"]["crv"]).alias("_own"), deposit_parts(x["item"]["crv"]).alias("_base"),
+    )
+    own = elements.select("seq", "serial", "received_at", "item_pos", "_iu", F.lit(0).alias("_k"), F.col("_own").alias("d"))
+    base = elements.select("seq", "serial", "received_at", "item_pos", "_iu", F.lit(1).alias("_k"), F.col("_base").alias("d"))
+    positive = own.unionByName(base).where(F.col("d.amount") > 0)
+    found = (
+        todo.join(o, "order_id")
+        .join(positive, ["serial", "_iu"])
+        .where(F.col("received_at") >= F.col("_since"))
+        .groupBy("line_id")
+        .agg(F.min_by("d", F.struct(-F.unix_micros("received_at"), -F.col("seq"), "item_pos", "_k")).alias("_log"))
+    )
+    cat = catalog_deposits(catalog).withColumn("_cat", deposit_parts("deposit_json")).select("_iu", "_cat")
+    j = todo.join(cat, "_iu", "left").join(found, "line_id", "left")
+    from_cat = F.coalesce(F.col("_cat.amount"), F.lit(0)) > 0
+    chosen = F.when(from_cat, F.col("_cat")).otherwise(F.col("_log"))
+    return j.select(
+        "line_id", "order_id", "item_uuid",
+        chosen["amount"].alias("deposit"), chosen["taxable"].alias("deposit_taxable"),
+        F.when(from_cat, "catalog").when(F.col("_log").isNotNull(), "log").otherwise("not_found").alias("outcome"),
+    )
