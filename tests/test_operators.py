@@ -429,3 +429,16 @@ def test_recover_deposits_from_log_prefers_catalog_then_newest_upload(spark):
                  rp.recover_deposits_from_log(lines, orders, catalog, newest, terminals).collect())
     assert got == [(1, D("0.10"), True, "log"), (2, D("0.05"), False, "log"), (3, None, None, "not_found"),
                    (4, D("0.15"), False, "catalog")]
+
+
+def test_audit_changes_insert_update_delete(spark):
+    from tillflow.operators.audit import audit_changes
+
+    before = spark.createDataFrame([(1, "a", None), (2, "b", 5), (3, "c", None)], "id int, name string, pts int")
+    after = spark.createDataFrame([(1, "a", None), (2, "b", 6), (4, "d", 1)], "id int, name string, pts int")
+    got = sorted((r.id, r.change, r.old_json, r.new_json) for r in audit_changes(before, after, ["id"]).collect())
+    assert got == [
+        (2, "update", '{"name":"b","pts":5}', '{"name":"b","pts":6}'),
+        (3, "delete", '{"name":"c"}', None),
+        (4, "insert", None, '{"name":"d","pts":1}'),
+    ]

@@ -273,3 +273,31 @@ def lookup_customers(spark: SparkSession, root: str, requests: DataFrame) -> Dat
 
     t = Tables(spark, root)
     return rq.lookup_customers(requests, t.terminals, t.customers)
+
+
+def inventory_history(spark: SparkSession, root: str, today: str = TODAY) -> DataFrame:
+    """Movements per merchant SKU, newest first within each SKU, including the opening
+    balances the inventory sync appends for items without any movement."""
+    t = Tables(spark, root)
+    opening = inv.opening_moves(inv.sync_inventory(t.catalog, t.stock_moves), _now(today))
+    return inv.inventory_history(t.stock_moves, opening)
+
+
+def upsert_customers(spark: SparkSession, root: str, changes: DataFrame) -> DataFrame:
+    """Apply customer inserts and updates (rows shaped like the table); writes the
+    customers and the rejected changes, and returns the customers."""
+    t = Tables(spark, root)
+    merged, rejected = cu.upsert_customers(t.customers, changes)
+    base = run_folder(spark, "upsert_customers")
+    write_table(rejected, f"{base}/rejected")
+    return write_table(merged, f"{base}/customers")
+
+
+def audit_customer_changes(spark: SparkSession, root: str, changes: DataFrame) -> DataFrame:
+    """Old and new JSON of every customer that an upsert inserted, updated or deleted."""
+    from tillflow.operators.audit import audit_changes
+
+    t = Tables(spark, root)
+    after = upsert_customers(spark, root, changes)
+    before = t.customers.select(*after.columns)
+    return audit_changes(before, after, ["customer_id"])
