@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.functions.core import zero, PACIFIC, as_money, local_date, local_text
+from tillflow.functions.core import PACIFIC, as_money, local_date, local_text
 from tillflow.operators.pos_reports import latest_payments, period
 
 TAX_TYPE = "map<string,struct<name:string,taxTotalAmount:string>>"

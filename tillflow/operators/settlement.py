@@ -22,7 +22,7 @@ from tillflow.functions.core import (
     ts_lit,
     upper_code,
 )
-from tillflow.operators.tenants import merchant_serials
+from tillflow.operators.tenants import merchant_serials, physical_terminals
 from tillflow.session import broadcast_small
 
 SALE_TYPES = ["SALE", "SALE CASH", "DEBIT"]
@@ -235,8 +235,6 @@ def terminal_records(
     Listed rows drop ``Return Cash``, ``Auth`` and empty types and ``FAIL``,
     ``REFUNDED`` and empty statuses. Idle terminals get an empty array.
     """
-    from tillflow.operators.tenants import physical_terminals
-
     rows = valid_txns(txns, ["FAIL", "REFUNDED"], need_id=False, drop_empty_type=True)
     rows = rows.withColumn("_ts", trans_time()).where(in_range(F.col("_ts"), from_ts, to_ts, to_inclusive=False))
     item = F.struct(
@@ -262,8 +260,6 @@ def terminal_records_flat(
     """The flat form of ``terminal_records`` for large ranges: one row per listed
     transaction with ``terminal_id``, sorted within partitions instead of nested,
     so no terminal's history has to fit in one row."""
-    from tillflow.operators.tenants import physical_terminals
-
     rows = valid_txns(txns, ["FAIL", "REFUNDED"], need_id=False, drop_empty_type=True)
     rows = rows.withColumn("_ts", trans_time()).where(in_range(F.col("_ts"), from_ts, to_ts, to_inclusive=False))
     terms = physical_terminals(terminals, excluded_merchants).select("terminal_id", "serial")
