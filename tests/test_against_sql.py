@@ -42,6 +42,7 @@ CASES = [
     (ru.apply_retention, ru.APPLY_RETENTION_SQL),
     (ru.top_merchants_from_log, ru.TOP_MERCHANTS_FROM_LOG_SQL),
     # register uploads
+    (pos.scan_log, pos.SCAN_LOG_SQL),
     (pos.decode_pos_payloads, pos.DECODE_POS_PAYLOADS_SQL),
     (pos.extract_orders, pos.EXTRACT_ORDERS_SQL),
     (pos.extract_payments, pos.EXTRACT_PAYMENTS_SQL),

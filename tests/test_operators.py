@@ -442,3 +442,45 @@ def test_audit_changes_insert_update_delete(spark):
         (3, "delete", '{"name":"c"}', None),
         (4, "insert", None, '{"name":"d","pts":1}'),
     ]
+
+
+def test_read_repair_worklist_drops_blank_and_null(spark, tmp_path):
+    from tillflow.sources.tables import read_repair_worklist
+
+    # A made-up worklist export, quoted, with padding, blanks and a literal NULL.
+    path = tmp_path / "worklist.csv"
+    path.write_text(
+        'vendors_id,uuid,serial\n'
+        '" 100001 "," ab-1 ","S1"\n'
+        '"100001","NULL","S1"\n'
+        '"100002","","S2"\n'
+        '"","cd-2","S2"\n'
+        '"100003","ef-3"," S3 "\n'
+        '"x9","gh-4","S4"\n'
+    )
+    got = sorted(tuple(r) for r in read_repair_worklist(spark, str(path)).collect())
+    assert got == [(100001, "ab-1", "S1"), (100003, "ef-3", "S3")]
+
+
+def test_scan_log_selections(spark):
+    from tillflow.sources.tables import scan_log
+
+    log = spark.createDataFrame([
+        (1, "S1", "{}", dt.datetime(2024, 5, 1, 1)), (2, "S1", "{\"a\":\"é\"}", dt.datetime(2024, 5, 2, 1)),
+        (3, "S2", "{}", dt.datetime(2024, 5, 2, 2)), (4, "S9", "{}", dt.datetime(2024, 5, 3, 2)),
+    ], TABLE_SCHEMAS["pos_log"])
+    terminals = spark.createDataFrame([(1, 10, 7, "S1", T0), (2, 20, 7, "S2", T0)],
+                                      "terminal_id bigint, merchant_id bigint, agent_id bigint, serial string, created_at timestamp")
+    accounts = spark.createDataFrame([(10, "Shop A"), (20, "Shop B")], "account_id bigint, company string")
+
+    def seqs(**kw):
+        return sorted(r.seq for r in scan_log(log, terminals, accounts, **kw).collect())
+
+    assert seqs() == [1, 2, 3, 4]
+    assert seqs(ids=(2, 3)) == [2, 3]
+    assert seqs(day="2024-05-02") == [2, 3]
+    assert seqs(since="2024-05-02 01:30:00") == [3, 4]
+    assert seqs(serials=spark.createDataFrame([("S1",)], "serial string")) == [1, 2]
+    assert seqs(merchants=spark.createDataFrame([(20,)], "merchant_id bigint")) == [3]
+    row = [r for r in scan_log(log, terminals, accounts).collect() if r.seq == 2][0]
+    assert (row.merchant_name, row.payload_bytes) == ("Shop A", 10)  # nine characters, é takes two bytes

@@ -19,7 +19,8 @@ from tillflow.operators import tenants as tn
 from tillflow.plans.params import POS_FROM, POS_TO, TOP_K
 from tillflow.session import run_folder
 from tillflow.sources.sinks import write_csv, write_table
-from tillflow.sources.tables import Tables
+from tillflow.sources.tables import Tables, read_repair_worklist
+from tillflow.sources.tables import scan_log as read_scan_log
 
 # Default selection of the purge jobs: one merchant's orders changed since mid 2024.
 PURGE_MERCHANT = 100001
@@ -929,3 +930,37 @@ def land_pos_log(spark: SparkSession, root: str) -> DataFrame:
         (F.lit(start) + F.col("row_no")).alias("seq"), "serial", "content", "received_at", "arrival_date"
     )
     return write_table(landed, f"{base}/pos_log", ["arrival_date"])
+
+
+def scan_log(spark: SparkSession, root: str, ids: tuple[int, int] | None = None, day: str | None = None,
+             since: str | None = None, serials: list[str] | None = None, merchants: list[int] | None = None) -> DataFrame:
+    """A replay slice of the register log (all of it by default) with merchant name
+    and payload size; selections by arrival ids, day, start time, serials or merchants."""
+    t = Tables(spark, root)
+    s = None if serials is None else spark.createDataFrame([(x,) for x in serials], "serial string")
+    m = None if merchants is None else spark.createDataFrame([(x,) for x in merchants], "merchant_id bigint")
+    return read_scan_log(t.pos_log, t.terminals, t.accounts, ids, day, since, s, m).select(
+        "seq", "serial", "received_at", "terminal_id", "merchant_id", "merchant_name", "payload_bytes"
+    )
+
+
+SCAN_LOG_SQL = """
+WITH cur AS (
+  SELECT *, row_number() OVER (PARTITION BY serial ORDER BY created_at DESC, terminal_id DESC) AS rn FROM terminals
+)
+SELECT l.seq, l.serial, l.received_at, c.terminal_id, c.merchant_id, a.company AS merchant_name,
+       octet_length(encode(l.content)) AS payload_bytes
+FROM pos_log l LEFT JOIN cur c ON c.serial = l.serial AND c.rn = 1
+LEFT JOIN accounts a ON a.account_id = c.merchant_id
+"""
+
+
+def repair_worklist(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """Orders named by a repair worklist CSV (``vendors_id, uuid, serial``), each with
+    the stored order it resolves to (by merchant and lower-case UUID) or NULL."""
+    t = Tables(spark, root)
+    work = read_repair_worklist(spark, path).withColumn("_ou", F.lower("order_uuid"))
+    o = t.pos_orders.where(F.length("order_uuid") > 0).select(
+        "order_id", "merchant_id", "terminal_id", F.lower("order_uuid").alias("_ou")
+    )
+    return work.join(o, ["merchant_id", "_ou"], "left").drop("_ou")

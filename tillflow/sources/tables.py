@@ -8,6 +8,9 @@ column pruning and filter pushdown apply to each scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillflow.operators.tenants import attach_tenant
 
 
 def _schema(spec: str) -> str:
@@ -98,3 +101,57 @@ class Tables:
         if name not in TABLE_SCHEMAS:
             raise AttributeError(name)
         return read_table(self.spark, self.root, name)
+
+
+def scan_log(
+    log: DataFrame,
+    terminals: DataFrame,
+    accounts: DataFrame,
+    ids: tuple[int, int] | None = None,
+    day: str | None = None,
+    since: str | None = None,
+    serials: DataFrame | None = None,
+    merchants: DataFrame | None = None,
+) -> DataFrame:
+    """A replay slice of a raw log with its merchant's name and the payload size.
+
+    Selections combine: an inclusive arrival-id range, one arrival day (UTC) or an
+    open-ended start time, a table of serials (column ``serial``) and a table of
+    merchant ids (column ``merchant_id``). Id and time bounds are plain column
+    predicates, so they reach the Parquet scan; the lists are semi joins.
+    """
+    s = log
+    if ids is not None:
+        s = s.where(F.col("seq").between(ids[0], ids[1]))
+    if day is not None:
+        s = s.where((F.col("received_at") >= F.lit(day).cast("timestamp"))
+                    & (F.col("received_at") < F.date_add(F.lit(day).cast("date"), 1).cast("timestamp")))
+    if since is not None:
+        s = s.where(F.col("received_at") >= F.lit(since).cast("timestamp"))
+    if serials is not None:
+        s = s.join(serials.select("serial").distinct(), "serial", "left_semi")
+    s = attach_tenant(s, terminals)
+    if merchants is not None:
+        s = s.join(merchants.select("merchant_id").distinct(), "merchant_id", "left_semi")
+    names = accounts.select(F.col("account_id").alias("merchant_id"), F.col("company").alias("merchant_name"))
+    return s.join(names, "merchant_id", "left").withColumn("payload_bytes", F.octet_length("content"))
+
+
+def read_repair_worklist(spark: SparkSession, path: str) -> DataFrame:
+    """A repair worklist: quoted CSV with header ``vendors_id, uuid, serial``.
+
+    Fields are trimmed; rows with a blank field or the literal ``NULL`` as UUID are
+    dropped. Returns ``merchant_id bigint, order_uuid string, serial string``.
+    """
+    raw = spark.read.option("header", True).option("escape", '"').schema(
+        "vendors_id string, uuid string, serial string"
+    ).csv(path)
+    t = raw.select(
+        F.trim("vendors_id").alias("merchant_id"), F.trim("uuid").alias("order_uuid"), F.trim("serial").alias("serial")
+    )
+    keep = (
+        (F.length("merchant_id") > 0) & (F.length("order_uuid") > 0) & (F.length("serial") > 0)
+        & (F.upper("order_uuid") != "NULL")
+    )
+    return t.where(keep).select(F.col("merchant_id").try_cast("bigint").alias("merchant_id"), "order_uuid", "serial") \
+        .where(F.col("merchant_id").isNotNull())
