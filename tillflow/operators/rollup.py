@@ -85,25 +85,23 @@ def refresh_rows(
     return daily_stats_for(rollup_rows(txns, merchants, terminals), F.col("day").isin(wanted))
 
 
-def with_day_markers(rows: DataFrame, days: list) -> DataFrame:
-    """Add one marker row (NULL merchant) per day, so a dynamic partition
-    overwrite also replaces days that now have no rollup rows."""
-    spark = rows.sparkSession
-    markers = spark.createDataFrame([(_as_date(d),) for d in days], "day date").select(
-        F.lit(None).cast("bigint").alias("merchant_id"),
-        F.lit(None).cast("string").alias("business"),
-        "day",
-        F.lit(None).cast("bigint").alias("transactions"),
-        F.lit(None).cast("decimal(12,2)").alias("total"),
-        F.lit(None).cast("decimal(12,2)").alias("refund"),
-        F.lit(None).cast("decimal(12,2)").alias("net"),
-    )
-    return rows.select(*ROLLUP_COLUMNS).unionByName(markers)
+def with_month(rows: DataFrame) -> DataFrame:
+    """Rollup rows with their storage partition: the month (``yyyy-MM``) of the day.
+
+    Month partitions hold a month of merchants each: a few dozen folders for the
+    two-year window instead of one small folder per day.
+    """
+    return rows.select(*ROLLUP_COLUMNS).withColumn("month", F.date_format("day", "yyyy-MM"))
 
 
-def without_markers(stored: DataFrame) -> DataFrame:
-    """Rollup rows of a stored rollup, marker rows removed."""
-    return stored.where(F.col("merchant_id").isNotNull()).select(*ROLLUP_COLUMNS)
+def replace_days(stored: DataFrame, fresh: DataFrame, days: list) -> DataFrame:
+    """The full contents of the months that hold ``days``: stored rows of the other
+    days of those months, plus ``fresh`` rows for ``days`` (a day with no fresh rows
+    ends up empty). ``stored`` has the ``month`` column."""
+    wanted = sorted({_as_date(d) for d in days})
+    months = sorted({d.strftime("%Y-%m") for d in wanted})
+    others = stored.where(F.col("month").isin(months) & ~F.col("day").isin([date_lit(d) for d in wanted]))
+    return others.select(*ROLLUP_COLUMNS, "month").unionByName(with_month(fresh))
 
 
 def merchant_registry(txns: DataFrame, merchants: DataFrame, terminals: DataFrame, today) -> DataFrame:

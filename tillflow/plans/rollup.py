@@ -69,7 +69,8 @@ def daily_merchant_stats(spark: SparkSession, root: str, today: str = TODAY) ->
     """Build the two-year daily per-merchant rollup and publish it partitioned by day."""
     t, merchants = _inputs(spark, root)
     stats = ru.daily_merchant_stats(t.gateway_txns, merchants, t.terminals, today)
-    return publish_and_read(stats, run_folder(spark, "daily_merchant_stats"), ["day"])
+    published = publish_and_read(ru.with_month(stats), run_folder(spark, "daily_merchant_stats"), ["month"])
+    return published.select(*stats.columns)
 
 
 REFRESH_DAILY_STATS_SQL = f"""
@@ -81,23 +82,25 @@ SELECT * FROM rollup
 def refresh_daily_stats(spark: SparkSession, root: str, days: list[str] = REFRESH_DAYS, today: str = TODAY) -> DataFrame:
     """Recompute ``days`` of a stored rollup and upsert them; other days stay untouched.
 
-    The stored rollup is built first (as the nightly job would have), then the
-    named day partitions are overwritten with the recomputed rows plus one
-    marker row per day, so a day that lost all its rows is cleared too. The
-    registry's last transaction day only moves forward.
+    The stored rollup is built first (as the nightly job would have). The months
+    that hold the named days are then rewritten: their other days as stored,
+    plus the recomputed rows of the named days, so a day that lost all its rows
+    is cleared too. The registry's last transaction day only moves forward.
     """
     t, merchants = _inputs(spark, root)
     base = run_folder(spark, "refresh_daily_stats")
     stored_path = f"{base}/rollup"
     full = ru.daily_merchant_stats(t.gateway_txns, merchants, t.terminals, today)
-    write_table(full, stored_path, ["day"])
+    stored = write_table(ru.with_month(full), stored_path, ["month"])
     registry_base = f"{base}/registry"
     old_registry = ru.merchant_registry(t.gateway_txns, merchants, t.terminals, today)
     publish_snapshot(old_registry, registry_base)
 
     fresh = ru.refresh_rows(t.gateway_txns, merchants, t.terminals, days)
     fresh = write_table(fresh, f"{base}/fresh")
-    overwrite_partitions(ru.with_day_markers(fresh, days), stored_path, ["day"])
+    # Staged first, so the months are never overwritten while they are read.
+    staged = write_table(ru.replace_days(stored, fresh, days), f"{base}/staging", ["month"])
+    overwrite_partitions(staged, stored_path, ["month"])
 
     touched = fresh.groupBy("merchant_id", "business").agg(F.max("day").alias("last_txn_day"))
     previous = read_snapshot(spark, registry_base)
@@ -197,9 +200,9 @@ def top_merchants_hybrid(
     """Top merchants by net from stored days before today plus today computed live."""
     t, merchants = _inputs(spark, root)
     stored = ru.daily_merchant_stats(t.gateway_txns, merchants, t.terminals, _days_ago(today, 1), None)
-    stored = write_table(stored, f"{run_folder(spark, 'top_merchants_hybrid')}/rollup", ["day"])
+    stored = write_table(ru.with_month(stored), f"{run_folder(spark, 'top_merchants_hybrid')}/rollup", ["month"])
     live = ru.refresh_rows(t.gateway_txns, merchants, t.terminals, [today])
-    return ru.top_merchants_hybrid(stored, live, from_day, today, k)
+    return ru.top_merchants_hybrid(stored.drop("month"), live, from_day, today, k)
 
 
 ROLLUP_INTEGRITY_SQL = f"""
@@ -242,8 +245,8 @@ def apply_retention(spark: SparkSession, root: str, today: str = TODAY) -> DataF
     everything = ru.daily_stats_for(ru.rollup_rows(t.gateway_txns, merchants, t.terminals), None)
     kept, archived = ru.apply_retention(everything, today)
     base = run_folder(spark, "apply_retention")
-    write_table(archived, f"{base}/archive", ["day"])
-    return write_table(kept, f"{base}/rollup", ["day"])
+    write_table(ru.with_month(archived), f"{base}/archive", ["month"])
+    return write_table(ru.with_month(kept), f"{base}/rollup", ["month"]).select(*kept.columns)
 
 
 TOP_MERCHANTS_FROM_LOG_SQL = f"""

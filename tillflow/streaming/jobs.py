@@ -191,21 +191,24 @@ def stream_daily_stats(
     terminals: DataFrame, out: str,
 ) -> DataFrame:
     """Keep the daily rollup current: each batch recomputes exactly the days its rows
-    fall in from the transaction table and overwrites those day partitions, so a
+    fall in from the transaction table and rewrites the months holding them, so a
     late row re-opens its day instead of being dropped."""
     rollup_path = f"{out}/rollup"
+    stored_schema = ru.ROLLUP_SCHEMA + ", month string"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
+        # The distinct days of one micro-batch are few; they select the months to rewrite.
         days = [r[0] for r in batch.select(gateway_day("trans_date").alias("d")).where("d IS NOT NULL").distinct().collect()]
         if not days:
             return
         fresh = ru.refresh_rows(txns_table, merchants, terminals, days)
+        stored = _read_or_empty(spark, rollup_path, stored_schema)
         staged = f"{out}/staging/b{batch_id}"
-        ru.with_day_markers(fresh, days).write.mode("overwrite").partitionBy("day").parquet(staged)
-        overwrite_partitions(spark.read.parquet(staged), rollup_path, ["day"])
+        ru.replace_days(stored, fresh, days).write.mode("overwrite").partitionBy("month").parquet(staged)
+        overwrite_partitions(spark.read.schema(stored_schema).parquet(staged), rollup_path, ["month"])
 
     _run(txn_stream_df.writeStream.foreachBatch(per_batch), f"{out}/checkpoint")
-    return ru.without_markers(_read_or_empty(spark, rollup_path, ru.ROLLUP_SCHEMA))
+    return _read_or_empty(spark, rollup_path, stored_schema).select(*ru.ROLLUP_COLUMNS)
 
 
 # Transactions -> chain settlement -----------------------------------------
