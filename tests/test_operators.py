@@ -501,3 +501,41 @@ def test_replace_days_rewrites_only_named_days_of_their_months(spark):
                  for r in ru.replace_days(stored, fresh, ["2025-07-02", "2025-07-03"]).collect())
     # July is rewritten: day 2 replaced, day 3 cleared (no fresh rows), day 1 kept; June untouched.
     assert got == [(1, "2025-07-01", 1, "2025-07"), (1, "2025-07-02", 20, "2025-07")]
+
+
+def test_upsert_orders_creator_terminal_and_versions(spark):
+    from tillflow.operators import pos_merge as pm
+
+    stored_schema = TABLE_SCHEMAS["pos_orders"]
+    money = D("1.00")
+
+    def stored(order_id, uuid, term, last_mod, total, otype="pos", online_ref=None):
+        return (order_id, uuid, 1, 7, 50, term, last_mod, T0, 1, otype, 0, online_ref, None, None,
+                money, money, D(total), money, money, money)
+
+    st = spark.createDataFrame([
+        stored(10, "U-1", 5, 100, "10.00"),
+        stored(11, "u-1", 5, 100, "10.00"),        # stored copy of the same order
+        stored(20, "U-2", 5, 100, "20.00"),
+        stored(30, None, 5, 100, "30.00", "online", "W-1"),
+    ], stored_schema)
+    inc_schema = (
+        "seq bigint, pos int, order_uuid string, order_ref bigint, agent_id bigint, merchant_id bigint, "
+        "terminal_id bigint, last_mod bigint, ordered_at timestamp, status int, online boolean, delivery_type int, "
+        "online_order_ref string, store_uuid string, subtotal decimal(12,2), tax decimal(12,2), "
+        "total decimal(12,2), tip decimal(12,2), delivery_fee decimal(12,2)"
+    )
+
+    def inc(seq, uuid, term, last_mod, total, online=False, online_ref=None):
+        return (seq, 0, uuid, 1, 7, 50, term, last_mod, T0, 1, online, 0, online_ref, None, money, money,
+                D(total), None, money)
+
+    upl = spark.createDataFrame([
+        inc(1, "u-1", 5, 200, "11.00"),                 # newer from the creating terminal: wins
+        inc(2, "u-1", 6, 900, "99.00"),                 # another terminal: ignored
+        inc(3, "u-2", 5, 50, "19.00"),                  # older version: ignored
+        inc(4, None, 5, 10, "31.00", True, "W-1"),      # online: latest arrival overwrites, even if older
+        inc(5, "u-3", 6, 10, "40.00"),                  # new order
+    ], inc_schema)
+    got = sorted((r.order_id, r.terminal_id, str(r.total)) for r in pm.upsert_orders(st, upl).collect())
+    assert got == [(11, 5, "11.00"), (20, 5, "20.00"), (30, 5, "31.00"), (10**12 + 5000, 6, "40.00")]

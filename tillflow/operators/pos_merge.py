@@ -208,20 +208,29 @@ def upsert_orders(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
     both = order_keys(s.unionByName(i)).where(F.col("_k1").isNotNull() & F.col("_k2").isNotNull())
     key = ["_kind", "_k1", "_k2"]
-    arrival = F.struct(F.col("_src"), F.col("seq"), F.col("pos"))
-    creator = both.groupBy(*key).agg(
-        F.min_by(F.struct("terminal_id", "order_id"), F.struct("_src", "seq", "pos")).alias("_c")
-    )
-    j = both.join(creator, key)
-    eligible = j.where((F.col("_kind") == "online") | (F.col("terminal_id") == F.col("_c.terminal_id")))
+    # Arrival order; stored copies of one order share a position, so the highest
+    # order id counts as first (as when duplicate orders are resolved).
+    arrival = F.struct(F.col("_src"), F.col("seq"), F.col("pos"), (-F.col("order_id")).alias("_id"))
     rank = F.when(
         F.col("_kind") == "online", F.struct(F.lit(0).cast("bigint").alias("a"), arrival.alias("b"))
     ).otherwise(F.struct(F.col("last_mod").alias("a"), arrival.alias("b")))
     cols = [c for c in ORDER_COLUMNS if c != "order_id"]
-    won = eligible.groupBy(*key).agg(
-        F.first("_c").alias("_c"), F.max_by(F.struct(*cols), rank).alias("w")
-    )
-    return won.select(F.col("_c.order_id").alias("order_id"), *[F.col(f"w.{c}").alias(c) for c in cols])
+    # One pass over the input: per (key, terminal) its first arrival and best
+    # version, then per key the creating terminal's best (or, for online
+    # orders, the latest of any terminal).
+    per_terminal = both.groupBy(*key, "terminal_id").agg(
+        F.min(arrival).alias("_first"),
+        F.min_by("order_id", arrival).alias("_first_id"),
+        F.max_by(F.struct(*cols), rank).alias("_best"),
+        F.max(rank).alias("_best_rank"),
+    )
+    won = per_terminal.groupBy(*key).agg(
+        F.min_by(F.struct("terminal_id", F.col("_first_id").alias("order_id")), "_first").alias("_c"),
+        F.min_by("_best", "_first").alias("_creator_best"),
+        F.max_by("_best", "_best_rank").alias("_latest"),
+    )
+    w = F.when(F.col("_kind") == "online", F.col("_latest")).otherwise(F.col("_creator_best"))
+    return won.select(F.col("_c.order_id").alias("order_id"), *[w[c].alias(c) for c in cols])
 
 
 def replace_order_lines(
