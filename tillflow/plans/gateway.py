@@ -275,11 +275,14 @@ def ingest_gateway_events(spark: SparkSession, root: str) -> DataFrame:
     key to a fresh run folder and returns the written transaction rows.
     """
     t = Tables(spark, root)
-    rows, quarantine, losers = ge.ingest_gateway_events(t.gateway_log, t.terminals)
     out = run_folder(spark, "ingest_gateway_events")
-    write_table(quarantine, f"{out}/quarantine")
-    write_table(losers, f"{out}/key_losers")
-    return write_table(rows, f"{out}/gateway_txns")
+    # The log is parsed once and the versions ranked once; each output is a
+    # filter of those two written tables.
+    staged = write_table(ge.staged_events(t.gateway_log, t.terminals), f"{out}/staged")
+    write_table(ge.quarantine_of(staged), f"{out}/quarantine")
+    ranked = write_table(ge.ranked_gateway_events(ge.accepted_of(staged)), f"{out}/ranked")
+    write_table(ranked.where(~F.col("winner")).select(*ge.TXN_COLUMNS), f"{out}/key_losers")
+    return write_table(ranked.where("winner").select(*ge.TXN_COLUMNS), f"{out}/gateway_txns")
 
 
 QUARANTINE_GATEWAY_UPLOADS_SQL = """

@@ -111,9 +111,12 @@ def stream_gateway_dedup(
     versions_path, polls_path = f"{out}/state/versions", f"{out}/state/polls"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        quarantine = ge.quarantine_gateway_uploads(batch, terminals)
-        quarantine.write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}")
-        ev = ge.accepted_events(batch, terminals).select(*ge.TXN_COLUMNS)
+        # The batch is parsed once; quarantine and accepted events read the staged rows.
+        staged_path = f"{out}/staged/batch={batch_id}"
+        ge.staged_events(batch, terminals).write.mode("overwrite").parquet(staged_path)
+        staged = spark.read.parquet(staged_path)
+        ge.quarantine_of(staged).write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}")
+        ev = ge.accepted_of(staged).select(*ge.TXN_COLUMNS)
         with_id = ev.where(F.length("trans_id") > 0).withColumn("day", gateway_day("trans_date"))
         polls = ev.where(F.col("trans_id").isNull() | (F.length("trans_id") == 0)).withColumn(
             "bucket", F.pmod(F.xxhash64("serial", "order_label"), F.lit(64))
