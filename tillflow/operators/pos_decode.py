@@ -169,11 +169,22 @@ def order_status_code(c: Column) -> Column:
     return F.coalesce(F.try_element_at(m, upper_code(c)), c.try_cast("int"), F.lit(0)).cast("int")
 
 
-def extract_orders(decoded: DataFrame) -> DataFrame:
-    """One typed header per order element of every upload, dialects unified."""
-    e = decoded.where("ok").select("seq", "serial", "online", "has_inventory", "store_uuid",
+def extract_orders(decoded: DataFrame, with_line_flag: bool = False) -> DataFrame:
+    """One typed header per order element of every upload, dialects unified.
+
+    With ``with_line_flag``, ``has_lines`` tells whether an item of the same upload
+    names the order (so line extraction yields at least one line for it); it is
+    computed inside the upload row, so no second pass over the log is needed.
+    """
+    extra = []
+    if with_line_flag:
+        order_ids = F.transform("orders", lambda o: o["id"].try_cast("bigint"))
+        named = F.transform("items", lambda x: F.array_position(order_ids, x["orderItem"]["orderReference"].try_cast("bigint")) - 1)
+        extra = [F.array_distinct(named).alias("_named")]
+    e = decoded.where("ok").select("seq", "serial", "online", "has_inventory", "store_uuid", *extra,
                                    F.posexplode("orders").alias("pos", "o"))
     o = F.col("o")
+    flag = [F.coalesce(F.array_contains("_named", F.col("pos").cast("int")), F.lit(False)).alias("has_lines")] if with_line_flag else []
     return e.select(
         "seq",
         F.col("pos").cast("int").alias("pos"),
@@ -194,6 +205,7 @@ def extract_orders(decoded: DataFrame) -> DataFrame:
         money(o["delivery_fee"]).alias("delivery_fee"),
         blank_to_null(o["onlineorder_id"]).alias("online_order_ref"),
         o["secondaryTaxList"].alias("secondary_taxes"),
+        *flag,
     )
 
 
