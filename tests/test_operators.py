@@ -539,3 +539,28 @@ def test_upsert_orders_creator_terminal_and_versions(spark):
     ], inc_schema)
     got = sorted((r.order_id, r.terminal_id, str(r.total)) for r in pm.upsert_orders(st, upl).collect())
     assert got == [(11, 5, "11.00"), (20, 5, "20.00"), (30, 5, "31.00"), (10**12 + 5000, 6, "40.00")]
+
+
+def test_reconcile_orders_newest_upload_and_lines(spark):
+    import json
+
+    from tillflow.operators import pos_decode as pd_
+    from tillflow.operators import pos_merge as pm
+
+    def upload(seq, orders, refs_with_lines):
+        doc = {"termId": "1", "orders": [{"id": str(i), "oUUID": u, "total": "1.00"} for i, u in orders],
+               "items": [{"orderItem": {"iUUID": "x", "price": "1.00", "orderReference": str(r)}} for r in refs_with_lines]}
+        return (seq, "S1", json.dumps(doc), T0)
+
+    # Made-up uploads: order A re-sent without lines later; order B only in the log; a UUID-less order.
+    log = spark.createDataFrame([
+        upload(1, [(1, "A"), (2, "B")], [1, 2]),
+        upload(2, [(1, "a")], []),
+        upload(3, [(3, None)], [3]),
+    ], TABLE_SCHEMAS["pos_log"])
+    heads = pd_.extract_orders(pd_.decode_pos_payloads(log), with_line_flag=True)
+    assert sorted((r.seq, r.pos, r.has_lines) for r in heads.collect()) == [
+        (1, 0, True), (1, 1, True), (2, 0, False), (3, 0, True)]
+    stored = spark.createDataFrame([("a",)], "order_uuid string")
+    got = sorted((r.order_uuid, r.seq, r.outcome, r.lines_from) for r in pm.reconcile_orders(stored, heads).collect())
+    assert got == [("B", 1, "created", 1), ("a", 2, "existing", 1)]

@@ -339,19 +339,22 @@ def backfill_missing_lines(
     )
 
 
-def reconcile_orders(orders: DataFrame, upload_orders: DataFrame, upload_lines: DataFrame) -> DataFrame:
+def reconcile_orders(orders: DataFrame, upload_orders: DataFrame) -> DataFrame:
     """Replay decoded orders newest first: UUID-less orders are skipped; a UUID missing
     from the stored orders is created from its newest upload; existing headers
-    are left alone. ``lines_from`` names the newest upload with lines for it."""
+    are left alone. ``lines_from`` names the newest upload with lines for it.
+
+    ``upload_orders`` carries ``has_lines`` (see ``extract_orders``), so one
+    aggregation per UUID finds both the newest upload and the newest with lines.
+    """
     uo = upload_orders.where(F.col("order_uuid").isNotNull()).withColumn("_ou", lower_uuid("order_uuid"))
-    newest = uo.groupBy("_ou").agg(
-        F.max_by(F.struct("seq", "pos", "order_uuid", "serial", "last_mod", "total"), F.struct("seq", "pos")).alias("w")
+    per_uuid = uo.groupBy("_ou").agg(
+        F.max_by(F.struct("seq", "pos", "order_uuid", "serial", "last_mod", "total"), F.struct("seq", "pos")).alias("w"),
+        F.max(F.when(F.col("has_lines"), F.col("seq"))).alias("lines_from"),
     )
-    with_lines = upload_lines.select("seq", F.col("order_pos").alias("pos")).distinct()
-    lines_src = uo.join(with_lines, ["seq", "pos"], "left_semi").groupBy("_ou").agg(F.max("seq").alias("lines_from"))
     stored = orders.where(F.length("order_uuid") > 0).select(lower_uuid("order_uuid").alias("_ou")).distinct()
     stored = stored.withColumn("_exists", F.lit(True))
-    j = newest.join(stored, "_ou", "left").join(lines_src, "_ou", "left")
+    j = per_uuid.join(stored, "_ou", "left")
     return j.select(
         F.col("w.order_uuid").alias("order_uuid"),
         F.col("w.serial").alias("serial"),

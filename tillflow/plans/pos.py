@@ -319,9 +319,7 @@ def reconcile_orders(spark: SparkSession, root: str) -> DataFrame:
     and name the upload that rebuilds each order's lines."""
     t = Tables(spark, root)
     # One pass over the log: which upload orders have lines is read from the same rows.
-    heads = pd_.extract_orders(_decoded(t), with_line_flag=True)
-    with_lines = heads.where("has_lines").select("seq", F.col("pos").alias("order_pos"))
-    return pm.reconcile_orders(t.pos_orders, heads.drop("has_lines"), with_lines)
+    return pm.reconcile_orders(t.pos_orders, pd_.extract_orders(_decoded(t), with_line_flag=True))
 
 
 def reconcile_payments(spark: SparkSession, root: str) -> DataFrame:
