@@ -250,7 +250,7 @@ def _item_uuid(x: Column) -> Column:
     return F.coalesce(blank_to_null(x["iUUID"]), blank_to_null(x["uuid"]))
 
 
-def extract_order_lines(decoded: DataFrame) -> DataFrame:
+def extract_order_lines(decoded: DataFrame, with_order_uuid: bool = False) -> DataFrame:
     """Parent lines and their modifiers per upload, attached to the order of the same upload.
 
     A parent (an items element's ``orderItem``) belongs to the order of the
@@ -264,7 +264,9 @@ def extract_order_lines(decoded: DataFrame) -> DataFrame:
 
     Everything an order's lines depend on lies inside one upload row, so the
     de-duplication and numbering are array expressions on that row: the
-    extraction is a narrow, shuffle-free pass over the log.
+    extraction is a narrow, shuffle-free pass over the log. With
+    ``with_order_uuid`` each line also carries its order's UUID, read from the
+    same row instead of joining the order headers back.
     """
     order_ids = F.transform("orders", lambda o: o["id"].try_cast("bigint"))
     cand = F.filter(
@@ -278,7 +280,8 @@ def extract_order_lines(decoded: DataFrame) -> DataFrame:
         )),
         lambda c: c["order_pos"] >= 0,
     )
-    base = decoded.where("ok").select("seq", "serial", cand.alias("_cand"))
+    order_uuids = F.transform("orders", lambda o: F.coalesce(blank_to_null(o["oUUID"]), blank_to_null(o["uuid"])))
+    base = decoded.where("ok").select("seq", "serial", cand.alias("_cand"), order_uuids.alias("_ouuids"))
 
     def same_line(d, c):
         return ((d["order_pos"] == c["order_pos"]) & (d["item_uuid"] == c["item_uuid"])
@@ -286,7 +289,7 @@ def extract_order_lines(decoded: DataFrame) -> DataFrame:
 
     kept = F.filter("_cand", lambda c: c["item_uuid"].isNull() | ~F.exists(
         "_cand", lambda d: (d["item_pos"] < c["item_pos"]) & same_line(d, c)))
-    k = base.select("seq", "serial", kept.alias("_kept"))
+    k = base.select("seq", "serial", "_ouuids", kept.alias("_kept"))
 
     def n_mods(d):
         return F.coalesce(F.size(d["x"]["mods"]), F.lit(0))
@@ -298,11 +301,11 @@ def extract_order_lines(decoded: DataFrame) -> DataFrame:
         F.aggregate(F.filter("_kept", lambda d: (d["order_pos"] == c["order_pos"]) & (d["item_pos"] < c["item_pos"])),
                     F.lit(0), lambda acc, d: acc + n_mods(d)).alias("mods_before"),
     ))
-    rows = k.select("seq", "serial", F.explode(numbered).alias("p"))
+    rows = k.select("seq", "serial", "_ouuids", F.explode(numbered).alias("p"))
     c = F.col("p.c")
     line = c["x"]["orderItem"]
     parent_rows = rows.select(
-        "seq", "serial", c["order_pos"].alias("order_pos"), F.col("p.line_pos").cast("int").alias("line_pos"),
+        "seq", "serial", "_ouuids", c["order_pos"].alias("order_pos"), F.col("p.line_pos").cast("int").alias("line_pos"),
         F.lit(False).alias("is_modifier"), F.lit(None).cast("int").alias("parent_pos"),
         c["item_uuid"].alias("item_uuid"), line["description"].alias("description"), c["price"].alias("price"),
         line["qty"].try_cast("int").alias("qty"), money(line["discount"]).alias("discount"),
@@ -312,10 +315,10 @@ def extract_order_lines(decoded: DataFrame) -> DataFrame:
         parse_device_time(line["itemAddedDateTime"]).alias("added_at"),
         c["item_pos"].alias("item_pos"), F.lit(None).cast("int").alias("mod_pos"),
     )
-    mods = rows.select("seq", "serial", "p", F.posexplode(c["x"]["mods"]).alias("mod_pos", "m"))
+    mods = rows.select("seq", "serial", "_ouuids", "p", F.posexplode(c["x"]["mods"]).alias("mod_pos", "m"))
     mod = F.col("m")
     mod_rows = mods.select(
-        "seq", "serial", c["order_pos"].alias("order_pos"),
+        "seq", "serial", "_ouuids", c["order_pos"].alias("order_pos"),
         (F.col("p.n_parents") + F.col("p.mods_before") + F.col("mod_pos")).cast("int").alias("line_pos"),
         F.lit(True).alias("is_modifier"), F.col("p.line_pos").cast("int").alias("parent_pos"),
         _item_uuid(mod).alias("item_uuid"), mod["description"].alias("description"), money(mod["price"]).alias("price"),
@@ -326,7 +329,10 @@ def extract_order_lines(decoded: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("deposit_taxable"), F.lit(None).cast("timestamp").alias("added_at"),
         c["item_pos"].alias("item_pos"), F.col("mod_pos").cast("int").alias("mod_pos"),
     )
-    return parent_rows.unionByName(mod_rows)
+    out = parent_rows.unionByName(mod_rows)
+    if with_order_uuid:
+        out = out.withColumn("order_uuid", F.element_at("_ouuids", F.col("order_pos") + 1))
+    return out.drop("_ouuids")
 
 
 def group_names(decoded: DataFrame) -> DataFrame:

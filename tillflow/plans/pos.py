@@ -271,16 +271,10 @@ def upsert_orders(spark: SparkSession, root: str) -> DataFrame:
     return write_table(merged, f"{run_folder(spark, 'upsert_orders')}/orders")
 
 
-def _lines_with_order_uuid(decoded: DataFrame) -> DataFrame:
-    lines = pd_.extract_order_lines(decoded)
-    heads = pd_.extract_orders(decoded).select("seq", F.col("pos").alias("order_pos"), "order_uuid")
-    return lines.join(heads, ["seq", "order_pos"])
-
-
 def replace_order_lines(spark: SparkSession, root: str) -> DataFrame:
     """Stored lines after the last non-empty upload from each order's terminal replaced them; written."""
     t = Tables(spark, root)
-    out = pm.replace_order_lines(t.pos_lines, t.pos_orders, _lines_with_order_uuid(_decoded(t)), t.terminals)
+    out = pm.replace_order_lines(t.pos_lines, t.pos_orders, pd_.extract_order_lines(_decoded(t), with_order_uuid=True), t.terminals)
     return write_table(out, f"{run_folder(spark, 'replace_order_lines')}/lines")
 
 
@@ -297,7 +291,7 @@ def ingest_pos_uploads(spark: SparkSession, root: str) -> DataFrame:
         f"{base}/orders",
     )
     lines = write_table(
-        pm.replace_order_lines(t.pos_lines, orders, _lines_with_order_uuid(accepted), t.terminals), f"{base}/lines"
+        pm.replace_order_lines(t.pos_lines, orders, pd_.extract_order_lines(accepted, with_order_uuid=True), t.terminals), f"{base}/lines"
     )
     payments = write_table(pm.upsert_payments(t.pos_payments, pd_.extract_payments(accepted)), f"{base}/payments")
     catalog = write_table(pm.upsert_catalog(pd_.extract_itemdata(accepted)), f"{base}/catalog")
