@@ -31,7 +31,7 @@ ORDER_FIELDS = (
 PAYMENT_FIELDS = (
     "id", "pUUID", "paymentUuid", "oUUID", "orderUUID", "orderReference", "orderID", "payDate", "lastMod",
     "refNumber", "status", "employeeId", "total", "amtPaid", "tips", "techfee", "refund", "orgTotal",
-    "approvalId", "olapayApprovalId", "other_paytype_code", "other_paytype_name", "editTermSerial",
+    "approvalId", "other_paytype_code", "other_paytype_name", "editTermSerial",
 )
 PRODUCT_FIELDS = (
     "id", "iUUID", "uuid", "description", "group", "price", "cost", "taxRate", "taxable", "upc", "notes",
