@@ -361,8 +361,10 @@ def sync_gateway_txns(spark: SparkSession, root: str) -> DataFrame:
     Writes the merged table and the outcome counts; returns one outcome per log row.
     """
     t = Tables(spark, root)
-    outcomes, merged = ge.sync_gateway_txns(t.gateway_log, t.gateway_txns)
     out = run_folder(spark, "sync_gateway_txns")
+    # The outcomes and the merged table both read the decoded log; it is parsed once.
+    decoded = write_table(ge.decode_gateway_events(t.gateway_log), f"{out}/decoded")
+    outcomes, merged = ge.sync_decoded(decoded, t.gateway_txns)
     outcomes = write_table(outcomes, f"{out}/outcomes")
     write_table(merged, f"{out}/gateway_txns")
     write_table(outcomes.groupBy("outcome").count(), f"{out}/outcome_counts")
