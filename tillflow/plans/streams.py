@@ -23,12 +23,14 @@ FILES_PER_BATCH = 4
 
 
 def land_by_month(df: DataFrame, folder: str, name: str, time_col: str = "received_at") -> str:
-    """Write ``df`` under ``folder/name`` partitioned by the UTC month of ``time_col``."""
+    """Write ``df`` under ``folder/name`` partitioned by the UTC month of ``time_col``.
+
+    Each input split writes the months it holds, so a month of a large log is
+    written by many tasks in parallel rather than funnelled through one.
+    """
     path = f"{folder}/{name}"
     month = F.date_format(F.trunc(utc_date(time_col), "month"), "yyyy-MM")
-    df.withColumn("arrival_month", month).repartition("arrival_month").write.mode("errorifexists").partitionBy(
-        "arrival_month"
-    ).parquet(path)
+    df.withColumn("arrival_month", month).write.mode("errorifexists").partitionBy("arrival_month").parquet(path)
     return path
 
 

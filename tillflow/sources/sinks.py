@@ -19,7 +19,9 @@ def publish_snapshot(df: DataFrame, base: str, partition_by: list[str] | None =
     """Write ``df`` as a new version of the table at ``base`` and make it current.
 
     Returns the version folder. If the write fails, no version row is added
-    and readers keep seeing the previous version.
+    and readers keep seeing the previous version. With ``partition_by``, each
+    partition value is written by one task as one file, which suits tables whose
+    partitions are bounded (a month of the daily rollup), not raw logs.
     """
     spark = df.sparkSession
     stamp = dt.datetime.now(dt.timezone.utc)
