@@ -61,10 +61,9 @@ def opening_moves(inventory: DataFrame, now: dt.datetime) -> DataFrame:
 def inventory_history(moves: DataFrame, new_moves: DataFrame | None = None) -> DataFrame:
     """Movements (with any appended ones) per merchant SKU, newest first within each SKU.
 
-    Sorted within partitions after hashing on the SKU key, so no global sort is needed.
+    A range-partitioned sort on the whole order: the ranges split even a SKU
+    that holds most movements by time, so no task receives one SKU whole.
     """
     m = moves if new_moves is None else moves.unionByName(new_moves.select(*moves.columns))
     m = m.withColumn("sku_key", sku_key("sku"))
-    return m.repartition("merchant_id", "sku_key").sortWithinPartitions(
-        "merchant_id", "sku_key", F.col("entered_at").desc(), F.col("move_id").desc()
-    )
+    return m.orderBy("merchant_id", "sku_key", F.col("entered_at").desc(), F.col("move_id").desc())
