@@ -564,3 +564,15 @@ def test_reconcile_orders_newest_upload_and_lines(spark):
     stored = spark.createDataFrame([("a",)], "order_uuid string")
     got = sorted((r.order_uuid, r.seq, r.outcome, r.lines_from) for r in pm.reconcile_orders(stored, heads).collect())
     assert got == [("B", 1, "created", 1), ("a", 2, "existing", 1)]
+
+
+def test_spread_for_parsing_only_spreads_narrow_input(spark):
+    from tillflow.session import spread_for_parsing
+
+    cores = spark.sparkContext.defaultParallelism
+    narrow = spark.range(100).coalesce(1)
+    spread = spread_for_parsing(narrow)
+    assert spread.rdd.getNumPartitions() == cores
+    assert sorted(r.id for r in spread.collect()) == list(range(100))
+    wide = spark.range(0, 100, 1, cores * 2)
+    assert spread_for_parsing(wide).rdd.getNumPartitions() == cores * 2
