@@ -24,6 +24,7 @@ CASES = [
     (gw.gateway_only_merchants, gw.GATEWAY_ONLY_MERCHANTS_SQL),
     (gw.gateway_only_txns, gw.GATEWAY_ONLY_TXNS_SQL),
     (gw.page_terminal_log, gw.PAGE_TERMINAL_LOG_SQL),
+    (gw.terminal_record_rows, gw.TERMINAL_RECORD_ROWS_SQL),
     (gw.ingest_gateway_events, gw.INGEST_GATEWAY_EVENTS_SQL),
     (gw.quarantine_gateway_uploads, gw.QUARANTINE_GATEWAY_UPLOADS_SQL),
     (gw.sync_gateway_txns, gw.SYNC_GATEWAY_TXNS_SQL),

@@ -193,6 +193,19 @@ def terminal_records(
     return st.terminal_records(t.gateway_txns, t.terminals, from_ts, to_ts, excluded_merchants)
 
 
+TERMINAL_RECORD_ROWS_SQL = f"""
+WITH {_TXN_CODES_SQL.strip()},
+phys AS (
+  SELECT terminal_id, serial FROM terminals WHERE online_store_name IS NULL OR length(trim(online_store_name)) = 0
+)
+SELECT p.terminal_id, p.serial, x.seq, x.trans_id, x.trans_type, x.status, x.amount, x.trans_date
+FROM txn x JOIN phys p ON p.serial = x.serial
+WHERE x.t IS NOT NULL AND x.t NOT IN ('RETURN CASH', 'AUTH', '')
+  AND x.s IS NOT NULL AND x.s NOT IN ('FAIL', 'REFUNDED', '')
+  AND x.local_ts >= TIMESTAMP '{GATEWAY_FROM}' AND x.local_ts < TIMESTAMP '{GATEWAY_TO}'
+"""
+
+
 def terminal_record_rows(
     spark: SparkSession, root: str, from_ts: str = GATEWAY_FROM, to_ts: str = GATEWAY_TO,
     excluded_merchants: list[int] | None = None,
