@@ -178,8 +178,10 @@ def stream_backfill(spark: SparkSession, log_stream_df: DataFrame, stored: DataF
         spark.createDataFrame([(True,)], "ok boolean").write.mode("overwrite").parquet(init_marker)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        d = ge.decode_gateway_events(batch).where("is_object")
-        merge_touched_partitions(keyed(d, 0), table, f"{out}/staging/b{batch_id}", "day", combine)
+        # Parsed once: the merge reads the batch's keyed rows twice (touched days, then rows).
+        staged_path = f"{out}/staged/batch={batch_id}"
+        keyed(ge.decode_gateway_events(batch).where("is_object"), 0).write.mode("overwrite").parquet(staged_path)
+        merge_touched_partitions(spark.read.parquet(staged_path), table, f"{out}/staging/b{batch_id}", "day", combine)
 
     _run(log_stream_df.writeStream.foreachBatch(per_batch), f"{out}/checkpoint")
     merged = spark.read.parquet(table).select(*cols)
