@@ -576,3 +576,27 @@ def test_spread_for_parsing_only_spreads_narrow_input(spark):
     assert sorted(r.id for r in spread.collect()) == list(range(100))
     wide = spark.range(0, 100, 1, cores * 2)
     assert spread_for_parsing(wide).rdd.getNumPartitions() == cores * 2
+
+
+def test_upsert_customers_newest_change_and_rejections(spark):
+    from tillflow.operators import customers as cu
+
+    schema = ("customer_id bigint, merchant_id bigint, first_name string, last_name string, phone string, "
+              "email string, points int, status string, last_mod bigint, gdpr_consent boolean, "
+              "marketing_consent boolean, consent_at timestamp")
+    # Made-up customers and changes.
+    stored = spark.createDataFrame([
+        (1, 10, "Ann", "Lee", "555-010-0001", None, 5, "active", 100, None, True, None),
+        (2, 10, "Bo", "Kim", "555-010-0002", None, 0, "active", 100, None, False, None),
+    ], schema)
+    changes = spark.createDataFrame([
+        (1, 10, "Ann", "Lee", "(555) 010-0001", None, 6, "active", 200, None, True, None),   # update
+        (1, 10, "Ann", "Lee", "555 010 0001", None, 7, "active", 300, None, True, None),     # newer update wins
+        (3, 10, "Cy", "Ray", "555.010.0002", None, 0, "active", 200, None, False, None),     # phone of customer 2
+        (4, 10, " ", "Day", "555-010-0004", None, 0, "active", 200, None, False, None),      # blank first name
+        (5, 10, "Di", "Fox", "555-010-0005", None, 1, "active", 200, None, False, None),     # insert
+    ], schema)
+    merged, rejected = cu.upsert_customers(stored, changes)
+    assert sorted((r.customer_id, r.points, r.last_mod) for r in merged.collect()) == [
+        (1, 7, 300), (2, 0, 100), (5, 1, 200)]
+    assert sorted((r.customer_id, r.reason) for r in rejected.collect()) == [(3, "phone_taken"), (4, "missing_field")]
