@@ -600,3 +600,28 @@ def test_upsert_customers_newest_change_and_rejections(spark):
     assert sorted((r.customer_id, r.points, r.last_mod) for r in merged.collect()) == [
         (1, 7, 300), (2, 0, 100), (5, 1, 200)]
     assert sorted((r.customer_id, r.reason) for r in rejected.collect()) == [(3, "phone_taken"), (4, "missing_field")]
+
+
+def test_export_customer_data_round_trips_requested_profiles(spark):
+    import json
+
+    from tillflow.operators import customers as cu
+
+    schema = ("customer_id bigint, merchant_id bigint, first_name string, last_name string, phone string, "
+              "email string, points int, status string, last_mod bigint, gdpr_consent boolean, "
+              "marketing_consent boolean, consent_at timestamp")
+    # Made-up customers; one without email or consent time.
+    rows = [
+        (1, 10, "Ann", "Lee", "555-010-0001", "ann@example.com", 5, "active", 100, True, True,
+         dt.datetime(2024, 1, 2, 3, 4, 5)),
+        (2, 10, "Bo", None, None, None, 0, "inactive", 100, None, False, None),
+        (3, 11, "Cy", "Ray", "555-010-0003", None, 1, "active", 100, None, False, None),
+    ]
+    customers = spark.createDataFrame(rows, schema).withColumn("extra_secret", F.lit("x"))
+    req = spark.createDataFrame([(2,), (1,), (1,), (99,)], "customer_id bigint")
+    got = {r.customer_id: json.loads(r.profile) for r in cu.export_customer_data(customers, req).collect()}
+    assert sorted(got) == [1, 2]
+    assert got[2] == {"customer_id": 2, "merchant_id": 10, "first_name": "Bo", "points": 0, "status": "inactive",
+                      "last_mod": 100, "marketing_consent": False}
+    assert "extra_secret" not in got[1] and got[1]["email"] == "ann@example.com"
+    assert len(got[1]) == 12
