@@ -625,3 +625,21 @@ def test_export_customer_data_round_trips_requested_profiles(spark):
                       "last_mod": 100, "marketing_consent": False}
     assert "extra_secret" not in got[1] and got[1]["email"] == "ann@example.com"
     assert len(got[1]) == 12
+
+
+def test_payment_ledger_counts_discount_once(spark):
+    from tillflow.operators import pos_reports as pr
+
+    paid = dt.datetime(2025, 3, 1, 20, 0, 0)
+    payments = spark.createDataFrame([
+        (1, "p-1", 7, 100, paid, D("6.00"), D("0"), D("0.10"), "VISA"),
+        (2, "p-2", 7, 200, paid, D("4.00"), D("0"), D("0.20"), "CASH"),
+        (3, "p-2", 7, 150, paid, D("3.00"), D("0"), D("0.30"), "CASH"),   # older version of p-2
+    ], "payment_id bigint, payment_uuid string, order_id bigint, last_mod bigint, paid_at timestamp, "
+       "total decimal(12,2), refund decimal(12,2), fee decimal(12,2), ref_number string")
+    orders = spark.createDataFrame([(7, 50, 5, D("9.00"), D("1.00"))],
+                                   "order_id bigint, merchant_id bigint, terminal_id bigint, subtotal decimal(12,2), tax decimal(12,2)")
+    lines = spark.createDataFrame([(7, D("0.50"), 2), (7, D("1.00"), 1)], "order_id bigint, discount decimal(12,2), qty int")
+    got = pr.payment_ledger(payments, orders, lines, "2025-01-01 00:00:00", "2025-06-01 00:00:00").collect()
+    assert [(r.order_id, r.payment_id, r.total, r.payments, r.discount) for r in got] == [
+        (7, 2, D("4.00"), 2, D("2.00"))]
