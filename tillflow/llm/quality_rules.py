@@ -152,8 +152,9 @@ def order_rules(
     leaves out the time to compile its expression.
     """
     thinned = docs.select(F.col(text_col).alias("text")).sample(0.2, seed=7).limit(sample_rows)
-    # Kept in the executors' memory, so that a timing reads no files.
-    held = thinned.withColumn("words", words_of(F.col("text"))).persist()
+    # Taken through the driver, a bounded handful, so that a timing reads no files.
+    texts = docs.sparkSession.createDataFrame(thinned.collect(), "text string")
+    held = texts.withColumn("words", words_of(F.col("text"))).persist()
     n = F.greatest(F.count(F.lit(1)), F.lit(1))
     held.count()
     measured = []
