@@ -20,12 +20,11 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillflow.llm.tokens import tokenizer_source, worker_encoder
+from tillflow.llm.tokens import ID_BYTES, tokenizer_source, worker_encoder
 from tillflow.session import run_folder
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
-ID_BYTES = 4
 
 
 def encoded(docs: DataFrame, source: str, end_id: int = END_ID) -> DataFrame:
@@ -36,8 +35,8 @@ def encoded(docs: DataFrame, source: str, end_id: int = END_ID) -> DataFrame:
         part, total = TaskContext.get().partitionId(), 0
         for batch in batches:
             ids, before = [], []
-            for found in encoder.encode_all(text.as_py() for text in batch.column(1)):
-                ids.append(found + end)
+            for text in batch.column(1):
+                ids.append(encoder.encode(text.as_py()) + end)
                 before.append(total)
                 total += len(ids[-1]) // ID_BYTES
             parts = pa.array([part] * len(ids), pa.int32())

@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import os
+import re
 import string
 import sys
-from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from array import array
 from types import ModuleType
 
-import numpy as np
 from tokenizers import Tokenizer
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 # Distinct words whose ids a worker keeps; when full, the store starts anew.
-KEPT_WORDS = 3 << 18
-JOINED_WORDS = 1 << 14
+KEPT_WORDS = 1 << 19
+ID_BYTES = 4
+
+LATIN_LETTERS = string.ascii_lowercase + "".join(map(chr, [*range(0xDF, 0xF7), *range(0xF8, 0x100)]))
+LATIN_WORD = re.compile(f"([{LATIN_LETTERS}]+)([.,]?)")
 
 
 def tokenizer_source(path: str | None = None) -> str:
@@ -27,16 +29,19 @@ def tokenizer_source(path: str | None = None) -> str:
         return file.read()
 
 
-class Encoder:
+class Encoder(dict):
     """Encodes texts as the tokenizer does, but each distinct word once.
 
-    That holds for tokenizers that drop white space and never join characters across it.
-    Texts with a special token in them, and all texts of other tokenizers, are encoded whole.
+    The encoder is a table from words to their ids, which are little-endian unsigned 32-bit
+    numbers; a word is added when it is first looked up. Encoding by words is right for tokenizers
+    that drop white space and never join characters across it. Texts with a special token in them,
+    and all texts of other tokenizers, are encoded whole.
     """
 
     def __init__(self, source: str) -> None:
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(source)
-        self.known: dict[bytes, bytes] = {}
+        self.model = self.tokenizer.model
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.by_word = all(
             self.whole(f"{a}{gap}{b}") == self.whole(a) + self.whole(b)
@@ -44,43 +49,57 @@ class Encoder:
             for gap in (" ", "\n", "\t \r\n")
         )
         self.lowers = self.whole(string.ascii_uppercase) == self.whole(string.ascii_lowercase)
+        self.latin = {ord(c): self.symbols(c) for c in LATIN_LETTERS} if self.by_word else {}
+        self.marks = {m: self.whole(m) for m in ("", ".", ",")}
+        probes = ("the", "straße,", "été.", "niño", "überaus", "a.")
+        self.by_model = self.by_word and all(self.latin_ids(w) == self.whole(w) for w in probes)
 
     def whole(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, dtype="<u4").tobytes()
-
-    def splits(self, text: str) -> bool:
-        """Whether the words of ``text`` can be encoded one by one."""
-        return self.by_word and not any(s in text for s in self.special)
-
-    def words(self, text: str) -> list[bytes]:
+        return packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def symbols(self, letter: str) -> str:
+        """The symbols that stand for ``letter`` in the tokenizer's vocabulary."""
+        ahead = self.tokenizer.pre_tokenizer
+        return "".join(piece for piece, _ in ahead.pre_tokenize_str(letter)) if ahead else letter
+
+    def latin_ids(self, word: str) -> bytes | None:
+        """The ids of lower-case Latin letters with at most one mark behind; null for other words.
+
+        Such a word needs none of the tokenizer's normalisation and splitting, which take
+        longer than finding its ids.
+        """
+        if not (found := LATIN_WORD.fullmatch(word)):
+            return None
+        letters, mark = found.groups()
+        symbols = letters if letters.isascii() else letters.translate(self.latin)
+        return packed([token.id for token in self.model.tokenize(symbols)]) + self.marks[mark]
+
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= KEPT_WORDS:
+            self.clear()
+        text = word.decode("utf-8", "replace")
+        ids = self.latin_ids(text) if self.by_model else None
+        self[word] = ids = self.whole(text) if ids is None else ids
+        return ids
+
+    def words(self, text: str) -> list[bytes] | None:
+        """The words to look up for ``text``; null if it must be encoded whole."""
+        if not self.by_word or any(s in text for s in self.special):
+            return None
         raw = text.encode("utf-8", "surrogatepass")
         return (raw.lower() if self.lowers else raw).split()
 
-    def learn(self, words: list[bytes]) -> None:
-        """Encode ``words``, in one text per ``JOINED_WORDS`` of them, and keep their ids."""
-        for at in range(0, len(words), JOINED_WORDS):
-            named = words[at : at + JOINED_WORDS]
-            texts = [w.decode("utf-8", "replace") for w in named]
-            found = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
-            ids = np.array(found.ids, dtype="<u4").tobytes()
-            starts = np.cumsum([0, *(len(t) + 1 for t in texts)])
-            places = np.fromiter((start for start, _ in found.offsets), dtype=np.int64, count=len(found.ids))
-            bounds = (4 * np.searchsorted(places, starts)).tolist()
-            self.known.update(zip(named, (ids[a:b] for a, b in pairwise(bounds)), strict=True))
-
-    def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit numbers; none for a null text."""
-        for block in blocks(texts):
-            split = [self.words(t) if t and self.splits(t) else None for t in block]
-            if len(self.known) > KEPT_WORDS:
-                self.known.clear()
-            new: set[bytes] = set()
-            for words in split:
-                new.update(words or ())
-            self.learn(list(new.difference(self.known)))
-            for text, words in zip(block, split, strict=True):
-                yield self.whole(text or "") if words is None else b"".join(map(self.known.__getitem__, words))
+    def encode(self, text: str | None) -> bytes:
+        """The ids of ``text``; none for a null text."""
+        words = self.words(text or "")
+        return self.whole(text or "") if words is None else b"".join(map(self.__getitem__, words))
+
+
+def packed(ids: list[int]) -> bytes:
+    numbers = array("I", ids)
+    if sys.byteorder == "big":
+        numbers.byteswap()
+    return numbers.tobytes()
 
 
 def worker_encoder(source: str) -> Encoder:
@@ -93,16 +112,3 @@ def worker_encoder(source: str) -> Encoder:
     if getattr(held, "source", None) != source:
         held.source, held.encoder = source, Encoder(source)
     return held.encoder
-
-
-def blocks(texts: Iterable[str | None], chars: int = 1 << 21) -> Iterator[list[str | None]]:
-    """``texts`` in lists of about ``chars`` characters, a longer text on its own or as the last."""
-    held, size = [], 0
-    for text in texts:
-        held.append(text)
-        size += len(text or "")
-        if size >= chars:
-            yield held
-            held, size = [], 0
-    if held:
-        yield held
