@@ -26,6 +26,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from tillflow.llm.components import component_roots
 from tillflow.session import run_folder
@@ -69,7 +70,7 @@ def fingerprint(text: str | None, width: int = SHINGLE_WORDS, seed: int = SEED)
     return int(np.packbits(2 * ones > total).view("<i8")[0])
 
 
-@F.pandas_udf("long")
+@F.pandas_udf(LongType())
 def fingerprints(texts: pd.Series) -> pd.Series:
     """Column form of ``fingerprint``."""
     return pd.Series([fingerprint(t) for t in texts], dtype="int64")
