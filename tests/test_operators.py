@@ -9,6 +9,7 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
+from tillflow.functions import core
 from tillflow.operators import accounting as ac
 from tillflow.operators import customers as cu
 from tillflow.operators import gateway_events as ge
@@ -66,7 +67,8 @@ def test_land_gateway_uploads_splits_arrays(spark):
         (3, "S2", '[{"trans_id":"4"', 222, T0),
     ], TABLE_SCHEMAS["gateway_log"])
     rows = sorted(ge.land_gateway_uploads(ups).collect(), key=lambda r: r.seq)
-    assert [r.seq for r in rows] == [1, 3, 2000, 2001]
+    first = core.DERIVED_IDS + 2 * core.POSITIONS
+    assert [r.seq for r in rows] == [1, 3, first, first + 1]
     assert rows[0].last_mod == 111 and rows[1].last_mod == 222
     # 10:00 AM Pacific daylight time is 17:00 UTC; an element without a date takes the arrival time
     assert rows[2].last_mod == int(dt.datetime(2024, 5, 1, 17, 0, tzinfo=dt.timezone.utc).timestamp())
@@ -414,8 +416,9 @@ def test_recover_deposits_from_log_prefers_catalog_then_newest_upload(spark):
         upload(1, t1 - dt.timedelta(days=1), [("x", "0.30", None)]),
         upload(2, t1 + dt.timedelta(hours=1), [("x", "0", '{"val": "0.10", "is_taxable": 1}')]),
         upload(3, t1 + dt.timedelta(hours=2), [("y", "0.05", None), ("x", "0", "0")]),
+        *[upload(k, t1 + dt.timedelta(hours=k), [("q", "0", None)]) for k in range(4, 12)],
     ], TABLE_SCHEMAS["pos_log"])
-    newest = pd_.decode_pos_payloads(rp.newest_uploads(log))
+    newest = pd_.decode_pos_payloads(log)
     terminals = spark.createDataFrame([(5, "S1")], "terminal_id bigint, serial string")
     orders = spark.createDataFrame([(70, "ou-7", int(t1.replace(tzinfo=dt.timezone.utc).timestamp()), 5)],
                                    "order_id bigint, order_uuid string, last_mod bigint, terminal_id bigint")
@@ -522,12 +525,12 @@ def test_upsert_orders_creator_terminal_and_versions(spark):
     inc_schema = (
         "seq bigint, pos int, order_uuid string, order_ref bigint, agent_id bigint, merchant_id bigint, "
         "terminal_id bigint, last_mod bigint, ordered_at timestamp, status int, online boolean, delivery_type int, "
-        "online_order_ref string, store_uuid string, subtotal decimal(12,2), tax decimal(12,2), "
-        "total decimal(12,2), tip decimal(12,2), delivery_fee decimal(12,2)"
+        "online_order_ref string, store_uuid string, secondary_taxes string, subtotal decimal(12,2), "
+        "tax decimal(12,2), total decimal(12,2), tip decimal(12,2), delivery_fee decimal(12,2)"
     )
 
     def inc(seq, uuid, term, last_mod, total, online=False, online_ref=None):
-        return (seq, 0, uuid, 1, 7, 50, term, last_mod, T0, 1, online, 0, online_ref, None, money, money,
+        return (seq, 0, uuid, 1, 7, 50, term, last_mod, T0, 1, online, 0, online_ref, None, None, money, money,
                 D(total), None, money)
 
     upl = spark.createDataFrame([
@@ -537,8 +540,12 @@ def test_upsert_orders_creator_terminal_and_versions(spark):
         inc(4, None, 5, 10, "31.00", True, "W-1"),      # online: latest arrival overwrites, even if older
         inc(5, "u-3", 6, 10, "40.00"),                  # new order
     ], inc_schema)
-    got = sorted((r.order_id, r.terminal_id, str(r.total)) for r in pm.upsert_orders(st, upl).collect())
-    assert got == [(11, 5, "11.00"), (20, 5, "20.00"), (30, 5, "31.00"), (10**12 + 5000, 6, "40.00")]
+    merged = pm.upsert_orders(st.withColumn("secondary_taxes", F.lit("{}")), upl).collect()
+    got = sorted((r.order_id, r.terminal_id, str(r.total), str(r.fee), r.secondary_taxes) for r in merged)
+    new = core.DERIVED_IDS + 5 * core.POSITIONS
+    # The stored copy of the first order stays; fee and taxes that uploads leave out stay too.
+    assert got == [(10, 5, "10.00", "1.00", "{}"), (11, 5, "11.00", "1.00", "{}"), (20, 5, "20.00", "1.00", "{}"),
+                   (30, 5, "31.00", "1.00", "{}"), (new, 6, "40.00", "0.00", None)]
 
 
 def test_reconcile_orders_newest_upload_and_lines(spark):

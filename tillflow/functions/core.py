@@ -152,3 +152,21 @@ def deposit_parts(c: str | Column) -> Column:
         F.when(is_obj, money(F.get_json_object(inner, "$.val"))).otherwise(money(inner)).alias("amount"),
         F.when(is_obj, F.coalesce(flag.isin("true", "1"), F.lit(False))).otherwise(F.lit(False)).alias("taxable"),
     )
+
+
+# Ids derived from an upload and a position in it lie above this; stored ids never reach it.
+DERIVED_IDS = 1 << 62
+POSITIONS = 1 << 20
+
+
+def derived_id(upload: str | Column, position: str | Column) -> Column:
+    """A lasting id for the element at ``position`` of an upload, distinct from all stored ids.
+
+    An upload with more elements than ids were set aside for fails the job instead of
+    taking the ids of the next upload.
+    """
+    position = col(position)
+    fits = F.when(position < POSITIONS, position).otherwise(
+        F.raise_error(F.lit(f"an upload holds {POSITIONS} or more elements"))
+    )
+    return F.lit(DERIVED_IDS) + col(upload) * POSITIONS + fits

@@ -65,12 +65,15 @@ DELIVERY_CODES = {"SELF-PICKUP": 0, "DOORDASH": 1, "UBER": 2, "GRUBHUB": 3}
 ORDER_STATUS_CODES = {"READY_TO_PAY": 0, "PAID": 1, "CANCELLED": 2, "PENDING": 3}
 
 
+JSON_SPACE = " \t\r\n"
+
+
 def document_text(content: Column) -> Column:
     """Upload text with ``&quot;`` turned back into quotes and one level of string
     encoding removed (a document sent as a JSON string of itself)."""
     c1 = F.replace(content, F.lit("&quot;"), F.lit('"'))
     inner = F.try_variant_get(F.try_parse_json(c1), "$", "string")
-    return F.when(F.ltrim(c1).startswith('"'), inner).otherwise(c1)
+    return F.when(F.ltrim(c1, F.lit(JSON_SPACE)).startswith('"'), inner).otherwise(c1)
 
 
 def _section(text: Column, schema: str) -> Column:
@@ -92,7 +95,7 @@ def decode_pos_payloads(pos_log: DataFrame) -> DataFrame:
     the section is missing).
     """
     doc = document_text(F.col("content"))
-    ok = F.try_parse_json(doc).isNotNull() & F.ltrim(doc).startswith("{")
+    ok = F.try_parse_json(doc).isNotNull() & F.ltrim(doc, F.lit(JSON_SPACE)).startswith("{")
     # The document is parsed once, in its own projection; every field below reads
     # the parsed struct (the optimizer does not inline an expensive expression
     # that is used many times).
@@ -250,7 +253,9 @@ def _item_uuid(x: Column) -> Column:
     return F.coalesce(blank_to_null(x["iUUID"]), blank_to_null(x["uuid"]))
 
 
-def extract_order_lines(decoded: DataFrame, with_order_uuid: bool = False) -> DataFrame:
+def extract_order_lines(
+    decoded: DataFrame, with_order_uuid: bool = False, with_base_item: bool = False
+) -> DataFrame:
     """Parent lines and their modifiers per upload, attached to the order of the same upload.
 
     A parent (an items element's ``orderItem``) belongs to the order of the
@@ -266,7 +271,9 @@ def extract_order_lines(decoded: DataFrame, with_order_uuid: bool = False) -> Da
     de-duplication and numbering are array expressions on that row: the
     extraction is a narrow, shuffle-free pass over the log. With
     ``with_order_uuid`` each line also carries its order's UUID, read from the
-    same row instead of joining the order headers back.
+    same row instead of joining the order headers back. With ``with_base_item``
+    a parent also carries ``base``: its order reference, its own item UUID, and the
+    UUID and price of the item it was rung up from.
     """
     order_ids = F.transform("orders", lambda o: o["id"].try_cast("bigint"))
     cand = F.filter(
@@ -314,6 +321,10 @@ def extract_order_lines(decoded: DataFrame, with_order_uuid: bool = False) -> Da
         line["taxable"].alias("taxable"), line["crv"].alias("deposit_json"), line["crv_taxable"].alias("deposit_taxable"),
         parse_device_time(line["itemAddedDateTime"]).alias("added_at"),
         c["item_pos"].alias("item_pos"), F.lit(None).cast("int").alias("mod_pos"),
+        F.struct(
+            line["orderReference"].try_cast("bigint").alias("order_ref"), line["iUUID"].alias("line_uuid"),
+            c["x"]["item"]["iUUID"].alias("item_uuid"), money(c["x"]["item"]["price"]).alias("price"),
+        ).alias("base"),
     )
     mods = rows.select("seq", "serial", "_ouuids", "p", F.posexplode(c["x"]["mods"]).alias("mod_pos", "m"))
     mod = F.col("m")
@@ -329,7 +340,9 @@ def extract_order_lines(decoded: DataFrame, with_order_uuid: bool = False) -> Da
         F.lit(None).cast("string").alias("deposit_taxable"), F.lit(None).cast("timestamp").alias("added_at"),
         c["item_pos"].alias("item_pos"), F.col("mod_pos").cast("int").alias("mod_pos"),
     )
-    out = parent_rows.unionByName(mod_rows)
+    out = parent_rows.unionByName(mod_rows, allowMissingColumns=True)
+    if not with_base_item:
+        out = out.drop("base")
     if with_order_uuid:
         out = out.withColumn("order_uuid", F.element_at("_ouuids", F.col("order_pos") + 1))
     return out.drop("_ouuids")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.core import blank_to_null, utc_date
+from tillflow.functions.core import blank_to_null, derived_id, utc_date, zero
 from tillflow.session import broadcast_small
 
 STORED, INCOMING = 0, 1
@@ -179,8 +179,8 @@ def order_keys(df: DataFrame):
 
 ORDER_COLUMNS = [
     "order_id", "order_uuid", "order_ref", "agent_id", "merchant_id", "terminal_id", "last_mod", "ordered_at",
-    "status", "order_type", "delivery_type", "online_order_ref", "store_uuid", "subtotal", "tax", "total",
-    "tip", "fee", "delivery_fee",
+    "status", "order_type", "delivery_type", "online_order_ref", "store_uuid", "secondary_taxes", "subtotal", "tax",
+    "total", "tip", "fee", "delivery_fee",
 ]
 
 
@@ -191,6 +191,10 @@ def upsert_orders(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     orders: only versions from the creating terminal count, and the greatest
     last_mod wins, a later arrival winning ties. New orders get an id derived
     from their first upload position, never a generated sequence.
+
+    No stored order is lost: the winning version updates the row its order was first
+    stored under, values that an upload leaves out keep what is stored, and all other
+    stored rows, further copies included, stay as they are.
     """
     s = stored.select(
         *ORDER_COLUMNS,
@@ -198,12 +202,11 @@ def upsert_orders(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         F.lit(STORED).alias("_src"), F.lit(-1).cast("bigint").alias("seq"), F.lit(-1).alias("pos"),
     ).withColumn("online", F.col("order_type") == "online")
     i = incoming.select(
-        (F.lit(10**12) + F.col("seq") * 1000 + F.col("pos")).alias("order_id"),
+        derived_id("seq", "pos").alias("order_id"),
         "order_uuid", "order_ref", "agent_id", "merchant_id", "terminal_id", "last_mod", "ordered_at", "status",
         F.when(F.col("online"), "online").otherwise("pos").alias("order_type"), "delivery_type",
-        "online_order_ref", "store_uuid", "subtotal", "tax", "total",
-        F.coalesce("tip", F.lit(0).cast("decimal(12,2)")).alias("tip"),
-        F.lit(0).cast("decimal(12,2)").alias("fee"), "delivery_fee", "online",
+        "online_order_ref", "store_uuid", "secondary_taxes", "subtotal", "tax", "total",
+        "tip", F.lit(None).cast("decimal(12,2)").alias("fee"), "delivery_fee", "online",
         F.lit(INCOMING).alias("_src"), "seq", "pos",
     )
     both = order_keys(s.unionByName(i)).where(F.col("_k1").isNotNull() & F.col("_k2").isNotNull())
@@ -230,17 +233,24 @@ def upsert_orders(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         F.max_by("_best", "_best_rank").alias("_latest"),
     )
     w = F.when(F.col("_kind") == "online", F.col("_latest")).otherwise(F.col("_creator_best"))
-    return won.select(F.col("_c.order_id").alias("order_id"), *[w[c].alias(c) for c in cols])
+    merged = won.select(F.col("_c.order_id").alias("order_id"), *[w[c].alias(c) for c in cols])
+    both = merged.alias("m").join(
+        stored.select(*ORDER_COLUMNS).alias("s"), F.col("m.order_id") == F.col("s.order_id"), "full"
+    )
 
+    def value(c: str):
+        held = F.coalesce(F.col(f"m.{c}"), F.col(f"s.{c}"))
+        return (F.coalesce(held, zero()) if c in ("tip", "fee") else held).alias(c)
 
-def replace_order_lines(
-    stored_lines: DataFrame, orders: DataFrame, new_lines: DataFrame, terminals: DataFrame
-) -> DataFrame:
-    """Lines after replay: the last non-empty upload from the owning terminal replaces
-    all stored lines of an order, whatever its last_mod.
+    return both.select(*[value(c) for c in ORDER_COLUMNS])
 
-    ``new_lines`` are decoded lines with their upload ``serial`` and the
-    order's ``order_uuid``. Orders without such an upload keep their lines.
+
+def replacing_lines(orders: DataFrame, new_lines: DataFrame, terminals: DataFrame) -> DataFrame:
+    """Uploaded lines that replace the stored lines of their order: those of the last
+    non-empty upload from the owning terminal, whatever its last_mod.
+
+    ``new_lines`` are decoded lines with their upload ``serial``, the order's
+    ``order_uuid`` and the columns of ``line_details``.
     """
     owner = orders.where(F.length("order_uuid") > 0).select(
         "order_id", "agent_id", "merchant_id", "terminal_id", lower_uuid("order_uuid").alias("_ou")
@@ -248,19 +258,37 @@ def replace_order_lines(
     serials = broadcast_small(terminals.select("terminal_id", "serial").distinct())
     owner = owner.join(serials, "terminal_id")
     cand = new_lines.withColumn("_ou", lower_uuid("order_uuid")).join(owner, ["_ou", "serial"])
-    last = cand.groupBy("order_id").agg(F.max("seq").alias("_last"))
-    chosen = cand.join(last, "order_id").where(F.col("seq") == F.col("_last"))
-    replaced = chosen.select("order_id").distinct()
-    kept = stored_lines.join(replaced, "order_id", "left_anti")
-    fresh = chosen.select(
-        (F.col("order_id") * 1000 + F.col("line_pos")).alias("line_id"),
-        F.when(F.col("is_modifier"), F.col("order_id") * 1000 + F.col("parent_pos")).alias("parent_line_id"),
-        "order_id", F.col("order_uuid"), "agent_id", "merchant_id", "terminal_id", "item_uuid", "description",
-        F.lit("").alias("group_name"), "notes", "qty",
-        F.col("taxable").try_cast("int").cast("boolean").alias("taxable"),
-        F.coalesce(F.col("deposit_taxable").try_cast("int").cast("boolean"), F.lit(False)).alias("deposit_taxable"),
-        F.lit(0).cast("decimal(5,4)").alias("fee_rate"), "added_at", "price", "cost", "discount",
-        "item_discount", F.lit(None).cast("decimal(12,2)").alias("deposit"),
+    last = cand.groupBy("order_id").agg(F.max(F.struct("seq", "order_pos")).alias("_last"))
+    return cand.join(last, "order_id").where(
+        (F.col("seq") == F.col("_last.seq")) & (F.col("order_pos") == F.col("_last.order_pos"))
+    )
+
+
+LINE_ORDER = ["order_id", "line_pos"]
+
+
+def replace_order_lines(stored_lines: DataFrame, numbered: DataFrame) -> DataFrame:
+    """Stored lines with those of every order in ``numbered`` replaced.
+
+    ``numbered`` are ``replacing_lines`` with ``row_no``, their number from 1 in
+    ``LINE_ORDER``. New ids follow the highest stored one. An order's lines are numbered
+    without gaps, so a modifier finds its parent's id by the distance between them.
+    """
+    highest = stored_lines.agg(F.coalesce(F.max("line_id"), F.lit(0)).alias("_top"))
+    kept = stored_lines.join(numbered.select("order_id").distinct(), "order_id", "left_anti")
+    line_id = F.col("_top") + F.col("row_no")
+
+    def flag(c: str):
+        return F.coalesce(F.lower(F.trim(F.col(c))).isin("true", "1"), F.lit(False))
+
+    fresh = numbered.join(F.broadcast(highest)).select(
+        line_id.alias("line_id"),
+        F.when(F.col("is_modifier"), line_id - (F.col("line_pos") - F.col("parent_pos"))).alias("parent_line_id"),
+        "order_id", "order_uuid", "agent_id", "merchant_id", "terminal_id", "item_uuid", "description",
+        F.coalesce("group_name", F.lit("")).alias("group_name"), "notes", "qty", flag("taxable").alias("taxable"),
+        (flag("deposit_taxable") | F.coalesce("deposit_is_taxable", F.lit(False))).alias("deposit_taxable"),
+        F.coalesce("fee_rate", F.lit(0)).cast("decimal(5,4)").alias("fee_rate"), "added_at", "price", "cost",
+        "discount", "item_discount", "deposit",
     )
     return kept.unionByName(fresh.select(*kept.columns))
 

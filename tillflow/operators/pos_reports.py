@@ -409,10 +409,11 @@ def sync_high_water_marks(
 
 def trace_orders(requests: DataFrame, orders: DataFrame, lines: DataFrame, payments: DataFrame) -> DataFrame:
     """For requested order UUIDs (column ``uuid``): tenant and child counts of each match;
-    for a miss, up to 10 order ids whose UUID contains its first 8 characters.
+    for a miss, up to 10 order ids whose UUID contains its first 8 characters, or
+    all of a shorter request.
 
-    The near-match search is an equi join on 8-character windows of every
-    stored UUID, so it never compares all pairs.
+    The near-match search is an equi join on windows of every stored UUID, as long as
+    the searched beginnings (at most eight lengths), so it never compares all pairs.
     """
     req = requests.select(F.col("uuid")).where(F.col("uuid").isNotNull()).distinct().withColumn("_ru", F.lower("uuid"))
     o = orders.where(F.length("order_uuid") > 0).select("order_id", "terminal_id", F.lower("order_uuid").alias("_ru"))
@@ -425,14 +426,15 @@ def trace_orders(requests: DataFrame, orders: DataFrame, lines: DataFrame, payme
         F.lit(None).cast("array<bigint>").alias("candidates"),
     )
     misses = req.join(o.select("_ru").distinct(), "_ru", "left_anti").withColumn("_probe", F.substring("_ru", 1, 8))
+    widths = [r[0] for r in misses.select(F.length("_probe")).distinct().collect() if r[0]]
+
+    def pieces(width: int):
+        places = F.sequence(F.lit(1), F.greatest(F.length("_ru") - (width - 1), F.lit(1)))
+        return F.transform(places, lambda i: F.substring(F.col("_ru"), i, F.lit(width)))
+
+    parts = [pieces(width) for width in widths]
     windows = o.select(
-        "order_id",
-        F.explode(
-            F.array_distinct(F.transform(
-                F.sequence(F.lit(1), F.greatest(F.length("_ru") - 7, F.lit(1))),
-                lambda i: F.substring(F.col("_ru"), i, 8),
-            ))
-        ).alias("_probe"),
+        "order_id", F.explode(F.array_distinct(F.concat(F.array().cast("array<string>"), *parts))).alias("_probe")
     )
     # The ten smallest candidates per miss are kept before collecting, so a probe
     # that matches many orders never builds a large array.

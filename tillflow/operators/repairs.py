@@ -256,24 +256,15 @@ def backfill_fee_rates(
     return out.where(~F.col("old_fee_rate").eqNullSafe(F.col("fee_rate")))
 
 
-def newest_uploads(pos_log: DataFrame, n: int = 5) -> DataFrame:
-    """The ``n`` newest uploads of each serial (by arrival, then arrival id)."""
-    w = Window.partitionBy("serial").orderBy(F.col("received_at").desc(), F.col("seq").desc())
-    return pos_log.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= n).drop("_r")
-
-
 def recover_deposits_from_log(
-    lines: DataFrame, orders: DataFrame, catalog: DataFrame, decoded_newest: DataFrame, terminals: DataFrame
+    lines: DataFrame, orders: DataFrame, catalog: DataFrame, decoded: DataFrame, terminals: DataFrame
 ) -> DataFrame:
     """Deposits for stored lines that have none (NULL or 0), from the item's catalog
     definition, else from the register log.
 
-    The log search looks at the five newest uploads of the order's register that
-    arrived at or after the order's last change, newest first, and takes the first
-    positive deposit of an element with the line's item UUID: the line's own, then
-    its base item's. Because that order is newest first, those uploads are among
-    the register's five newest overall, so ``decoded_newest`` (the decoded five
-    newest uploads per serial) is all the log that is searched. Outcome
+    The log search looks at every upload of the order's register that arrived at or
+    after the order's last change, newest first, and takes the first positive deposit
+    of an element with the line's item UUID: the line's own, then its base item's. Outcome
     ``catalog``, ``log`` or ``not_found``.
     """
     todo = lines.where(
@@ -284,7 +275,7 @@ def recover_deposits_from_log(
     ).join(terminals.select("terminal_id", "serial"), "terminal_id")
     x = F.col("x")
     uuid = F.when(F.col("online"), x["orderItem"]["uuid"]).otherwise(x["orderItem"]["iUUID"])
-    elements = decoded_newest.where("ok").select(
+    elements = decoded.where("ok").select(
         "seq", "serial", "received_at", "online", F.posexplode("items").alias("item_pos", "x")
     ).select(
         "seq", "serial", "received_at", "item_pos", F.lower(F.trim(uuid)).alias("_iu"),

@@ -283,7 +283,7 @@ def transaction_chains(
     first, then time order (``event_rank``).
     """
     seeds = gateway_only_txns(txns, payments, terminals, from_ts, to_ts).select("serial", "trans_id")
-    linked_rows = valid_txns(txns, [], need_id=True, drop_empty_type=True)
+    linked_rows = valid_txns(txns, ["FAIL"], need_id=True, drop_empty_type=True)
     approvals = payments.where(F.length("approval_id") > 0)
     serial_approvals = (
         approvals.select("terminal_id", "approval_id")

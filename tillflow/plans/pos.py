@@ -16,6 +16,7 @@ from tillflow.operators import pos_decode as pd_
 from tillflow.operators import pos_merge as pm
 from tillflow.operators import pos_reports as pr
 from tillflow.operators import tenants as tn
+from tillflow.operators import upload_links
 from tillflow.plans.params import POS_FROM, POS_TO, TOP_K
 from tillflow.session import run_folder
 from tillflow.sources.sinks import write_csv, write_table
@@ -271,11 +272,24 @@ def upsert_orders(spark: SparkSession, root: str) -> DataFrame:
     return write_table(merged, f"{run_folder(spark, 'upsert_orders')}/orders")
 
 
+def _lines_replaced(t: Tables, orders: DataFrame, decoded: DataFrame, folder: str) -> DataFrame:
+    """Stored lines after the last upload of each order, completed and numbered, replaced them."""
+    details = upload_links.line_details(decoded, t.terminals, t.menu_parts, t.catalog).withColumnRenamed(
+        "deposit_taxable", "deposit_is_taxable"
+    )
+    lines = pd_.extract_order_lines(decoded, with_order_uuid=True)
+    lines = lines.join(details, ["seq", "order_pos", "line_pos"], "left")
+    order = [F.col(c) for c in pm.LINE_ORDER]
+    staged = ordering.range_chunks(pm.replacing_lines(orders, lines, t.terminals), order)
+    numbered = ordering.number_rows(write_table(staged, f"{folder}/new_lines"), order)
+    return write_table(pm.replace_order_lines(t.pos_lines, numbered), f"{folder}/lines")
+
+
 def replace_order_lines(spark: SparkSession, root: str) -> DataFrame:
     """Stored lines after the last non-empty upload from each order's terminal replaced them; written."""
     t = Tables(spark, root)
-    out = pm.replace_order_lines(t.pos_lines, t.pos_orders, pd_.extract_order_lines(_decoded(t), with_order_uuid=True), t.terminals)
-    return write_table(out, f"{run_folder(spark, 'replace_order_lines')}/lines")
+    folder = run_folder(spark, "replace_order_lines")
+    return _lines_replaced(t, t.pos_orders, write_table(_decoded(t), f"{folder}/decoded"), folder)
 
 
 def ingest_pos_uploads(spark: SparkSession, root: str) -> DataFrame:
@@ -290,9 +304,7 @@ def ingest_pos_uploads(spark: SparkSession, root: str) -> DataFrame:
         pm.upsert_orders(t.pos_orders, _upload_orders_with_tenant(t, accepted).where(F.col("terminal_id").isNotNull())),
         f"{base}/orders",
     )
-    lines = write_table(
-        pm.replace_order_lines(t.pos_lines, orders, pd_.extract_order_lines(accepted, with_order_uuid=True), t.terminals), f"{base}/lines"
-    )
+    lines = _lines_replaced(t, orders, accepted, base)
     payments = write_table(pm.upsert_payments(t.pos_payments, pd_.extract_payments(accepted)), f"{base}/payments")
     catalog = write_table(pm.upsert_catalog(pd_.extract_itemdata(accepted)), f"{base}/catalog")
     counts = [
@@ -317,11 +329,15 @@ def reconcile_orders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reconcile_payments(spark: SparkSession, root: str) -> DataFrame:
-    """Replay payments from the log into stored payments for known orders; writes outcome counts."""
+    """Replay payments from the log into stored payments for known orders; writes the merged
+    payments and the outcome counts."""
     t = Tables(spark, root)
-    out = pm.reconcile_payments(pd_.extract_payments(_decoded(t)), t.pos_payments, t.pos_orders)
     base = run_folder(spark, "reconcile_payments")
-    out = write_table(out, f"{base}/outcomes")
+    uploaded = write_table(pd_.extract_payments(_decoded(t)), f"{base}/uploaded")
+    out = write_table(pm.reconcile_payments(uploaded, t.pos_payments, t.pos_orders), f"{base}/outcomes")
+    known = t.pos_orders.where(F.length("order_uuid") > 0).select(F.lower("order_uuid").alias("_ou")).distinct()
+    replayed = uploaded.join(known, F.lower("order_uuid") == F.col("_ou"), "left_semi")
+    write_table(pm.upsert_payments(t.pos_payments, replayed), f"{base}/payments")
     write_table(out.groupBy("outcome").count(), f"{base}/outcome_counts")
     return out
 
@@ -639,13 +655,10 @@ WHERE timezone('America/Los_Angeles', paid_at) >= TIMESTAMP '{POS_FROM}'
 def export_payments_csv(spark: SparkSession, root: str, from_ts: str = POS_FROM, to_ts: str = POS_TO,
                         merchant_id: int | None = None) -> DataFrame:
     """CSV export of payments for a scope and period in time order; writes the CSV and
-    returns the rows read back from it."""
+    returns its rows in the same order."""
     rows = pr.export_payments(Tables(spark, root).pos_payments, from_ts, to_ts, merchant_id)
-    path = write_csv(rows, f"{run_folder(spark, 'export_payments_csv')}/payments_csv", single_file=merchant_id is not None)
-    back = spark.read.option("header", True).option("escape", '"').schema(
-        "orderId string, payMethod string, orderTime string, amount decimal(12,2)"
-    ).csv(path)
-    return back
+    write_csv(rows, f"{run_folder(spark, 'export_payments_csv')}/payments_csv", single_file=merchant_id is not None)
+    return rows
 
 
 CASH_AUDIT_SQL = f"""
@@ -785,16 +798,18 @@ def trace_orders(spark: SparkSession, root: str, uuids: list[str] | None = None)
     return pr.trace_orders(requests, t.pos_orders, t.pos_lines, t.pos_payments)
 
 
-def reassign_agents(spark: SparkSession, root: str) -> DataFrame:
+def reassign_agents(spark: SparkSession, root: str, moves: list[tuple[int, int]] | None = None) -> DataFrame:
     """Rewrite the copied agent id on orders, lines, payments and catalog after merchants move.
 
-    The moves are the account tree's current parent of every merchant account,
-    so stale agent copies are brought in line with it.
+    ``moves`` are pairs of merchant and new agent. Without them they are the account
+    tree's current parent of every merchant account, so stale agent copies are brought in
+    line with it.
     """
     t = Tables(spark, root)
-    moves = t.accounts.where(F.lower(F.trim("role")) == "vendor").where(F.col("parent_id").isNotNull()).select(
+    parents = t.accounts.where(F.lower(F.trim("role")) == "vendor").where(F.col("parent_id").isNotNull()).select(
         F.col("account_id").alias("merchant_id"), F.col("parent_id").alias("new_agent_id")
     )
+    moves = parents if moves is None else spark.createDataFrame(moves, "merchant_id bigint, new_agent_id bigint")
     base = run_folder(spark, "reassign_agents")
     orders = write_table(pr.reassign_agents(t.pos_orders, moves), f"{base}/orders")
     write_table(pr.reassign_agents(t.pos_lines, moves), f"{base}/lines")
@@ -892,7 +907,7 @@ def purge_terminal(spark: SparkSession, root: str, terminal_ids: list[int] | Non
     with semi and anti joins.
     """
     t = Tables(spark, root)
-    ids = terminal_ids or [1]
+    ids = [1] if terminal_ids is None else terminal_ids
     serials = t.terminals.where(F.col("terminal_id").isin(ids)).select("serial").distinct()
     base = run_folder(spark, "purge_terminal")
     parts = []

@@ -200,7 +200,7 @@ def backfill_fee_rates(spark: SparkSession, root: str) -> DataFrame:
 
 def recover_deposits_from_log(spark: SparkSession, root: str) -> DataFrame:
     """Deposits for stored lines without one, from the catalog item or else the
-    newest uploads of the order's register; one outcome row per such line."""
+    uploads of the order's register since; one outcome row per such line."""
     t = Tables(spark, root)
-    newest = pd_.decode_pos_payloads(rp.newest_uploads(t.pos_log))
-    return rp.recover_deposits_from_log(t.pos_lines, t.pos_orders, t.catalog, newest, t.terminals)
+    decoded = pd_.decode_pos_payloads(t.pos_log)
+    return rp.recover_deposits_from_log(t.pos_lines, t.pos_orders, t.catalog, decoded, t.terminals)

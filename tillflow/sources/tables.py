@@ -77,6 +77,20 @@ TABLE_SCHEMAS: dict[str, str] = {
         "phone string, email string, points int, status string, last_mod bigint, "
         "gdpr_consent boolean, marketing_consent boolean, consent_at timestamp"
     ),
+    "pending_orders": _schema(
+        "pending_id bigint, order_uuid string, merchant_id bigint, serial string, status string, last_mod bigint"
+    ),
+    "menu_parts": _schema(
+        "part_id bigint, kind string, part_uuid string, merchant_id bigint, group_no int, name string, "
+        "last_mod bigint"
+    ),
+    "menu_links": _schema(
+        "link_id bigint, kind string, child_uuid string, parent_uuid string, last_mod bigint"
+    ),
+    "audit_log": _schema(
+        "audit_id bigint, entity_type string, entity_id string, user_id string, action string, "
+        "old_values string, new_values string, ip_address string, created_at timestamp"
+    ),
 }
 
 
