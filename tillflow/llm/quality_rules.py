@@ -182,8 +182,9 @@ def filter_by_rules(
     ordered = [m.rule for m in order_rules(docs, rules, text_col)]
     row = docs.select(F.struct("*").alias("row"))
     text = F.col("row")[text_col]
-    judged = row.withColumn("words", words_of(text))
-    return judged.where(first_rejection(ordered, text, F.col("words")).isNull()).select("row.*")
+    # Bound, since the planner would else split the text anew for every rule of the filter.
+    rejected = bind(words_of(text), lambda words: first_rejection(ordered, text, words))
+    return row.where(rejected.isNull()).select("row.*")
 
 
 def measure_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
