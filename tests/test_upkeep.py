@@ -10,7 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillflow.operators import pos_decode, tenants, upkeep, upload_links
-from tillflow.plans import pos, upkeep as jobs
+from tillflow.plans import pos, rollup
+from tillflow.plans import upkeep as jobs
+from tillflow.sources.sinks import current_version, read_snapshot
 from tillflow.sources.tables import Tables
 
 
@@ -160,3 +162,25 @@ def test_sensitive_access_is_newest_first(spark, odd):
     found = jobs.sensitive_access_log(spark, odd).collect()
     times = [r.created_at for r in found]
     assert found and times == sorted(times, reverse=True)
+
+
+def test_a_new_rollup_replaces_the_last_one_by_day(spark, small, tmp_path):
+    base = str(tmp_path / "rollup")
+    first = rollup.daily_merchant_stats(spark, small, base=base)
+    version = current_version(spark, base)
+    days = {r.day for r in first.select("day").distinct().collect()}
+    folders = {p.name for p in (tmp_path / "rollup" / version.rsplit("/", 1)[1]).iterdir() if p.is_dir()}
+    assert folders == {f"day={d}" for d in days}
+    second = rollup.daily_merchant_stats(spark, small, today="2025-01-31", base=base)
+    assert current_version(spark, base) != version
+    assert read_snapshot(spark, base).count() == second.count() < first.count()
+
+
+def test_a_refresh_touches_the_named_days_only(spark, small, tmp_path, monkeypatch):
+    monkeypatch.setattr(rollup, "run_folder", lambda spark, name: str(tmp_path / name))
+    whole = rollup.daily_merchant_stats(spark, small)
+    day = str(whole.agg(F.max("day")).first()[0])
+    fresh = rollup.refresh_daily_stats(spark, small, days=[day, "2031-01-01"])
+    stored = spark.read.parquet(str(tmp_path / "refresh_daily_stats" / "rollup")).select(*whole.columns)
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, whole.collect()))
+    assert {str(r.day) for r in fresh.collect()} == {day}

@@ -19,7 +19,14 @@ from tillflow.operators import tenants as tn
 from tillflow.plans.gateway import _GOM_SQL, _TXN_CODES_SQL, _DECODED_LOG_SQL
 from tillflow.plans.params import GATEWAY_FROM, GATEWAY_TO, HYBRID_FROM_DAY, REFRESH_DAYS, TODAY, TOP_K
 from tillflow.session import run_folder
-from tillflow.sources.sinks import overwrite_partitions, publish_and_read, read_snapshot, publish_snapshot, write_table
+from tillflow.sources.sinks import (
+    drop_own_partitions,
+    overwrite_partitions,
+    publish_and_read,
+    publish_snapshot,
+    read_snapshot,
+    write_table,
+)
 from tillflow.sources.tables import Tables
 
 
@@ -65,12 +72,15 @@ SELECT * FROM rollup
 """
 
 
-def daily_merchant_stats(spark: SparkSession, root: str, today: str = TODAY) -> DataFrame:
-    """Build the two-year daily per-merchant rollup and publish it partitioned by day."""
+def daily_merchant_stats(spark: SparkSession, root: str, today: str = TODAY, base: str | None = None) -> DataFrame:
+    """Build the two-year daily per-merchant rollup and publish it partitioned by day.
+
+    With ``base``, the folder of an earlier run's rollup, the new version replaces that one
+    once it is complete; a run that fails leaves it in use.
+    """
     t, merchants = _inputs(spark, root)
     stats = ru.daily_merchant_stats(t.gateway_txns, merchants, t.terminals, today)
-    published = publish_and_read(ru.with_month(stats), run_folder(spark, "daily_merchant_stats"), ["month"])
-    return published.select(*stats.columns)
+    return publish_and_read(stats, base or run_folder(spark, "daily_merchant_stats"), ["day"])
 
 
 REFRESH_DAILY_STATS_SQL = f"""
@@ -82,25 +92,24 @@ SELECT * FROM rollup
 def refresh_daily_stats(spark: SparkSession, root: str, days: list[str] = REFRESH_DAYS, today: str = TODAY) -> DataFrame:
     """Recompute ``days`` of a stored rollup and upsert them; other days stay untouched.
 
-    The stored rollup is built first (as the nightly job would have). The months
-    that hold the named days are then rewritten: their other days as stored,
-    plus the recomputed rows of the named days, so a day that lost all its rows
-    is cleared too. The registry's last transaction day only moves forward.
+    The stored rollup is built first (as the nightly job would have), one partition per
+    day. Only the partitions of the named days are then replaced; that of a day which has
+    no rows any more is removed. The registry's last transaction day only moves forward.
     """
     t, merchants = _inputs(spark, root)
     base = run_folder(spark, "refresh_daily_stats")
     stored_path = f"{base}/rollup"
     full = ru.daily_merchant_stats(t.gateway_txns, merchants, t.terminals, today)
-    stored = write_table(ru.with_month(full), stored_path, ["month"])
+    write_table(full.repartition("day"), stored_path, ["day"])
     registry_base = f"{base}/registry"
     old_registry = ru.merchant_registry(t.gateway_txns, merchants, t.terminals, today)
     publish_snapshot(old_registry, registry_base)
 
     fresh = ru.refresh_rows(t.gateway_txns, merchants, t.terminals, days)
     fresh = write_table(fresh, f"{base}/fresh")
-    # Staged first, so the months are never overwritten while they are read.
-    staged = write_table(ru.replace_days(stored, fresh, days), f"{base}/staging", ["month"])
-    overwrite_partitions(staged, stored_path, ["month"])
+    overwrite_partitions(fresh.repartition("day"), stored_path, ["day"])
+    held = {str(r["day"]) for r in fresh.select("day").distinct().collect()}
+    drop_own_partitions(spark, stored_path, "day", [str(d) for d in days if str(d) not in held])
 
     touched = fresh.groupBy("merchant_id", "business").agg(F.max("day").alias("last_txn_day"))
     previous = read_snapshot(spark, registry_base)

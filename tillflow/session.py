@@ -15,13 +15,16 @@ DIM_BROADCAST_ROWS = 1_000_000
 def work_root(spark: SparkSession) -> str:
     """The shared folder for written tables: the cluster's ``spark.checkpoint.dir``.
 
-    When the session names none (a local test session), a folder under the
-    warehouse directory is registered as the checkpoint directory and used.
+    When a local session names none, a folder under the warehouse directory is
+    registered as the checkpoint directory and used. On a cluster that folder could lie
+    on one machine, so there the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/tillflow-work"
         spark.conf.set("spark.checkpoint.dir", root)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,7 +45,9 @@ def current_version(spark: SparkSession, base: str) -> str | None:
     """The newest committed version folder of ``base``, or None if there is none."""
     try:
         log = spark.read.parquet(f"{base.rstrip('/')}/_versions")
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     row = log.orderBy(F.col("committed_at").desc(), F.col("version").desc()).select("version").first()
     return row[0] if row else None
@@ -84,6 +87,13 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
     )
 
 
+def drop_own_partitions(spark: SparkSession, path: str, column: str, values: list[str]) -> None:
+    """Remove partitions of a table that the calling job itself wrote in this run."""
+    for value in values:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{column}={value}")
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
     """Write ``df`` as CSV with a header, keeping the row order of ``df``.
 
