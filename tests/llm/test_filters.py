@@ -177,14 +177,25 @@ def test_contaminated_rows_go_and_the_others_keep_their_columns(spark):
     assert decontamination.drop_contaminated(docs.limit(0), items).count() == 0
 
 
-def test_automaton_agrees_with_regular_expressions():
+def fits(pattern, text):
+    """Whether ``pattern`` fits ``text``, by the prefixes of the pattern that each prefix of the text reaches."""
+    reached = [True] + [False] * len(text)
+    for symbol in pattern:
+        if symbol == "*":
+            first = reached.index(True) if True in reached else len(reached)
+            reached = [at >= first for at in range(len(reached))]
+        else:
+            reached = [False] + [r and symbol in ("?", c) for r, c in zip(reached, text, strict=False)]
+    return reached[-1]
+
+
+def test_automaton_agrees_with_matching_one_pattern_at_a_time():
     rng = np.random.default_rng(3)
     patterns = ["".join(rng.choice(list("ab*?é"), rng.integers(1, 40))) for _ in range(60)] + ["*", "a"]
     texts = ["".join(rng.choice(list("abéz"), rng.integers(0, 30))) for _ in range(300)] + ["", "ab" * 500]
     found = url_filter.Automaton(patterns).matches(texts)
     for column, pattern in enumerate(patterns):
-        form = re.compile("".join({"*": ".*", "?": "."}.get(c, c) for c in pattern), re.DOTALL)
-        assert found[:, column].tolist() == [bool(form.fullmatch(t)) for t in texts], pattern
+        assert found[:, column].tolist() == [fits(pattern, t) for t in texts], pattern
     assert url_filter.Automaton(["a*"]).matches([]).shape == (0, 1)
 
 
