@@ -130,8 +130,22 @@ def test_token_counts_and_the_part_that_fits(name):
             if total <= limit:
                 assert fits == len(raw)
             elif encoder.words(text or "") is not None:
-                following = raw[fits:].split(None, 1)[0]
-                assert size(raw[: raw.index(following, fits) + len(following)]) > limit
+                # The words that a later cut could still reach: the one cut here and the next.
+                following = raw[fits:].split(None, 1)[0].decode()
+                start = raw.index(following.encode(), fits)
+                assert all(size(raw[:start] + following[:k].encode()) > limit for k in range(1, len(following) + 1))
+
+
+def test_every_prefix_of_a_word_is_counted():
+    """Made-up words that merge in many ways, contractions, marks and letters of several bytes."""
+    encoder = tokens.Encoder(tokens.tokenizer_source())
+    rng = np.random.default_rng(5)
+    made_up = ["".join(rng.choice(list(letters), 25)) for letters in ("ab", "the", "in-ing", "été", "x1'res") for _ in range(20)]
+    for word in ["Internationalisation", "they'relate", "!!'ve", "日本語のテキスト", "a" * 70, "naïve…42", *made_up]:
+        counts = encoder.prefixes.counts(word)
+        assert counts == [len(encoder.whole(word[:k])) // 4 for k in range(1, len(word) + 1)]
+    assert encoder.prefixes.counts("e\u0301a") == []
+    assert encoder.prefixes.fitting("e\u0301a", 1) == 0
 
 
 def test_packed_pieces_rebuild_every_document(spark, tokenizer):

@@ -1,12 +1,15 @@
-"""Exact token counts of whole texts and of their prefixes.
+"""Exact token counts of whole texts and of all their prefixes, by dynamic programming.
 
 The count at the end of each word follows from the count at the end of the word before it plus
-the tokens of the word, whose ids are looked up once per distinct word. The table of these
-counts answers how many tokens a text has and how much of it fits a budget, without encoding
-any text again.
+the tokens of the word, whose ids are looked up once per distinct word. Inside a word, each
+prefix is a shorter prefix and one more token, so its count follows from the shorter one's. The
+counts answer how many tokens a text has and at which character a budget cuts it, without
+encoding any text again. Counts inside a word are worked out only where a budget ends there.
 
 Defined results: a null or empty text has no bytes and no tokens, and fits any budget. Repeated
-rows are counted one by one.
+rows are counted one by one. Words with characters that the tokenizer first joins or splits, such
+as letters with separate accents, are not cut. For tokenizers that keep white space, texts
+are cut between the pieces that the tokenizer encodes on their own.
 """
 
 from __future__ import annotations
@@ -36,7 +39,7 @@ def prefix_table(encoder: Encoder, text: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 def count_and_cut(encoder: Encoder, text: str | None, limit: int) -> tuple[int, int]:
-    """The tokens of ``text``, and the bytes of its longest prefix of whole words within ``limit``."""
+    """The tokens of ``text``, and the bytes of its longest prefix within ``limit`` tokens."""
     text = text or ""
     words = encoder.words(text)
     if words is None:
@@ -49,16 +52,17 @@ def count_and_cut(encoder: Encoder, text: str | None, limit: int) -> tuple[int,
     if total <= limit:
         return total, len(raw)
     fits = int(np.searchsorted(counts, limit, side="right"))
-    if not fits:
-        return total, 0
     if ends is not None:
-        return total, int(ends[fits - 1])
-    rest = raw.split(None, fits)[-1]
-    return total, len(raw[: len(raw.rstrip()) - len(rest.rstrip())].rstrip())
+        return total, int(ends[fits - 1]) if fits else 0
+    # The budget ends in the first word that does not fit as a whole.
+    word, before = words[fits].decode("utf-8", "replace"), int(counts[fits - 1]) if fits else 0
+    part = len(word[: encoder.prefixes.fitting(word, limit - before)].encode())
+    start = len(raw.rstrip()) - len(raw.split(None, fits)[-1].rstrip())
+    return total, start + part if part else len(raw[:start].rstrip())
 
 
 def token_counts(text: Column, source: str, limit: int = LIMIT) -> Column:
-    """A struct of ``n_tokens`` and ``fits_bytes``, the bytes of whole words that fit ``limit`` tokens."""
+    """A struct of ``n_tokens`` and ``fits_bytes``, the bytes of the longest prefix within ``limit``."""
 
     @F.pandas_udf("n_tokens long, fits_bytes long")
     def counted(texts: pd.Series) -> pd.DataFrame:

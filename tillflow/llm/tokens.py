@@ -7,10 +7,13 @@ import re
 import string
 import sys
 from array import array
+from functools import cached_property
 from types import ModuleType
 
 from tokenizers import Tokenizer
 
+from tillflow.llm.prefixes import WordPrefixes
+
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 # Distinct words whose ids a worker keeps; when full, the store starts anew.
 KEPT_WORDS = 1 << 19
@@ -54,6 +57,10 @@ class Encoder(dict):
         probes = ("the", "straße,", "été.", "niño", "überaus", "a.")
         self.by_model = self.by_word and all(self.latin_ids(w) == self.whole(w) for w in probes)
 
+    @cached_property
+    def prefixes(self) -> WordPrefixes:
+        return WordPrefixes(self.tokenizer)
+
     def whole(self, text: str) -> bytes:
         return packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
