@@ -602,11 +602,29 @@ def test_upsert_customers_newest_change_and_rejections(spark):
         (3, 10, "Cy", "Ray", "555.010.0002", None, 0, "active", 200, None, False, None),     # phone of customer 2
         (4, 10, " ", "Day", "555-010-0004", None, 0, "active", 200, None, False, None),      # blank first name
         (5, 10, "Di", "Fox", "555-010-0005", None, 1, "active", 200, None, False, None),     # insert
+        (6, 10, None, "Day", "555-010-0006", None, 0, "active", 200, None, False, None),      # no first name
+        (7, 10, "Ed", " ", "555-010-0007", None, 0, "active", 200, None, False, None),        # blank last name
+        (8, 10, "Flo", "Fox", "5550100005", None, 0, "active", 200, None, False, None),       # phone of new customer 5
     ], schema)
     merged, rejected = cu.upsert_customers(stored, changes)
     assert sorted((r.customer_id, r.points, r.last_mod) for r in merged.collect()) == [
         (1, 7, 300), (2, 0, 100), (5, 1, 200)]
-    assert sorted((r.customer_id, r.reason) for r in rejected.collect()) == [(3, "phone_taken"), (4, "missing_field")]
+    assert sorted((r.customer_id, r.reason) for r in rejected.collect()) == [
+        (3, "phone_taken"), (4, "missing_field"), (6, "missing_field"), (7, "missing_field"), (8, "phone_taken")]
+
+
+def test_erasure_audit_names_fields_not_values(spark):
+    from tillflow.operators import customers as cu
+
+    schema = ("customer_id bigint, merchant_id bigint, first_name string, last_name string, phone string, "
+              "email string, points int, status string, last_mod bigint, gdpr_consent boolean, "
+              "marketing_consent boolean, consent_at timestamp")
+    # A made-up customer.
+    stored = spark.createDataFrame(
+        [(1, 10, "Ann", "Lee", "555-010-0001", None, 5, "active", 100, None, True, None)], schema)
+    _, audit = cu.forget_customers(stored, stored.select("customer_id"), dt.datetime(2025, 1, 1))
+    assert sorted(r.old_values for r in audit.collect()) == [
+        '{"erased":["first_name","last_name"]}', '{"erased":["phone"]}']
 
 
 def test_export_customer_data_round_trips_requested_profiles(spark):

@@ -7,15 +7,15 @@ micro-batches; the maintained table must not depend on that batching.
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.helpers import assert_same
 from tillflow.operators import gateway_events as ge
 from tillflow.operators import pos_decode as pd_
-from tillflow.operators import pos_merge as pm
 from tillflow.plans import gateway as gw
+from tillflow.plans import pos
 from tillflow.plans import rollup as ru
 from tillflow.plans import streams as sm
+from tillflow.session import run_folder
 from tillflow.sources.tables import Tables
 
 
@@ -41,10 +41,12 @@ def test_stream_backfill_equals_batch_sync(spark, small):
     _same_rows(sm.stream_backfill(spark, small).select(*cols), merged.select(*cols))
 
 
-def test_stream_pos_ingest_equals_batch_upsert(spark, small):
-    t = Tables(spark, small)
-    batch = pm.upsert_payments(t.pos_payments, pd_.extract_payments(pd_.decode_pos_payloads(t.pos_log)))
+def test_stream_pos_ingest_equals_batch_ingest(spark, small):
     streamed = sm.stream_pos_ingest(spark, small)
-    cols = [c for c in batch.columns if c in streamed.columns]
-    _same_rows(streamed.select(*cols), batch.select(*cols))
-    assert streamed.where(F.col("payment_uuid").isNotNull()).count() > 0
+    _same_rows(streamed, _ingested_at_once(spark, small))
+
+
+def _ingested_at_once(spark, root):
+    t = Tables(spark, root)
+    decoded = pd_.decode_pos_payloads(t.pos_log)
+    return pos.merge_uploads(t, decoded, run_folder(spark, "at-once"))["payments"]

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from collections import Counter
+from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal
 from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillflow.operators import pos_decode, tenants, upkeep, upload_links
+from tillflow.operators import accounting, pos_decode, pos_merge, tenants, upkeep, upload_links
 from tillflow.plans import pos, rollup
 from tillflow.plans import upkeep as jobs
 from tillflow.sources.sinks import current_version, read_snapshot
-from tillflow.sources.tables import Tables
+from tillflow.sources.tables import TABLE_SCHEMAS, Tables
 
 
 @pytest.fixture(scope="module")
@@ -118,6 +120,62 @@ def test_upserted_orders_keep_every_stored_id(spark, odd):
     assert merged.select("order_id").distinct().count() == merged.count()
 
 
+def _rows(spark, name, rows):
+    """Rows of a stored table from dicts; columns left out are null."""
+    schema = StructType.fromDDL(TABLE_SCHEMAS[name])
+    return spark.createDataFrame([tuple(row.get(c) for c in schema.names) for row in rows], schema)
+
+
+def test_merged_payments_keep_stored_rows_and_link_new_ones(spark):
+    # Made-up payments: two stored copies, one without any key, one that adopts its UUID.
+    noon = datetime(2024, 5, 1, 12)
+    stored = _rows(spark, "pos_payments", [
+        {"payment_id": 1, "payment_uuid": "a", "order_uuid": "o", "last_mod": 10, "total": Decimal(5), "fee": Decimal(1)},
+        {"payment_id": 2, "payment_uuid": "a", "order_uuid": "o", "last_mod": 20, "total": Decimal(6)},
+        {"payment_id": 3, "total": Decimal(7)},
+        {"payment_id": 4, "order_uuid": "p", "paid_at": noon, "last_mod": 5, "total": Decimal(8)},
+    ])
+    schema = ("seq long, pos int, payment_uuid string, order_uuid string, order_id long, paid_at timestamp, "
+              "last_mod long, total decimal(12,2), fee decimal(12,2)")
+    uploaded = spark.createDataFrame([
+        (1, 0, "a", "o", 70, noon, 30, Decimal(9), Decimal(2)),
+        (1, 1, "b", "p", 71, noon, 6, Decimal(8), None),
+        (2, 0, None, None, 72, noon, 7, Decimal(3), None),
+        (3, 0, None, None, 72, noon, 8, Decimal(4), None),
+        (3, 1, None, None, 73, noon, 8, Decimal(4), None),
+    ], schema)
+    rest = {"tender": "string", "paid": "decimal(12,2)", "tip": "decimal(12,2)", "refund": "decimal(12,2)",
+            "original_total": "decimal(12,2)", "tender_name": "string", "ref_number": "string", "approval_id": "string",
+            "receipt_label": "string", "agent_id": "long", "merchant_id": "long", "terminal_id": "long"}
+    uploaded = uploaded.withColumns({c: F.lit(None).cast(t) for c, t in rest.items()})
+    merged = {r.payment_id: r for r in pos_merge.merge_payments(stored, uploaded).collect()}
+    held = {k: (r.payment_uuid, r.order_id, r.total, r.fee) for k, r in merged.items() if k < 5}
+    assert held == {1: ("a", 70, 9, 1), 2: ("a", None, 6, None), 3: (None, None, 7, None), 4: ("b", 71, 8, None)}
+    assert sorted((r.order_id, r.total) for k, r in merged.items() if k > 4) == [(72, 4), (73, 4)]
+
+
+def test_only_the_latest_copy_of_an_order_gets_a_receipt(spark):
+    # Made-up copies of one order.
+    order = {"order_uuid": "o", "ordered_at": datetime(2024, 5, 1), "tax": Decimal(1)}
+    orders = _rows(spark, "pos_orders", [{"order_id": 1, "last_mod": 1, **order}, {"order_id": 2, "last_mod": 2, **order}])
+    none = [_rows(spark, name, []) for name in ("pos_lines", "pos_payments")]
+    lines = accounting.receipt_lines(orders, *none, "2024-01-01 00:00:00", "2025-01-01 00:00:00")
+    assert [(r.order_id, r.kind) for r in lines.collect()] == [(2, "tax")]
+
+
+def test_backfill_takes_lines_from_any_terminal(spark):
+    # Made-up orders: one was last uploaded by a terminal that does not own it.
+    orders = _rows(spark, "pos_orders", [{"order_id": 1, "order_uuid": "O", "terminal_id": 5}, {"order_id": 2, "order_uuid": "p"}])
+    terminals = _rows(spark, "terminals", [{"terminal_id": 5, "serial": "own"}])
+    lines = spark.createDataFrame(
+        [(1, 0, "own", "o", 0), (2, 0, "other", "o", 0), (2, 0, "other", "o", 1)],
+        "seq long, order_pos int, serial string, order_uuid string, line_pos int",
+    )
+    assert [r.seq for r in pos_merge.replacing_lines(orders, lines, terminals).collect()] == [1]
+    filled = pos_merge.lines_filled(orders, pos_merge.replacing_lines(orders, lines, None))
+    assert sorted(map(tuple, filled.collect())) == [(1, "fixed", 2, 2), (2, "missing", None, 0)]
+
+
 def test_carts_go_once_paid(spark):
     pending = spark.createDataFrame(
         [(1, "A-1"), (2, "a-1"), (3, "b"), (4, None), (5, ""), (6, "a-1 ")], "pending_id long, order_uuid string"

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.core import PACIFIC, as_money, local_date, local_text
-from tillflow.operators.pos_reports import latest_payments, period
+from tillflow.operators.pos_reports import latest_orders, latest_payments, period
 
 TAX_TYPE = "map<string,struct<name:string,taxTotalAmount:string>>"
 TAX_LIST_TYPE = "array<struct<name:string,taxTotalAmount:string>>"
@@ -37,12 +37,14 @@ def secondary_taxes(orders: DataFrame) -> DataFrame:
 def receipt_lines(orders: DataFrame, lines: DataFrame, payments: DataFrame, from_ts, to_ts) -> DataFrame:
     """Receipt lines of orders with a UUID placed in ``[from_ts, to_ts)``, in receipt order.
 
+    Of several stored copies of an order only the latest is booked.
+
     Each parent line at price x max(qty, 1), then its non-zero modifiers at
     price x parent qty (shown as qty 1); then the discount (negative), extra
     taxes, tax, summed fee and summed tips, each only when positive. The unit
     price is the rounded amount over qty; the code is TAX for taxable items.
     """
-    o = orders.where((F.length("order_uuid") > 0) & period("ordered_at", from_ts, to_ts))
+    o = latest_orders(orders.where(F.length(F.trim("order_uuid")) > 0)).where(period("ordered_at", from_ts, to_ts))
     ids = o.select("order_id")
     ln = lines.join(ids, "order_id", "left_semi")
     parents = ln.where(F.col("parent_line_id").isNull())

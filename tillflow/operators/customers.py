@@ -63,7 +63,8 @@ def forget_customers(customers: DataFrame, requests: DataFrame, now: dt.datetime
     """Anonymise the requested customers (``requests``: customer_id); others are unchanged.
 
     Returns (customers, audit rows): two audit rows per forgotten customer, one
-    for the profile and one for the contact fields.
+    for the profile and one for the contact fields. They name the erased fields
+    that had a value, never the values.
     """
     req = requests.select("customer_id").distinct().withColumn("_forget", F.lit(True))
     j = customers.join(req, "customer_id", "left")
@@ -79,8 +80,12 @@ def forget_customers(customers: DataFrame, requests: DataFrame, now: dt.datetime
         "last_mod", "gdpr_consent", "marketing_consent", "consent_at",
     )
     forgotten = j.where(f)
-    old = F.to_json(F.struct("first_name", "last_name", "status"), {"timeZone": "UTC"})
-    old_contact = F.to_json(F.struct("phone", "email"), {"timeZone": "UTC"})
+
+    def erased(*fields: str) -> Column:
+        held = F.array_compact(F.array(*[F.when(F.col(c).isNotNull(), F.lit(c)) for c in fields]))
+        return F.to_json(F.struct(held.alias("erased")))
+
+    old, old_contact = erased("first_name", "last_name"), erased("phone", "email")
     audit = forgotten.select(
         F.lit("customer").alias("entity_type"), F.col("customer_id").cast("string").alias("entity_id"),
         F.lit("anonymize_profile").alias("action"), old.alias("old_values"),
@@ -165,10 +170,15 @@ def upsert_customers(customers: DataFrame, changes: DataFrame) -> tuple[DataFram
 
     A change needs a phone and both names; one whose phone digits are held by
     another customer of the merchant is rejected. The newest change per
-    customer id wins. Returns (customers, rejected changes with a reason).
+    customer id wins; of several customers that ask for one free phone, the one with
+    the smallest id gets it. Returns (customers, rejected changes with a reason).
     """
+
+    def blank(c: str) -> Column:
+        return F.coalesce(F.length(F.trim(c)), F.lit(0)) == 0
+
     ch = changes.withColumn("_digits", phone_digits())
-    bad = F.col("_digits").isNull() | (F.length(F.trim("first_name")) == 0) | F.col("last_name").isNull()
+    bad = F.col("_digits").isNull() | blank("first_name") | blank("last_name")
     holders = customers.select(
         F.col("customer_id").alias("_holder"), "merchant_id", phone_digits().alias("_digits")
     ).where(F.col("_digits").isNotNull())
@@ -179,8 +189,13 @@ def upsert_customers(customers: DataFrame, changes: DataFrame) -> tuple[DataFram
     reason = F.when(bad, "missing_field").when(F.coalesce("_clash", F.lit(False)), "phone_taken")
     ch = ch.withColumn("reason", reason)
     rejected = ch.where(F.col("reason").isNotNull()).select(*CUSTOMER_COLUMNS, "reason")
-    good = ch.where(F.col("reason").isNull()).select(*CUSTOMER_COLUMNS)
-    w = Window.partitionBy("customer_id").orderBy(F.col("last_mod").desc())
+    good = ch.where(F.col("reason").isNull()).select(*CUSTOMER_COLUMNS, "_digits")
+    w = Window.partitionBy("customer_id").orderBy(F.col("last_mod").desc(), F.xxhash64(*CUSTOMER_COLUMNS))
     newest = good.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    phone = ["merchant_id", "_digits"]
+    newest = newest.join(newest.groupBy(*phone).agg(F.min("customer_id").alias("_keeper")), phone)
+    second = newest.where(F.col("customer_id") != F.col("_keeper"))
+    rejected = rejected.unionByName(second.select(*CUSTOMER_COLUMNS, F.lit("phone_taken").alias("reason")))
+    newest = newest.where(F.col("customer_id") == F.col("_keeper")).select(*CUSTOMER_COLUMNS)
     merged = customers.select(*CUSTOMER_COLUMNS).join(newest.select("customer_id"), "customer_id", "left_anti").unionByName(newest)
     return merged, rejected

@@ -69,6 +69,56 @@ def upsert_payments(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
+PAYMENT_COLUMNS = [
+    "payment_id", "payment_uuid", "order_id", "order_uuid", "agent_id", "merchant_id", "terminal_id", "receipt_label",
+    "ref_number", "approval_id", "paid_at", "last_mod", "tender_code", "tender_name", "total", "paid", "tip", "fee",
+    "refund", "original_total",
+]
+
+
+def merge_payments(stored: DataFrame, uploaded: DataFrame) -> DataFrame:
+    """Stored payments with uploaded ones merged in, in the stored table's columns.
+
+    ``uploaded`` are decoded payments with their tenant and ``order_id``. A payment is known by
+    its UUID and its order's; one without a UUID by its order and time. Versions meet as in
+    ``upsert_payments``. No stored payment is lost: the merged values go to the row a payment was
+    first stored under, and further stored copies stay as they are. New payments get
+    an id derived from their first upload position.
+    """
+    adopt = uploaded.where(F.col("payment_uuid").isNotNull()).groupBy("order_uuid", "paid_at").agg(
+        F.min("payment_uuid").alias("_adopted")
+    )
+    held = stored.where(F.length(F.trim("payment_uuid")) > 0).withColumn("_adopted", F.lit(None).cast("string"))
+    unnamed = stored.where(F.coalesce(F.length(F.trim("payment_uuid")), F.lit(0)) == 0)
+    s = held.unionByName(unnamed.join(adopt, ["order_uuid", "paid_at"], "left")).select(
+        *[c for c in PAYMENT_COLUMNS if c != "payment_uuid"],
+        F.coalesce(blank_to_null("payment_uuid"), F.col("_adopted")).alias("payment_uuid"),
+        F.lit(STORED).alias("_src"), F.lit(-1).cast("bigint").alias("seq"), F.lit(-1).alias("pos"),
+    )
+    i = uploaded.withColumns({
+        "payment_id": derived_id("seq", "pos"), "tender_code": F.col("tender"), "_src": F.lit(INCOMING),
+    }).select(*s.columns)
+    own = F.col("payment_id").cast("string")
+    by_time = F.concat_ws("|", F.lit("time"), F.col("order_id").cast("string"), F.col("paid_at").cast("string"))
+    key = (
+        F.when(F.col("payment_uuid").isNotNull(), F.concat_ws("|", F.lit("uuid"), "payment_uuid", "order_uuid"))
+        .when(F.col("order_id").isNotNull() & F.col("paid_at").isNotNull(), by_time)
+        .otherwise(F.concat_ws("|", F.lit("id"), own))
+    )
+    changing = ["last_mod", "tender_code", "tender_name", "total", "paid", "tip", "refund", "original_total"]
+    lasting = [c for c in PAYMENT_COLUMNS if c not in (*changing, "order_id")]
+    order = [F.col("seq"), F.col("pos"), F.col("payment_id")]
+    merged = s.unionByName(i).groupBy(key.alias("_key")).agg(
+        F.max_by(F.struct(*changing), F.struct(F.col("last_mod"), -F.col("_src"), *order)).alias("_last"),
+        F.min_by(F.struct(*lasting), F.struct(F.col("_src"), F.col("last_mod"), *order)).alias("_first"),
+        F.min_by("order_id", F.when(F.col("order_id").isNotNull(), F.struct("_src", *order))).alias("order_id"),
+    ).select("order_id", "_last.*", "_first.*")
+    both = merged.alias("m").join(
+        stored.select(*PAYMENT_COLUMNS).alias("s"), F.col("m.payment_id") == F.col("s.payment_id"), "full"
+    )
+    return both.select(*[F.coalesce(F.col(f"m.{c}"), F.col(f"s.{c}")).alias(c) for c in PAYMENT_COLUMNS])
+
+
 def upsert_catalog(items: DataFrame) -> DataFrame:
     """Latest item definition per (serial, description): the element of the newest
     upload, last element within it."""
@@ -245,19 +295,22 @@ def upsert_orders(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return both.select(*[value(c) for c in ORDER_COLUMNS])
 
 
-def replacing_lines(orders: DataFrame, new_lines: DataFrame, terminals: DataFrame) -> DataFrame:
+def replacing_lines(orders: DataFrame, new_lines: DataFrame, terminals: DataFrame | None) -> DataFrame:
     """Uploaded lines that replace the stored lines of their order: those of the last
     non-empty upload from the owning terminal, whatever its last_mod.
 
     ``new_lines`` are decoded lines with their upload ``serial``, the order's
-    ``order_uuid`` and the columns of ``line_details``.
+    ``order_uuid`` and the columns of ``line_details``. Without ``terminals`` an upload
+    from any terminal counts.
     """
     owner = orders.where(F.length("order_uuid") > 0).select(
         "order_id", "agent_id", "merchant_id", "terminal_id", lower_uuid("order_uuid").alias("_ou")
     )
-    serials = broadcast_small(terminals.select("terminal_id", "serial").distinct())
-    owner = owner.join(serials, "terminal_id")
-    cand = new_lines.withColumn("_ou", lower_uuid("order_uuid")).join(owner, ["_ou", "serial"])
+    key = ["_ou"]
+    if terminals is not None:
+        serials = broadcast_small(terminals.select("terminal_id", "serial").distinct())
+        owner, key = owner.join(serials, "terminal_id"), ["_ou", "serial"]
+    cand = new_lines.withColumn("_ou", lower_uuid("order_uuid")).join(owner, key)
     last = cand.groupBy("order_id").agg(F.max(F.struct("seq", "order_pos")).alias("_last"))
     return cand.join(last, "order_id").where(
         (F.col("seq") == F.col("_last.seq")) & (F.col("order_pos") == F.col("_last.order_pos"))
@@ -346,24 +399,15 @@ def latest_payload_for_order(orders_with_uuid: DataFrame, upload_orders: DataFra
     )
 
 
-def backfill_missing_lines(
-    orders: DataFrame, lines: DataFrame, upload_orders: DataFrame, upload_lines: DataFrame
-) -> DataFrame:
-    """Orders without stored lines, refilled from the newest upload that holds them
-    and has lines for them. Outcome ``fixed`` with the line count, or ``missing``."""
-    bare = orders.join(lines.select("order_id").distinct(), "order_id", "left_anti")
-    with_lines = upload_lines.select("seq", "order_pos").distinct()
-    uo = upload_orders.select("seq", "pos", "order_uuid").join(
-        with_lines.withColumnRenamed("order_pos", "pos"), ["seq", "pos"], "left_semi"
-    )
-    src = latest_payload_for_order(bare.where(F.length("order_uuid") > 0), uo)
-    counts = upload_lines.groupBy("seq", "order_pos").agg(F.count(F.lit(1)).alias("lines"))
-    fixed = src.join(counts, ["seq", "order_pos"])
-    return bare.select("order_id").join(fixed.select("order_id", "seq", "lines"), "order_id", "left").select(
+def lines_filled(bare: DataFrame, new_lines: DataFrame) -> DataFrame:
+    """Outcome per order of ``bare``, which had no lines: ``fixed`` with the upload and
+    number of its ``new_lines``, or ``missing``."""
+    filled = new_lines.groupBy("order_id").agg(F.max("seq").alias("seq"), F.count(F.lit(1)).alias("_lines"))
+    return bare.select("order_id").join(filled, "order_id", "left").select(
         "order_id",
         F.when(F.col("seq").isNotNull(), "fixed").otherwise("missing").alias("outcome"),
         "seq",
-        F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
+        F.coalesce("_lines", F.lit(0)).cast("bigint").alias("lines"),
     )
 
 

@@ -1,17 +1,21 @@
 """Default parameters of the packaged jobs.
 
-The ranges cover the whole history of the tables (uploads from the start of
-2024 to mid 2025), so a job run with its defaults works over every row. Times
-are Pacific wall-clock text; days are Pacific calendar days.
+The ranges are open, so a job run with its defaults works over every row, however
+far the tables reach. Times are Pacific wall-clock text; days are Pacific
+calendar days.
 """
 
 # Card-terminal reports: trans_date range.
-GATEWAY_FROM = "2023-12-01 00:00:00"
-GATEWAY_TO = "2025-08-01 00:00:00"
+GATEWAY_FROM = "1970-01-02 00:00:00"
+GATEWAY_TO = "9999-12-30 00:00:00"
 
 # Register reports: ordered_at / paid_at range.
-POS_FROM = "2023-12-01 00:00:00"
-POS_TO = "2025-08-01 00:00:00"
+POS_FROM = "1970-01-02 00:00:00"
+POS_TO = "9999-12-30 00:00:00"
+
+# A series has a bucket for every day of its period, so its default has ends.
+SERIES_FROM = "2023-12-01 00:00:00"
+SERIES_TO = "2025-08-01 00:00:00"
 
 # The day the daily rollup jobs run "as of".
 TODAY = "2025-07-20"

@@ -8,6 +8,8 @@ constants state results in plain SQL over views named after the tables.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from tillflow.operators import pos_merge as pm
 from tillflow.operators import pos_reports as pr
 from tillflow.operators import tenants as tn
 from tillflow.operators import upload_links
-from tillflow.plans.params import POS_FROM, POS_TO, TOP_K
+from tillflow.plans.params import POS_FROM, POS_TO, SERIES_FROM, SERIES_TO, TOP_K
 from tillflow.session import run_folder
 from tillflow.sources.sinks import write_csv, write_table
 from tillflow.sources.tables import Tables, read_repair_worklist
@@ -272,17 +274,28 @@ def upsert_orders(spark: SparkSession, root: str) -> DataFrame:
     return write_table(merged, f"{run_folder(spark, 'upsert_orders')}/orders")
 
 
-def _lines_replaced(t: Tables, orders: DataFrame, decoded: DataFrame, folder: str) -> DataFrame:
-    """Stored lines after the last upload of each order, completed and numbered, replaced them."""
+def _new_lines(t: Tables, orders: DataFrame, decoded: DataFrame, folder: str, any_terminal: bool = False) -> DataFrame:
+    """The numbered lines of each order's last upload, completed and written."""
     details = upload_links.line_details(decoded, t.terminals, t.menu_parts, t.catalog).withColumnRenamed(
         "deposit_taxable", "deposit_is_taxable"
     )
     lines = pd_.extract_order_lines(decoded, with_order_uuid=True)
     lines = lines.join(details, ["seq", "order_pos", "line_pos"], "left")
     order = [F.col(c) for c in pm.LINE_ORDER]
-    staged = ordering.range_chunks(pm.replacing_lines(orders, lines, t.terminals), order)
-    numbered = ordering.number_rows(write_table(staged, f"{folder}/new_lines"), order)
-    return write_table(pm.replace_order_lines(t.pos_lines, numbered), f"{folder}/lines")
+    chosen = pm.replacing_lines(orders, lines, None if any_terminal else t.terminals)
+    return ordering.number_rows(write_table(ordering.range_chunks(chosen, order), f"{folder}/new_lines"), order)
+
+
+def _lines_replaced(t: Tables, orders: DataFrame, decoded: DataFrame, folder: str) -> DataFrame:
+    """Stored lines after the last upload of each order replaced them; written."""
+    return write_table(pm.replace_order_lines(t.pos_lines, _new_lines(t, orders, decoded, folder)), f"{folder}/lines")
+
+
+def _payments_merged(t: Tables, orders: DataFrame, uploaded: DataFrame, decoded: DataFrame, folder: str) -> DataFrame:
+    """Stored payments after the ``uploaded`` ones, linked to their orders, were merged in; written."""
+    links = upload_links.link_payments_to_orders(decoded, orders, t.terminals).where("outcome != 'dropped'")
+    linked = tn.attach_tenant(uploaded, t.terminals).join(links.drop("outcome"), ["seq", "pos"])
+    return write_table(pm.merge_payments(t.pos_payments, linked), f"{folder}/payments")
 
 
 def replace_order_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -292,40 +305,57 @@ def replace_order_lines(spark: SparkSession, root: str) -> DataFrame:
     return _lines_replaced(t, t.pos_orders, write_table(_decoded(t), f"{folder}/decoded"), folder)
 
 
+def ingest_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Stored payments after uploaded ones were merged in, each with its id, tenant, time and order; written."""
+    t = Tables(spark, root)
+    folder = run_folder(spark, "ingest_payments")
+    decoded = write_table(_decoded(t), f"{folder}/decoded")
+    return _payments_merged(t, t.pos_orders, pd_.extract_payments(decoded), decoded, folder)
+
+
+def merge_uploads(t: Tables, decoded: DataFrame, folder: str) -> dict[str, DataFrame]:
+    """Write the tables that ``decoded`` uploads change to ``folder``: quarantine, orders, lines,
+    payments and catalog."""
+    quarantine = write_table(pd_.quarantine_pos_uploads(decoded, t.terminals), f"{folder}/quarantine")
+    accepted = decoded.join(quarantine.select("seq"), "seq", "left_anti")
+    incoming = _upload_orders_with_tenant(t, accepted).where(F.col("terminal_id").isNotNull())
+    orders = write_table(pm.upsert_orders(t.pos_orders, incoming), f"{folder}/orders")
+    return {
+        "quarantine": quarantine,
+        "orders": orders,
+        "lines": _lines_replaced(t, orders, accepted, folder),
+        "payments": _payments_merged(t, orders, pd_.extract_payments(accepted), accepted, folder),
+        "catalog": write_table(pm.upsert_catalog(pd_.extract_itemdata(accepted)), f"{folder}/catalog"),
+    }
+
+
 def ingest_pos_uploads(spark: SparkSession, root: str) -> DataFrame:
     """Whole register job: decode, quarantine, upsert orders, replace lines, upsert
     payments and catalog, and write the clean tables. Returns a change report."""
     t = Tables(spark, root)
     base = run_folder(spark, "ingest_pos_uploads")
-    decoded = write_table(_decoded(t), f"{base}/decoded")
-    quarantine = write_table(pd_.quarantine_pos_uploads(decoded, t.terminals), f"{base}/quarantine")
-    accepted = decoded.join(quarantine.select("seq"), "seq", "left_anti")
-    orders = write_table(
-        pm.upsert_orders(t.pos_orders, _upload_orders_with_tenant(t, accepted).where(F.col("terminal_id").isNotNull())),
-        f"{base}/orders",
-    )
-    lines = _lines_replaced(t, orders, accepted, base)
-    payments = write_table(pm.upsert_payments(t.pos_payments, pd_.extract_payments(accepted)), f"{base}/payments")
-    catalog = write_table(pm.upsert_catalog(pd_.extract_itemdata(accepted)), f"{base}/catalog")
-    counts = [
-        quarantine.select(F.lit("quarantine").alias("table_name")),
-        orders.select(F.lit("orders").alias("table_name")),
-        lines.select(F.lit("lines").alias("table_name")),
-        payments.select(F.lit("payments").alias("table_name")),
-        catalog.select(F.lit("catalog").alias("table_name")),
-    ]
-    report = counts[0]
-    for c in counts[1:]:
-        report = report.unionByName(c)
-    return report.groupBy("table_name").agg(F.count(F.lit(1)).alias("rows"))
+    written = merge_uploads(t, write_table(_decoded(t), f"{base}/decoded"), base)
+    counts = [rows.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
+              for name, rows in written.items()]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def reconcile_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Replay the register log newest first: create missing orders, keep existing headers,
-    and name the upload that rebuilds each order's lines."""
+    """Replay the register log newest first: create missing orders, keep existing headers
+    and rebuild lines; writes orders and lines and returns what was done per uploaded order."""
     t = Tables(spark, root)
-    # One pass over the log: which upload orders have lines is read from the same rows.
-    return pm.reconcile_orders(t.pos_orders, pd_.extract_orders(_decoded(t), with_line_flag=True))
+    base = run_folder(spark, "reconcile_orders")
+    decoded = write_table(_decoded(t), f"{base}/decoded")
+    outcomes = pm.reconcile_orders(t.pos_orders, pd_.extract_orders(decoded, with_line_flag=True))
+    outcomes = write_table(outcomes, f"{base}/outcomes")
+    missing = outcomes.where("outcome = 'created'").select(F.lower("order_uuid").alias("_ou"))
+    incoming = _upload_orders_with_tenant(t, decoded).where(F.col("terminal_id").isNotNull()).join(
+        missing, F.lower(F.trim("order_uuid")) == F.lower(F.trim("_ou")), "left_semi"
+    )
+    created = pm.upsert_orders(t.pos_orders.limit(0), incoming)
+    orders = write_table(t.pos_orders.select(*created.columns).unionByName(created), f"{base}/orders")
+    _lines_replaced(t, orders, decoded, base)
+    return outcomes
 
 
 def reconcile_payments(spark: SparkSession, root: str) -> DataFrame:
@@ -333,22 +363,25 @@ def reconcile_payments(spark: SparkSession, root: str) -> DataFrame:
     payments and the outcome counts."""
     t = Tables(spark, root)
     base = run_folder(spark, "reconcile_payments")
-    uploaded = write_table(pd_.extract_payments(_decoded(t)), f"{base}/uploaded")
+    decoded = write_table(_decoded(t), f"{base}/decoded")
+    uploaded = pd_.extract_payments(decoded)
     out = write_table(pm.reconcile_payments(uploaded, t.pos_payments, t.pos_orders), f"{base}/outcomes")
     known = t.pos_orders.where(F.length("order_uuid") > 0).select(F.lower("order_uuid").alias("_ou")).distinct()
     replayed = uploaded.join(known, F.lower("order_uuid") == F.col("_ou"), "left_semi")
-    write_table(pm.upsert_payments(t.pos_payments, replayed), f"{base}/payments")
+    _payments_merged(t, t.pos_orders, replayed, decoded, base)
     write_table(out.groupBy("outcome").count(), f"{base}/outcome_counts")
     return out
 
 
 def backfill_missing_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Orders without lines, refilled from the newest upload that holds them."""
+    """Fill orders without lines from the newest upload that holds them; writes the lines and
+    returns an outcome per such order."""
     t = Tables(spark, root)
-    decoded = _decoded(t)
-    return pm.backfill_missing_lines(
-        t.pos_orders, t.pos_lines, pd_.extract_orders(decoded), pd_.extract_order_lines(decoded)
-    )
+    base = run_folder(spark, "backfill_missing_lines")
+    bare = t.pos_orders.join(t.pos_lines.select("order_id").distinct(), "order_id", "left_anti")
+    new_lines = _new_lines(t, bare, write_table(_decoded(t), f"{base}/decoded"), base, any_terminal=True)
+    write_table(pm.replace_order_lines(t.pos_lines, new_lines), f"{base}/lines")
+    return write_table(pm.lines_filled(bare, new_lines), f"{base}/outcomes")
 
 
 BACKFILL_TIPS_SQL = f"""
@@ -488,8 +521,8 @@ per AS (
   FROM rp GROUP BY 1
 ),
 spine AS (
-  SELECT CAST(g AS DATE) AS d FROM generate_series(CAST(TIMESTAMP '{POS_FROM}' AS DATE),
-    CAST(TIMESTAMP '{POS_TO}' - INTERVAL 1 MICROSECOND AS DATE), INTERVAL 1 DAY) AS s(g)
+  SELECT CAST(g AS DATE) AS d FROM generate_series(CAST(TIMESTAMP '{SERIES_FROM}' AS DATE),
+    CAST(TIMESTAMP '{SERIES_TO}' - INTERVAL 1 MICROSECOND AS DATE), INTERVAL 1 DAY) AS s(g)
 )
 SELECT timezone('America/Los_Angeles', CAST(s.d AS TIMESTAMP)) AS bucket,
   CAST(coalesce(p.total, 0) AS DECIMAL(12,2)) AS total, coalesce(p.n, 0) AS payments
@@ -497,7 +530,7 @@ FROM spine s LEFT JOIN per p ON p.d = s.d
 """
 
 
-def revenue_series(spark: SparkSession, root: str, from_ts: str = POS_FROM, to_ts: str = POS_TO,
+def revenue_series(spark: SparkSession, root: str, from_ts: str = SERIES_FROM, to_ts: str = SERIES_TO,
                    grain: str = "day", level: str | None = None, ident: int | None = None) -> DataFrame:
     """Zero-filled revenue buckets over the period: hourly, daily or weekly."""
     return pr.revenue_series(Tables(spark, root).pos_payments, from_ts, to_ts, grain, level, ident)
@@ -903,12 +936,13 @@ def purge_terminal(spark: SparkSession, root: str, terminal_ids: list[int] | Non
     """Remove a terminal's two logs, orders, lines and payments; returns rows removed per table.
 
     Pending online orders live in the orders table here (status 3), so they go
-    with the terminal's orders. Log rows are matched to the terminals' serials
-    with semi and anti joins.
+    with the terminal's orders. A log row belongs to the terminal that was last registered
+    under its serial, so rows of a terminal that took over a serial stay.
     """
     t = Tables(spark, root)
     ids = [1] if terminal_ids is None else terminal_ids
-    serials = t.terminals.where(F.col("terminal_id").isin(ids)).select("serial").distinct()
+    current = tn.attach_tenant(t.terminals.select("serial").distinct(), t.terminals)
+    serials = current.where(F.col("terminal_id").isin(ids)).select("serial")
     base = run_folder(spark, "purge_terminal")
     parts = []
     for name, df in [("pos_log", t.pos_log), ("gateway_log", t.gateway_log)]:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.core import utc_date
 from tillflow.operators import tenants as tn
+from tillflow.plans.pos import merge_uploads
 from tillflow.session import run_folder
 from tillflow.sources.tables import TABLE_SCHEMAS, Tables
 from tillflow.streaming import jobs as sj
@@ -106,8 +107,13 @@ def stream_upload_bursts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_pos_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Keep payments current as register uploads arrive."""
+    """Keep orders, lines, payments and catalog current as register uploads arrive.
+
+    Uploads are decoded as they arrive and then merged into the stored tables as in the
+    batch job. Returns the payments.
+    """
     t = Tables(spark, root)
     base = run_folder(spark, "stream_pos_ingest")
     landed = land_by_month(t.pos_log, base, "landing")
-    return sj.stream_pos_ingest(spark, _stream(spark, landed, "pos_log"), t.terminals, t.pos_payments, f"{base}/stream")
+    arrived = sj.stream_pos_uploads(spark, _stream(spark, landed, "pos_log"), f"{base}/stream")
+    return merge_uploads(t, arrived, f"{base}/tables")["payments"]

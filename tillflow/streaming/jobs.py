@@ -22,7 +22,6 @@ from pyspark.sql import types as T
 from tillflow.functions.core import gateway_day
 from tillflow.operators import gateway_events as ge
 from tillflow.operators import pos_decode as pd_
-from tillflow.operators import pos_merge as pm
 from tillflow.operators import rollup as ru
 from tillflow.operators import settlement as st
 from tillflow.sources.sinks import overwrite_partitions
@@ -269,26 +268,16 @@ def stream_upload_bursts(spark: SparkSession, streams: list[DataFrame], out: str
 
 # Register uploads -> clean tables -----------------------------------------
 
-def stream_pos_ingest(
-    spark: SparkSession, pos_stream_df: DataFrame, terminals: DataFrame, stored_payments: DataFrame, out: str
-) -> DataFrame:
-    """Keep payments current as register uploads arrive.
+def stream_pos_uploads(spark: SparkSession, pos_stream_df: DataFrame, out: str) -> DataFrame:
+    """All register uploads that have arrived, decoded once each.
 
-    Each batch is decoded once; rejected uploads go to the quarantine, decoded
-    payments are added to a day-partitioned table of payment versions. The
-    current payments are the batch merge (upsert_payments) of the stored table
-    and every version seen, which does not depend on how uploads were batched.
+    Each batch is parsed and written under its batch id, so a batch replayed after a restart
+    replaces its own rows. How uploads were batched leaves no trace in the table.
     """
-    versions = f"{out}/state/payment_versions"
+    decoded = f"{out}/decoded"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        decoded = pd_.decode_pos_payloads(batch)
-        pd_.quarantine_pos_uploads(decoded, terminals).write.mode("overwrite").parquet(
-            f"{out}/quarantine/batch={batch_id}"
-        )
-        pays = pd_.extract_payments(decoded)
-        pays.write.mode("overwrite").parquet(f"{versions}/batch={batch_id}")
+        pd_.decode_pos_payloads(batch).write.mode("overwrite").parquet(f"{decoded}/batch={batch_id}")
 
     _run(pos_stream_df.writeStream.foreachBatch(per_batch), f"{out}/checkpoint")
-    incoming = spark.read.parquet(versions).drop("batch")
-    return pm.upsert_payments(stored_payments, incoming)
+    return spark.read.parquet(decoded).drop("batch")
