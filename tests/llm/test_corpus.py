@@ -105,6 +105,18 @@ def test_one_of_each_near_copy_stays(spark):
     assert simhash.keep_one_of_each(docs.limit(0)).count() == 0
 
 
+def test_different_texts_with_one_id_both_stay(spark):
+    texts = ["a red kettle on the stove", "nine ships left the harbour", "nine ships left the harbour"]
+    docs = spark.createDataFrame([(5, t) for t in texts] + [(9, texts[1])], "doc_id long, text string")
+    assert sorted(map(tuple, simhash.keep_one_of_each(docs).collect())) == [(5, texts[0]), (5, texts[1])]
+
+
+def test_more_fingerprints_get_longer_keys():
+    cuts = [simhash.segments_for(10**k) for k in range(1, 13)]
+    assert cuts == sorted(cuts) and cuts[0] == simhash.SEGMENTS < cuts[-1]
+    assert all(simhash.shared_keys(10**k, cuts[k - 1], 2) < 500 for k in range(1, 13))
+
+
 def test_words_encode_as_their_text_does(tokenizer):
     encoder = tokens.Encoder(tokens.tokenizer_source())
     assert encoder.by_word and encoder.by_model
@@ -185,16 +197,18 @@ def test_best_fit_takes_the_tightest_room():
         shard = min(open_shards)[1]
         left[shard] -= size
         want.append(shard)
-    assert sharding.best_fit(sizes, 100) == want
+    placed = sharding.best_fit(sorted(Counter(sizes).items(), reverse=True), 100)
+    assert [(size, shard) for size, shard, n in placed for _ in range(n)] == list(zip(sizes, want, strict=True))
 
 
-@pytest.mark.parametrize("sizes", [[], [0, 0], [5], [90, 1, 1, 1, 1], [7] * 16, list(range(1, 200))])
+@pytest.mark.parametrize("sizes", [[], [5], [90, 1, 1, 1, 1], [7] * 16, [9] * 3 + [1], list(range(1, 200)), [3] * 10**6])
 def test_assigned_shards_are_near_equal(sizes):
-    shards = sharding.assign(sizes, 4)
-    assert len(shards) == len(sizes) and set(shards) <= set(range(4))
-    totals = Counter({k: 0 for k in range(4)})
-    for size, shard in zip(sizes, shards, strict=True):
-        totals[shard] += size
+    placed = sharding.assign(list(Counter(sizes).items()), 4)
+    totals, packed = Counter({k: 0 for k in range(4)}), Counter()
+    for size, shard, n in placed:
+        totals[shard] += size * n
+        packed[size] += n
+    assert packed == Counter(sizes) and set(totals) == set(range(4))
     if len(sizes) > 10:
         assert max(totals.values()) - min(totals.values()) <= 2
 
@@ -211,6 +225,9 @@ def test_equal_texts_share_a_shard_and_slots_have_no_gaps(spark):
     assert len(found) == len(texts) and set(slots) <= set(range(8))
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert all(len(s) == 1 for s in shards.values())
+    totals = [sum(r["size"] for r in found if r["shard"] == k) for k in range(8)]
+    # The two largest groups are alone, and the others are packed by size, down to single bytes.
+    assert sorted(totals)[-3] - min(totals) <= 10
     assert sharding.shard_rows(rows(spark, []).limit(0)).count() == 0
 
 

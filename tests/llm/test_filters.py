@@ -217,3 +217,15 @@ def test_address_rules(spark):
     got = {r["row"]["url"]: tuple(r)[1:] for r in url_filter.judge_urls(pages).collect()}
     assert got == cases
     assert url_filter.judge_urls(pages.limit(0)).count() == 0
+
+
+def test_a_very_common_language_is_still_learned(spark):
+    rows = spark.range(40_000_000).select(F.col("id").alias("doc_id"), F.lit("en").alias("lang"))
+    # Three billion rows leave every two-millionth one to train on.
+    assert 5 < rows.where(language_id.in_fit({"en": 3_000_000_000}, 1_500)).count() < 60
+
+
+def test_signs_and_numbers_are_no_letters():
+    model = language_id.LanguageModel(("en",), np.ones(language_id.NGRAMS.buckets), np.ones((1, language_id.NGRAMS.buckets)))
+    assert [model.predict(t)[0] for t in ("½ ²", "Ⅷ 12", "_", "", None)] == ["und"] * 5
+    assert [model.predict(t)[0] for t in ("é", "½a", "日")] == ["en"] * 3

@@ -8,6 +8,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def in_sample(value: Column, share: float) -> Column:
+    """Whether a row belongs to a sample of about ``share`` of all rows, by a hash of ``value``.
+
+    The hash has 64 bits, so the sample keeps its size however small a share it is.
+    """
+    if share >= 1:
+        return F.lit(True)
+    return F.xxhash64(value) < F.lit(int(share * 2.0**64) - 2**63)
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` applied to ``value``, which is computed once however often ``body`` names it.
 

@@ -11,7 +11,6 @@ to learn from, every text is ``und``. Ties between languages go to the first by
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,12 +20,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.llm.expressions import in_sample
 from tillflow.llm.ngrams import CharNgrams
 
 UNDETERMINED = "und"
 FIT_ROWS = 1_500
 NGRAMS = CharNgrams(lengths=(1, 2, 3), bits=15)
-LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass(frozen=True)
@@ -43,7 +42,7 @@ class LanguageModel:
         return x / max(np.sqrt(x @ x), 1e-9)
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        if not text or not self.languages or not LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
         used, counts = NGRAMS.counts(text)
         chances = softmax(self.weights[:, used] @ self.features(used, counts) / self.temperature)
@@ -119,20 +118,26 @@ def document_frequencies(texts: DataFrame) -> np.ndarray:
     return found
 
 
+def in_fit(sizes: dict[str, int], fit_rows: int) -> Column:
+    """Whether a row trains the regression: about ``fit_rows`` of each language, which has ``sizes`` rows."""
+    drawn = F.lit(False)
+    for lang, size in sizes.items():
+        drawn = drawn | ((F.col("lang") == lang) & in_sample(F.col("doc_id"), fit_rows / size))
+    return drawn
+
+
 def learn(docs: DataFrame, usable: Column, fit_rows: int = FIT_ROWS) -> LanguageModel:
     """Fit on ``docs`` (doc_id, text, lang) where ``usable``, over ``doc_id``, holds.
 
-    At most ``fit_rows`` rows per language, drawn by a hash of the id, train the regression.
+    About ``fit_rows`` rows per language, drawn by a hash of the id, train the regression.
     """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & usable)
     sizes = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     languages = tuple(sorted(sizes))
     if not languages:
         return LanguageModel((), np.zeros(0), np.zeros((0, 0)))
-    limits = [int(1_000_000 * min(1.0, fit_rows / sizes[lang])) for lang in languages]
     place = F.array_position(F.array(*map(F.lit, languages)), F.col("lang")).cast("int")
-    limit = F.element_at(F.array(*map(F.lit, limits)), F.col("place"))
-    drawn = known.withColumn("place", place).where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < limit)
+    drawn = known.withColumn("place", place).where(in_fit(sizes, fit_rows))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

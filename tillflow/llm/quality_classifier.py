@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.llm.expressions import in_sample
 from tillflow.llm.ngrams import CharNgrams, pieces
 
 FIT_ROWS = 8_000
@@ -154,7 +155,7 @@ def learn(docs: DataFrame, labels: DataFrame, usable: Column, fit_rows: int = FI
     """
     named = labels.where(F.col("quality").isNotNull() & usable).select("doc_id", "quality")
     share = fit_rows / max(named.count(), 1)
-    drawn = named.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(950_000 * share))
+    drawn = named.where(in_sample(F.col("doc_id"), 0.95 * share))
     sample = F.broadcast(drawn.limit(fit_rows)) if share < 1 else F.broadcast(named)
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,9 +5,8 @@ which it still fits, found in a balanced tree of the remaining capacities. The c
 smallest, by bisection, with which the groups need no more than the wanted number of shards. A
 group larger than an equal share gets a shard of its own, and the others share the rest.
 
-Only groups of at least one ``UNITS``-th of all bytes are packed one by one; there can be no more
-than ``UNITS`` of them. Smaller groups travel in ``UNITS`` bundles by a hash, and a bundle is packed
-like a group. So what the driver holds has a fixed bound, and no group is ever split.
+Groups of one size are interchangeable, so the packing works on sizes and the number of groups that
+have each. Every group is packed by its own size, and none is ever split.
 
 Defined results: null texts form one group of size one each; equal texts, and so repeated rows,
 share a shard. An empty table gives no rows.
@@ -18,15 +17,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.llm.numbering import numbered
 from tillflow.session import run_folder
 
 SHARDS = 8
-UNITS = 4096
-# Rows of a shard are numbered in this many parts, so that no task sorts a whole shard.
-SLOT_PARTS = 256
+# A group has many rows if they are more than this part of all rows.
+MANY = 1000
 
 
 @dataclass
@@ -104,61 +103,68 @@ def tightest(node: Room | None, size: int) -> tuple[int, int] | None:
     return best
 
 
-def best_fit(sizes: Sequence[int], capacity: int) -> list[int]:
-    """The shard of each of ``sizes``, which must fall; a size that fits nowhere opens a new one."""
+def best_fit(sizes: Sequence[tuple[int, int]], capacity: int) -> list[tuple[int, int, int]]:
+    """``(size, shard, n)`` for groups given as falling ``(size, n)``: ``n`` groups of ``size`` go to ``shard``.
+
+    Groups of one size are interchangeable. The shard that is tightest for the first of them stays so
+    until the next no longer fits, so they enter it together. A size that fits nowhere opens a new shard.
+    """
     tree, opened, placed = None, 0, []
-    for size in sizes:
-        room = tightest(tree, size)
-        if room is None:
-            room, opened = (capacity, opened), opened + 1
-        else:
-            tree = remove(tree, room)
-        placed.append(room[1])
-        tree = insert(tree, (room[0] - size, room[1]))
+    for size, left in sizes:
+        while left:
+            room = tightest(tree, size)
+            if room is None:
+                room, opened = (capacity, opened), opened + 1
+            else:
+                tree = remove(tree, room)
+            n = min(left, room[0] // size)
+            placed.append((size, room[1], n))
+            tree = insert(tree, (room[0] - n * size, room[1]))
+            left -= n
     return placed
 
 
-def assign(sizes: Sequence[int], shards: int) -> list[int]:
-    """A shard below ``shards`` for each of ``sizes``, with shard totals as equal as best fit makes them."""
-    order = sorted(range(len(sizes)), key=lambda k: (-sizes[k], k))
-    result, alone, rest = [0] * len(sizes), 0, sum(sizes)
-    while shards - alone > 1 and order[alone:] and sizes[order[alone]] * (shards - alone) >= rest:
-        result[order[alone]] = alone
-        rest -= sizes[order[alone]]
+def assign(sizes: Sequence[tuple[int, int]], shards: int) -> list[tuple[int, int, int]]:
+    """As ``best_fit``, into ``shards`` shards with totals as equal as best fit makes them."""
+    sizes = sorted(((size, n) for size, n in sizes if size and n), reverse=True)
+    result, alone, rest = [], 0, sum(size * n for size, n in sizes)
+    while shards - alone > 1 and sizes and sizes[0][0] * (shards - alone) >= rest:
+        size, n = sizes[0]
+        result.append((size, alone, 1))
+        sizes = [(size, n - 1), *sizes[1:]] if n > 1 else sizes[1:]
+        rest -= size
         alone += 1
-    packed = [sizes[k] for k in order[alone:]]
-    if not packed:
+    if not sizes:
         return result
-    low = max(packed[0], -(-rest // (shards - alone)))
-    high = max(2 * low, 1)
+    low = max(sizes[0][0], -(-rest // (shards - alone)))
+    high = 2 * low
     while low < high:
         capacity = (low + high) // 2
-        if max(best_fit(packed, capacity)) < shards - alone:
+        if max(shard for _, shard, _ in best_fit(sizes, capacity)) < shards - alone:
             high = capacity
         else:
             low = capacity + 1
-    for k, shard in zip(order[alone:], best_fit(packed, low), strict=True):
-        result[k] = alone + shard
-    return result
-
-
-def shard_of_group(groups: DataFrame, shards: int, units: int = UNITS) -> Column:
-    """The shard of a row by its ``group`` hash, from one row per ``group`` with its total ``size``."""
-    total = groups.agg(F.sum("size")).first()[0] or 0
-    bundle = F.pmod(F.col("group"), F.lit(units))
-    large = F.col("size") * units >= total
-    own = groups.where(large).select("group", "size").collect() if total else []
-    crumbs = groups.where(~large).groupBy(bundle.alias("bundle")).agg(F.sum("size").alias("size")).collect()
-    own, crumbs = sorted(own), sorted(crumbs)
-    shard = assign([r["size"] for r in own] + [r["size"] for r in crumbs], shards)
-    by_bundle = [0] * units
-    for r, s in zip(crumbs, shard[len(own) :], strict=True):
-        by_bundle[r["bundle"]] = s
-    spread = F.get(F.from_json(F.lit(str(by_bundle)), "array<int>"), bundle.cast("int"))
-    if not own:
-        return spread
-    named = F.create_map(*[F.lit(v) for r, s in zip(own, shard, strict=False) for v in (r["group"], s)])
-    return F.coalesce(F.element_at(named, F.col("group")), spread)
+    return result + [(size, alone + shard, n) for size, shard, n in best_fit(sizes, low)]
+
+
+def shard_of_groups(groups: DataFrame, shards: int) -> DataFrame:
+    """``group`` and its ``shard``, from one row per ``group`` with its total ``size``.
+
+    Only the sizes and how many groups have each meet on the driver. There are few: ``k`` different
+    sizes take at least ``k * k / 2`` bytes.
+    """
+    spark = groups.sparkSession
+    sizes = [(r["size"], r["n"]) for r in groups.groupBy("size").agg(F.count("*").alias("n")).collect()]
+    ends: dict[int, int] = {}
+    ranges = []
+    for size, shard, n in assign(sizes, shards):
+        ranges.append((size, (ends.get(size, 0), shard)))
+        ends[size] = ends.get(size, 0) + n
+    starts = spark.createDataFrame(ranges, "size long, start struct<at: long, shard: int>")
+    held = starts.groupBy("size").agg(F.sort_array(F.collect_list("start")).alias("starts"))
+    mine = F.filter("starts", lambda s: s["at"] <= F.col("at"))
+    named = numbered(groups, "size", [F.col("group")])
+    return named.join(held, "size").select("group", F.element_at(mine, -1)["shard"].alias("shard"))
 
 
 def shard_rows(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
@@ -167,32 +173,38 @@ def shard_rows(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     Only ids, sizes and hashes move between tasks, never the texts.
     """
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "sharding")
+
+    def saved(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
     text = F.coalesce("text", F.lit(""))
-    docs.select(
-        "doc_id",
-        (F.octet_length(text) + 1).cast("long").alias("size"),
-        F.crc32(text.cast("binary")).alias("text_crc32"),
-        F.xxhash64(text).alias("group"),
-    ).write.parquet(f"{folder}/rows")
-    rows = spark.read.parquet(f"{folder}/rows")
-    rows.groupBy("group").agg(F.sum("size").alias("size")).write.parquet(f"{folder}/groups")
-    groups = spark.read.parquet(f"{folder}/groups")
-
-    part = F.pmod(F.xxhash64("doc_id", "group"), F.lit(SLOT_PARTS)).cast("int")
-    placed = rows.withColumn("shard", shard_of_group(groups, shards).cast("int")).withColumn("part", part)
-    ahead = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        placed.groupBy("shard", "part")
-        .agg(F.count("*").alias("n"))
-        .select("shard", "part", F.coalesce(F.sum("n").over(ahead), F.lit(0)).alias("ahead"))
+    rows = saved(
+        docs.select(
+            "doc_id",
+            (F.octet_length(text) + 1).cast("long").alias("size"),
+            F.crc32(text.cast("binary")).alias("text_crc32"),
+            F.xxhash64(text).alias("group"),
+        ),
+        "rows",
+    )
+    groups = saved(rows.groupBy("group").agg(F.sum("size").alias("size"), F.count("*").alias("n")), "groups")
+    placed = saved(shard_of_groups(groups.select("group", "size"), shards), "placed")
+
+    # Groups with many rows are few, so they can go to every task; the rows of the others are joined by group.
+    many = groups.where(F.col("n") * MANY > rows.count()).join(placed, "group").select("group", "shard").collect()
+    known = F.lit(None).cast("int")
+    if many:
+        known = F.element_at(F.create_map(*[F.lit(v) for r in many for v in (r["group"], r["shard"])]), F.col("group"))
+    marked = rows.withColumn("known", known)
+    sharded = saved(
+        marked.where("known IS NOT NULL")
+        .withColumnRenamed("known", "shard")
+        .unionByName(marked.where("known IS NULL").drop("known").join(placed, "group")),
+        "sharded",
     )
-    within = F.row_number().over(Window.partitionBy("shard", "part").orderBy("doc_id", "group"))
-    return (
-        placed.withColumn("within", within)
-        .join(F.broadcast(offsets), ["shard", "part"])
-        .select(
-            "doc_id", "size", "text_crc32", "shard", (F.col("ahead") + F.col("within") - 1).alias("slot")
-        )
+    return numbered(sharded, "shard", [F.col("doc_id"), F.col("group")]).select(
+        "doc_id", "size", "text_crc32", "shard", F.col("at").alias("slot")
     )
 
 

@@ -7,7 +7,8 @@ first ``l`` of ``m`` segments never exceed ``l * d / m``. The leading segments o
 must be equal, which gives the join key; the rest of the chain's budgets prune the joined
 pairs before their full difference is counted.
 
-Fingerprints that share a key with very many others are not paired. Each of them is listed
+The more fingerprints there are, the more segments are cut, which makes the keys longer.
+Fingerprints that share a key with far more others than usual are not paired. Each of them is listed
 under itself and under every fingerprint one bit away: two of them differ in two bits or fewer
 exactly if they meet under some such entry, and at most 65 fingerprints meet under one.
 
@@ -35,9 +36,12 @@ BITS = 64
 SHINGLE_WORDS = 3
 SEED = 42
 DISTANCE = 2
+# The fewest segments. The bits of real texts are not independent, so fewer would crowd the keys.
 SEGMENTS = 7
-# Fingerprints under one key up to which all their pairs are tested.
+# Fingerprints under one key up to which all their pairs are tested, unless most keys have more.
 PAIRED = 256
+# Testing this many pairs takes as long as sending a fingerprint to one more key.
+PAIRS_PER_KEY = 16
 BLOCK_BYTES = 1 << 20
 SPACE = re.compile(rb"[\x20\x09-\x0D]")
 
@@ -89,6 +93,17 @@ def ring(segments: int, distance: int) -> tuple[list[int], list[int]]:
     return masks, heads
 
 
+def shared_keys(prints: int, segments: int, distance: int) -> float:
+    """How many of ``prints`` random fingerprints are expected under one key."""
+    return prints / 2.0 ** min(head.bit_count() for head in ring(segments, distance)[1])
+
+
+def segments_for(prints: int, distance: int = DISTANCE) -> int:
+    """The number of segments with which ``prints`` fingerprints take the least work."""
+    cuts = range(SEGMENTS, BITS, distance)
+    return min(cuts, key=lambda m: m * (1 + shared_keys(prints, m, distance) / PAIRS_PER_KEY))
+
+
 def chain_holds(slot: Column, differing: Column, segments: int, distance: int) -> Column:
     """Whether the chain that starts at segment ``slot`` keeps its budget at every length."""
     masks, _ = ring(segments, distance)
@@ -104,16 +119,19 @@ def chain_holds(slot: Column, differing: Column, segments: int, distance: int) -
 
 
 def near_links(
-    prints: DataFrame, distance: int = DISTANCE, segments: int = SEGMENTS, paired: int = PAIRED
+    prints: DataFrame, distance: int = DISTANCE, segments: int | None = None, paired: int = PAIRED
 ) -> DataFrame:
     """Links ``a``, ``b`` that connect the same fingerprints as all pairs within ``distance``.
 
-    ``prints`` has one row per distinct ``fp``. Keys with over ``paired`` fingerprints take
+    ``prints`` has one row per distinct ``fp``; their number sets that of the ``segments``. Keys with over ``paired`` fingerprints take
     the listing by single-bit neighbours, which is exact for a distance of two.
     """
     if distance != 2:
         raise ValueError("single-bit neighbours settle crowded keys for a distance of two only")
     spark, folder = prints.sparkSession, run_folder(prints.sparkSession, "simhash-keys")
+    count = prints.count()
+    segments = segments or segments_for(count, distance)
+    paired = max(paired, int(8 * shared_keys(count, segments, distance)))
     _, heads = ring(segments, distance)
     keys = F.array(*[F.col("fp").bitwiseAND(F.lit(signed(h))) for h in heads])
     keyed = prints.select("fp", F.posexplode(keys).alias("slot", "key"))
@@ -174,9 +192,17 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """One row of ``docs`` for each group of near copies, the one with the smallest ``doc_id``.
 
-    Rows without a ``doc_id`` cannot be named and all stay.
+    Different texts with one id are told apart by a hash. Rows without a ``doc_id`` cannot be named
+    and all stay. Which rows go is decided on ids and hashes alone; the texts are only filtered.
     """
-    rows = docs.select(F.col("doc_id").alias("id"), F.struct("*").alias("row"))
-    kept = near_duplicate_groups(docs.where(F.col("doc_id").isNotNull())).where("id = component")
-    chosen = rows.join(kept.select("id").distinct(), "id").dropDuplicates(["id"])
-    return chosen.select("row.*").union(docs.where(F.col("doc_id").isNull()))
+    spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "simhash-kept")
+    mark = F.xxhash64("text")
+    named = docs.where(F.col("doc_id").isNotNull()).select(F.struct("doc_id", mark.alias("mark")).alias("id"), "text")
+    near_duplicate_groups(named, "id").groupBy("id").agg(
+        F.count("*").alias("n"), F.bool_or(F.col("id") == F.col("component")).alias("first")
+    ).select("id.*", "n", "first").write.parquet(folder)
+    texts = spark.read.parquet(folder)
+    rows = docs.select("doc_id", mark.alias("mark"), F.struct("*").alias("row"))
+    single = rows.join(texts.where("n > 1 OR NOT first").select("doc_id", "mark"), ["doc_id", "mark"], "left_anti")
+    repeated = rows.join(texts.where("n > 1 AND first").select("doc_id", "mark"), ["doc_id", "mark"], "left_semi")
+    return single.union(repeated.dropDuplicates(["doc_id", "mark"])).select("row.*")

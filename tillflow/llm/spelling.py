@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.llm.expressions import in_sample
 from tillflow.session import run_folder
 
 MIN_LETTERS = 6
@@ -199,7 +200,7 @@ def upper_trees(words: DataFrame, sample_words: int, cell_words: int) -> dict[in
     They cut the words into cells of about ``cell_words``; lengths without a sampled word have one.
     """
     share = min(1.0, sample_words / max(1, words.count()))
-    drawn = words.where(F.xxhash64("word") / 2.0**64 + 0.5 <= share).select("word").toArrow()
+    drawn = words.where(in_sample(F.col("word"), share)).select("word").toArrow()
     by_length: dict[int, list[str]] = {}
     for word in sorted(drawn["word"].to_pylist()):
         by_length.setdefault(len(word), []).append(word)
