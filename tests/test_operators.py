@@ -489,23 +489,6 @@ def test_scan_log_selections(spark):
     assert (row.merchant_name, row.payload_bytes) == ("Shop A", 10)  # nine characters, é takes two bytes
 
 
-def test_replace_days_rewrites_only_named_days_of_their_months(spark):
-    from tillflow.operators import rollup as ru
-
-    def row(m, day, n):
-        return (m, "Shop", dt.date.fromisoformat(day), n, D("1.00"), D("0.00"), D("1.00"))
-
-    stored = ru.with_month(spark.createDataFrame([
-        row(1, "2025-07-01", 1), row(1, "2025-07-02", 2), row(2, "2025-07-02", 3), row(1, "2025-07-03", 4),
-        row(1, "2025-06-30", 5),
-    ], ru.ROLLUP_SCHEMA))
-    fresh = spark.createDataFrame([row(1, "2025-07-02", 20)], ru.ROLLUP_SCHEMA)
-    got = sorted((r.merchant_id, str(r.day), r.transactions, r.month)
-                 for r in ru.replace_days(stored, fresh, ["2025-07-02", "2025-07-03"]).collect())
-    # July is rewritten: day 2 replaced, day 3 cleared (no fresh rows), day 1 kept; June untouched.
-    assert got == [(1, "2025-07-01", 1, "2025-07"), (1, "2025-07-02", 20, "2025-07")]
-
-
 def test_upsert_orders_creator_terminal_and_versions(spark):
     from tillflow.operators import pos_merge as pm
 

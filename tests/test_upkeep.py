@@ -14,7 +14,8 @@ from pyspark.sql.types import StructType
 from tillflow.operators import accounting, pos_decode, pos_merge, tenants, upkeep, upload_links
 from tillflow.plans import pos, rollup
 from tillflow.plans import upkeep as jobs
-from tillflow.sources.sinks import current_version, read_snapshot
+from tillflow.operators.rollup import REGISTRY_SCHEMA, ROLLUP_SCHEMA
+from tillflow.sources.commits import PartitionedTables
 from tillflow.sources.tables import TABLE_SCHEMAS, Tables
 
 
@@ -222,23 +223,43 @@ def test_sensitive_access_is_newest_first(spark, odd):
     assert found and times == sorted(times, reverse=True)
 
 
+def stored_days(base):
+    return {p.name.removeprefix("_part=") for p in base.glob("rollup/*/_part=*")}
+
+
 def test_a_new_rollup_replaces_the_last_one_by_day(spark, small, tmp_path):
+    base = tmp_path / "rollup"
+    first = rollup.daily_merchant_stats(spark, small, base=str(base))
+    assert stored_days(base) == {str(r.day) for r in first.select("day").distinct().collect()}
+    second = rollup.daily_merchant_stats(spark, small, today="2025-01-31", base=str(base))
+    held = PartitionedTables(spark, str(base)).read("rollup", ROLLUP_SCHEMA)
+    assert held.count() == second.count() < first.count()
+
+
+def test_a_refresh_touches_the_named_days_only(spark, small, tmp_path):
     base = str(tmp_path / "rollup")
-    first = rollup.daily_merchant_stats(spark, small, base=base)
-    version = current_version(spark, base)
-    days = {r.day for r in first.select("day").distinct().collect()}
-    folders = {p.name for p in (tmp_path / "rollup" / version.rsplit("/", 1)[1]).iterdir() if p.is_dir()}
-    assert folders == {f"day={d}" for d in days}
-    second = rollup.daily_merchant_stats(spark, small, today="2025-01-31", base=base)
-    assert current_version(spark, base) != version
-    assert read_snapshot(spark, base).count() == second.count() < first.count()
-
-
-def test_a_refresh_touches_the_named_days_only(spark, small, tmp_path, monkeypatch):
-    monkeypatch.setattr(rollup, "run_folder", lambda spark, name: str(tmp_path / name))
-    whole = rollup.daily_merchant_stats(spark, small)
-    day = str(whole.agg(F.max("day")).first()[0])
-    fresh = rollup.refresh_daily_stats(spark, small, days=[day, "2031-01-01"])
-    stored = spark.read.parquet(str(tmp_path / "refresh_daily_stats" / "rollup")).select(*whole.columns)
-    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, whole.collect()))
-    assert {str(r.day) for r in fresh.collect()} == {day}
+    whole = rollup.daily_merchant_stats(spark, small, base=base)
+    rows = sorted(map(tuple, whole.collect()))
+    before = PartitionedTables(spark, base).state["tables"]["rollup"]
+    first, last = min(before), max(before)
+    # A day without transactions is stored with a made-up row, which the refresh has to drop.
+    spoiled = PartitionedTables(spark, base)
+    spoiled.replace("rollup", whole.limit(1).withColumn("day", F.lit("2031-01-01").cast("date")), "day", ["2031-01-01"])
+    spoiled.commit()
+    for days in ([last, "2031-01-01"], [first]):
+        fresh = rollup.refresh_daily_stats(spark, small, days=days, base=base)
+        assert {str(r.day) for r in fresh.collect()} == {days[0]}
+    stored = PartitionedTables(spark, base)
+    assert sorted(map(tuple, stored.read("rollup", ROLLUP_SCHEMA).collect())) == rows
+    after = stored.state["tables"]["rollup"]
+    assert {d for d in before if before[d] != after[d]} == {first, last}
+    # The refresh of an old day does not take the merchants' last days back.
+    registry = stored.read("registry", REGISTRY_SCHEMA)
+    assert sorted(map(tuple, registry.collect()), key=str) == sorted(
+        map(tuple, rollup.merchant_registry(spark, small).collect()), key=str)
+
+
+def test_top_merchants_from_stored_and_live_days_agree(spark, small, tmp_path):
+    rollup.daily_merchant_stats(spark, small, base=str(tmp_path))
+    stored = rollup.top_merchants_hybrid(spark, small, base=str(tmp_path), from_day="2024-03-01").collect()
+    assert stored == rollup.top_merchants_hybrid(spark, small, from_day="2024-03-01").collect()

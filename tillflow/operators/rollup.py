@@ -23,6 +23,8 @@ ROLLUP_SCHEMA = (
     "total decimal(12,2), refund decimal(12,2), net decimal(12,2)"
 )
 
+REGISTRY_SCHEMA = "merchant_id bigint, business string, last_txn_day date, status string"
+
 
 def _as_date(value) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
@@ -94,16 +96,6 @@ def with_month(rows: DataFrame) -> DataFrame:
     return rows.select(*ROLLUP_COLUMNS).withColumn("month", F.date_format("day", "yyyy-MM"))
 
 
-def replace_days(stored: DataFrame, fresh: DataFrame, days: list) -> DataFrame:
-    """The full contents of the months that hold ``days``: stored rows of the other
-    days of those months, plus ``fresh`` rows for ``days`` (a day with no fresh rows
-    ends up empty). ``stored`` has the ``month`` column."""
-    wanted = sorted({_as_date(d) for d in days})
-    months = sorted({d.strftime("%Y-%m") for d in wanted})
-    others = stored.where(F.col("month").isin(months) & ~F.col("day").isin([date_lit(d) for d in wanted]))
-    return others.select(*ROLLUP_COLUMNS, "month").unionByName(with_month(fresh))
-
-
 def merchant_registry(txns: DataFrame, merchants: DataFrame, terminals: DataFrame, today) -> DataFrame:
     """Gateway-only merchants with the day of their latest transaction (any status).
 

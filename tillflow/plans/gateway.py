@@ -446,10 +446,13 @@ def land_gateway_uploads(spark: SparkSession, root: str) -> DataFrame:
     return ge.land_gateway_uploads(Tables(spark, root).gateway_log)
 
 
-def publish_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """Publish the settled chains as a versioned snapshot and read back the current version."""
+def publish_snapshot(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Publish the settled chains as the current version of the table at ``base`` and read it back.
+
+    A run that fails, or that another one overtakes, leaves the current version in use.
+    """
     chains = st.settle_chains(Tables(spark, root).gateway_txns)
-    return publish_and_read(chains, run_folder(spark, "settled_chains"))
+    return publish_and_read(chains, base or run_folder(spark, "settled_chains"))
 
 
 def _approvals_of_uploads(pos_log: DataFrame) -> DataFrame:

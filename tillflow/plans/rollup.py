@@ -19,14 +19,8 @@ from tillflow.operators import tenants as tn
 from tillflow.plans.gateway import _GOM_SQL, _TXN_CODES_SQL, _DECODED_LOG_SQL
 from tillflow.plans.params import GATEWAY_FROM, GATEWAY_TO, HYBRID_FROM_DAY, REFRESH_DAYS, TODAY, TOP_K
 from tillflow.session import run_folder
-from tillflow.sources.sinks import (
-    drop_own_partitions,
-    overwrite_partitions,
-    publish_and_read,
-    publish_snapshot,
-    read_snapshot,
-    write_table,
-)
+from tillflow.sources.commits import PartitionedTables
+from tillflow.sources.sinks import write_table
 from tillflow.sources.tables import Tables
 
 
@@ -73,14 +67,17 @@ SELECT * FROM rollup
 
 
 def daily_merchant_stats(spark: SparkSession, root: str, today: str = TODAY, base: str | None = None) -> DataFrame:
-    """Build the two-year daily per-merchant rollup and publish it partitioned by day.
+    """Build the two-year daily per-merchant rollup and store it by day.
 
-    With ``base``, the folder of an earlier run's rollup, the new version replaces that one
-    once it is complete; a run that fails leaves it in use.
+    With ``base``, the folder of an earlier run's rollup, the new rows replace that one once they
+    are complete; a run that fails leaves it in use.
     """
     t, merchants = _inputs(spark, root)
     stats = ru.daily_merchant_stats(t.gateway_txns, merchants, t.terminals, today)
-    return publish_and_read(stats, base or run_folder(spark, "daily_merchant_stats"), ["day"])
+    stored = PartitionedTables(spark, base or run_folder(spark, "daily_merchant_stats"))
+    stored.replace("rollup", stats, "day")
+    stored.commit()
+    return stored.read("rollup", ru.ROLLUP_SCHEMA)
 
 
 REFRESH_DAILY_STATS_SQL = f"""
@@ -89,31 +86,27 @@ SELECT * FROM rollup
 """
 
 
-def refresh_daily_stats(spark: SparkSession, root: str, days: list[str] = REFRESH_DAYS, today: str = TODAY) -> DataFrame:
-    """Recompute ``days`` of a stored rollup and upsert them; other days stay untouched.
+def refresh_daily_stats(
+    spark: SparkSession, root: str, days: list[str] = REFRESH_DAYS, today: str = TODAY, base: str | None = None
+) -> DataFrame:
+    """Recompute ``days`` in the rollup stored at ``base`` and return them; other days stay untouched.
 
-    The stored rollup is built first (as the nightly job would have), one partition per
-    day. Only the partitions of the named days are then replaced; that of a day which has
-    no rows any more is removed. The registry's last transaction day only moves forward.
+    Only the partitions of the named days are written, and that of a day which has no rows any
+    more is dropped. The merchants' last transaction days only move forward; they are counted over all
+    transactions when ``base`` has none yet. Days and merchants change in one commit.
     """
     t, merchants = _inputs(spark, root)
-    base = run_folder(spark, "refresh_daily_stats")
-    stored_path = f"{base}/rollup"
-    full = ru.daily_merchant_stats(t.gateway_txns, merchants, t.terminals, today)
-    write_table(full.repartition("day"), stored_path, ["day"])
-    registry_base = f"{base}/registry"
-    old_registry = ru.merchant_registry(t.gateway_txns, merchants, t.terminals, today)
-    publish_snapshot(old_registry, registry_base)
-
-    fresh = ru.refresh_rows(t.gateway_txns, merchants, t.terminals, days)
-    fresh = write_table(fresh, f"{base}/fresh")
-    overwrite_partitions(fresh.repartition("day"), stored_path, ["day"])
-    held = {str(r["day"]) for r in fresh.select("day").distinct().collect()}
-    drop_own_partitions(spark, stored_path, "day", [str(d) for d in days if str(d) not in held])
-
-    touched = fresh.groupBy("merchant_id", "business").agg(F.max("day").alias("last_txn_day"))
-    previous = read_snapshot(spark, registry_base)
-    publish_snapshot(ru.advance_registry(previous, touched, today), registry_base)
+    stored = PartitionedTables(spark, base or run_folder(spark, "refresh_daily_stats"))
+    named = [str(d) for d in days]
+    stored.replace("rollup", ru.refresh_rows(t.gateway_txns, merchants, t.terminals, days), "day", named)
+    fresh = stored.pending("rollup", ru.ROLLUP_SCHEMA, named)
+    if stored.holds("registry"):
+        touched = fresh.groupBy("merchant_id", "business").agg(F.max("day").alias("last_txn_day"))
+        registry = ru.advance_registry(stored.read("registry", ru.REGISTRY_SCHEMA), touched, today)
+    else:
+        registry = ru.merchant_registry(t.gateway_txns, merchants, t.terminals, today)
+    stored.replace("registry", registry.withColumn("all", F.lit("all")), "all")
+    stored.commit()
     return fresh
 
 
@@ -204,14 +197,21 @@ FROM per WHERE net > 0 ORDER BY net DESC, merchant_id LIMIT {TOP_K}
 
 
 def top_merchants_hybrid(
-    spark: SparkSession, root: str, from_day: str = HYBRID_FROM_DAY, today: str = TODAY, k: int = TOP_K
+    spark: SparkSession, root: str, from_day: str = HYBRID_FROM_DAY, today: str = TODAY, k: int = TOP_K,
+    base: str | None = None,
 ) -> DataFrame:
-    """Top merchants by net from stored days before today plus today computed live."""
+    """Top merchants by net from stored days before today plus today computed live.
+
+    With ``base``, the stored days are those of the rollup there; else they are computed as well.
+    """
     t, merchants = _inputs(spark, root)
-    stored = ru.daily_merchant_stats(t.gateway_txns, merchants, t.terminals, _days_ago(today, 1), None)
-    stored = write_table(ru.with_month(stored), f"{run_folder(spark, 'top_merchants_hybrid')}/rollup", ["month"])
+    if base:
+        stored = PartitionedTables(spark, base).read("rollup", ru.ROLLUP_SCHEMA)
+    else:
+        back = (dt.date.fromisoformat(today) - dt.date.fromisoformat(from_day)).days - 1
+        stored = ru.daily_merchant_stats(t.gateway_txns, merchants, t.terminals, _days_ago(today, 1), back)
     live = ru.refresh_rows(t.gateway_txns, merchants, t.terminals, [today])
-    return ru.top_merchants_hybrid(stored.drop("month"), live, from_day, today, k)
+    return ru.top_merchants_hybrid(stored, live, from_day, today, k)
 
 
 ROLLUP_INTEGRITY_SQL = f"""

@@ -1,9 +1,11 @@
 """Streaming jobs over a tables folder.
 
 Each job lands its input log into a landing folder partitioned by arrival
-month (the way uploads are landed in production), streams that folder one
-file per micro-batch with ``availableNow``, and returns the table the stream
-maintains. Checkpoints and state live in a fresh folder of the shared work root.
+month (the way uploads are landed in production), streams that folder a few
+files per micro-batch with ``availableNow``, and returns the table the stream
+maintains. Landed files, checkpoints and state live in ``base``, by default a fresh
+folder of the shared work root. A run that stopped goes on where it was when the job
+is called again with its ``base``.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from tillflow.functions.core import utc_date
 from tillflow.operators import tenants as tn
 from tillflow.plans.pos import merge_uploads
 from tillflow.session import run_folder
+from tillflow.sources.commits import is_complete
 from tillflow.sources.tables import TABLE_SCHEMAS, Tables
 from tillflow.streaming import jobs as sj
 
@@ -27,11 +30,14 @@ def land_by_month(df: DataFrame, folder: str, name: str, time_col: str = "receiv
     """Write ``df`` under ``folder/name`` partitioned by the UTC month of ``time_col``.
 
     Each input split writes the months it holds, so a month of a large log is
-    written by many tasks in parallel rather than funnelled through one.
+    written by many tasks in parallel rather than funnelled through one. A folder that
+    an earlier run completed is used as it is.
     """
     path = f"{folder}/{name}"
+    if is_complete(df.sparkSession, path):
+        return path
     month = F.date_format(F.trunc(utc_date(time_col), "month"), "yyyy-MM")
-    df.withColumn("arrival_month", month).write.mode("errorifexists").partitionBy("arrival_month").parquet(path)
+    df.withColumn("arrival_month", month).write.mode("overwrite").partitionBy("arrival_month").parquet(path)
     return path
 
 
@@ -40,19 +46,19 @@ def _stream(spark: SparkSession, path: str, name: str) -> DataFrame:
     return sj.log_stream(spark, path, "*.parquet", schema, FILES_PER_BATCH).drop("arrival_month")
 
 
-def stream_gateway_dedup(spark: SparkSession, root: str) -> DataFrame:
+def stream_gateway_dedup(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
     """Streaming ingest of the gateway log into the deduplicated transaction table; restartable."""
     t = Tables(spark, root)
-    base = run_folder(spark, "stream_gateway_dedup")
+    base = base or run_folder(spark, "stream_gateway_dedup")
     landed = land_by_month(t.gateway_log, base, "landing")
     out = sj.stream_gateway_dedup(spark, _stream(spark, landed, "gateway_log"), t.terminals, f"{base}/stream")
     return out.select("seq", "serial", "last_mod", "trans_id", "trans_type", "status", "amount")
 
 
-def stream_backfill(spark: SparkSession, root: str) -> DataFrame:
+def stream_backfill(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
     """Resumable pass that syncs the gateway log into stored transactions."""
     t = Tables(spark, root)
-    base = run_folder(spark, "stream_backfill")
+    base = base or run_folder(spark, "stream_backfill")
     landed = land_by_month(t.gateway_log, base, "landing")
     out = sj.stream_backfill(spark, _stream(spark, landed, "gateway_log"), t.gateway_txns, f"{base}/stream")
     return out.select("serial", "order_label", "trans_date", "trans_id", "last_mod")
@@ -70,14 +76,13 @@ def _txn_stream(spark: SparkSession, path: str) -> DataFrame:
     return sj.log_stream(spark, path, "*.parquet", schema, FILES_PER_BATCH).drop("arrival_month", "received_at")
 
 
-def stream_daily_stats(spark: SparkSession, root: str) -> DataFrame:
+def stream_daily_stats(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
     """Keep the daily rollup current as transactions arrive, including late ones."""
     t = Tables(spark, root)
-    base = run_folder(spark, "stream_daily_stats")
+    base = base or run_folder(spark, "stream_daily_stats")
     merchants = tn.gateway_only_merchants(t.terminals, t.terminal_channels, t.accounts)
     out = sj.stream_daily_stats(
-        spark, _txn_stream(spark, _txn_landing(spark, t, base)), t.gateway_txns, merchants, t.terminals,
-        f"{base}/stream",
+        spark, _txn_stream(spark, _txn_landing(spark, t, base)), merchants, t.terminals, f"{base}/stream",
     )
     return out.select("merchant_id", "day", "transactions", "total", "refund", "net")
 

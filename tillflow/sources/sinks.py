@@ -1,56 +1,40 @@
-"""Writers: versioned snapshots, CSV exports and partition overwrites.
+"""Writers: versioned snapshots and CSV exports.
 
-Parquet has no MERGE or multi-table commit, so derived tables are published as
-new version folders. A version becomes visible only after its data write has
-committed, by appending one row to the table's ``_versions`` log; readers take
-the newest committed version, so a failed rebuild leaves the previous one.
+A derived table is published as a new version folder. It becomes the current one by a numbered
+commit, which follows the write of its data, so a failed rebuild leaves the previous version.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from tillflow.sources.commits import Commits
 
 
 def publish_snapshot(df: DataFrame, base: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as a new version of the table at ``base`` and make it current.
+    """Write ``df`` as a new version of the table at ``base``, make it current and return its folder.
 
-    Returns the version folder. If the write fails, no version row is added
-    and readers keep seeing the previous version. With ``partition_by``, each
-    partition value is written by one task as one file, which suits tables whose
-    partitions are bounded (a month of the daily rollup), not raw logs.
+    If the write fails, readers keep the previous version. If another writer publishes in the
+    meantime, its version stays current and this one raises ``CommitConflict``. With
+    ``partition_by``, each partition value is written by one task as one file, which suits tables
+    whose partitions are bounded (a day of the rollup), not raw logs.
     """
-    spark = df.sparkSession
-    stamp = dt.datetime.now(dt.timezone.utc)
-    version = f"{base.rstrip('/')}/v-{stamp.strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
-    writer = df
+    commits = Commits(df.sparkSession, base)
+    number, _ = commits.newest()
+    version = f"{base.rstrip('/')}/v-{uuid.uuid4().hex}"
     if partition_by:
-        writer = df.repartition(*partition_by)
-        writer.write.mode("errorifexists").partitionBy(*partition_by).parquet(version)
+        df.repartition(*partition_by).write.partitionBy(*partition_by).parquet(version)
     else:
-        writer.write.mode("errorifexists").parquet(version)
-    log = spark.createDataFrame(
-        [(version, stamp.replace(tzinfo=None), ",".join(partition_by or []))],
-        "version string, committed_at timestamp_ntz, partitioned_by string",
-    )
-    log.coalesce(1).write.mode("append").parquet(f"{base.rstrip('/')}/_versions")
+        df.write.parquet(version)
+    commits.add(number + 1, {"version": version})
     return version
 
 
 def current_version(spark: SparkSession, base: str) -> str | None:
-    """The newest committed version folder of ``base``, or None if there is none."""
-    try:
-        log = spark.read.parquet(f"{base.rstrip('/')}/_versions")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-    row = log.orderBy(F.col("committed_at").desc(), F.col("version").desc()).select("version").first()
-    return row[0] if row else None
+    """The current version folder of ``base``, or None if there is none."""
+    return Commits(spark, base).newest()[1].get("version")
 
 
 def read_snapshot(spark: SparkSession, base: str, schema=None) -> DataFrame:
@@ -77,23 +61,6 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace only the partitions present in ``df`` (dynamic partition overwrite)."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
-
-
-def drop_own_partitions(spark: SparkSession, path: str, column: str, values: list[str]) -> None:
-    """Remove partitions of a table that the calling job itself wrote in this run."""
-    for value in values:
-        folder = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{column}={value}")
-        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
-
-
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
     """Write ``df`` as CSV with a header, keeping the row order of ``df``.
 

@@ -3,11 +3,11 @@
 Every stream writes through ``foreachBatch`` into tables whose merge rule does
 not depend on batch boundaries or arrival order: state keeps the winning
 version per key (``max_by`` over an arrival-independent ordering), so merging
-a batch into state equals merging all rows at once. A batch touches only the
-day partitions its rows fall in, and a replayed batch (after a restart)
-merges to the same state, so the checkpoint plus idempotent writes give
-exactly-once results. Late copies are merged, never dropped: there is no
-event-time watermark on these merges.
+a batch into state equals merging all rows at once. A batch reads and writes only
+the partitions its rows fall in, and commits them all at once with its id. A stream
+that stops before the commit repeats the batch from the old state; one that stops
+after it finds the id and skips the batch. Late copies are merged, never dropped:
+there is no event-time watermark on these merges.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,7 +24,7 @@ from tillflow.operators import gateway_events as ge
 from tillflow.operators import pos_decode as pd_
 from tillflow.operators import rollup as ru
 from tillflow.operators import settlement as st
-from tillflow.sources.sinks import overwrite_partitions
+from tillflow.sources.commits import PartitionedTables
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -37,35 +37,18 @@ def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def merge_touched_partitions(
-    batch: DataFrame,
-    state_path: str,
-    staging_path: str,
-    part: str,
-    combine: Callable[[DataFrame], DataFrame],
+def merge_touched(
+    tables: PartitionedTables, table: str, rows: DataFrame, part: str, combine: Callable[[DataFrame], DataFrame]
 ) -> None:
-    """Merge ``batch`` into the partitioned table at ``state_path``.
+    """Combine ``rows`` with the partitions of ``table`` that they fall in, by column ``part``.
 
-    Only partitions (values of ``part``) present in the batch are read, combined
-    with the batch and overwritten; the result is staged first so a partition
-    is never overwritten while it is being read.
+    The partition values of one micro-batch (its days or buckets) are few, so they are listed.
     """
-    spark = batch.sparkSession
-    schema = batch.schema
-    # The partition values of one micro-batch (its days or buckets) are few, so
-    # they are listed and used as a literal filter: the state scan then reads
-    # only those partition folders.
-    touched = [r[0] for r in batch.select(part).distinct().collect()]
-    if not touched:
-        return
-    wanted = F.col(part).isin(touched)
-    if None in touched:
-        wanted = wanted | F.col(part).isNull()
-    old = _read_or_empty(spark, state_path, schema).where(wanted)
-    merged = combine(old.unionByName(batch.select(*old.columns)))
-    merged.write.mode("overwrite").partitionBy(part).parquet(staging_path)
-    staged = spark.read.schema(merged.schema).parquet(staging_path).select(*merged.columns)
-    overwrite_partitions(staged, state_path, [part])
+    named = F.coalesce(F.col(part).cast("string"), F.lit("none"))
+    touched = [r[0] for r in rows.select(named).distinct().collect()]
+    if touched:
+        held = tables.read(table, rows.schema, touched)
+        tables.replace(table, combine(held.unionByName(rows)), part, touched)
 
 
 def log_stream(spark: SparkSession, folder: str, file_name: str, schema, max_files: int = 1) -> DataFrame:
@@ -88,14 +71,12 @@ def _run(query_writer, checkpoint: str):
 
 VERSION_KEY = ["serial", "trans_id", "trans_type", "status", "requested_amount", "trans_date"]
 POLL_KEY = ["serial", "order_label", "status"]
-
-
-def _versions(df: DataFrame) -> DataFrame:
-    return ge._latest(df, VERSION_KEY)
-
-
-def _polls(df: DataFrame) -> DataFrame:
-    return ge._latest(df, POLL_KEY)
+TXN_SCHEMA = (
+    "seq bigint, serial string, last_mod bigint, order_label string, trans_id string, "
+    "original_trans_id string, trans_date string, trans_type string, command string, status string, "
+    "amount decimal(12,2), requested_amount decimal(12,2), subtotal decimal(12,2), tax decimal(12,2), "
+    "fee decimal(12,2), tip decimal(12,2)"
+)
 
 
 def stream_gateway_dedup(
@@ -104,46 +85,32 @@ def stream_gateway_dedup(
     """Streaming ingest of the card-terminal log into the deduplicated transaction table.
 
     State: per-day event versions (newest per version key) and per-bucket
-    polling events. After the stream is consumed, the stored key's lowest
-    seq is applied, giving the same rows as the batch ingest on the whole log.
+    polling events, beside the rejected uploads. After the stream is consumed, the stored
+    key's lowest seq is applied, giving the same rows as the batch ingest on the whole log.
     """
-    versions_path, polls_path = f"{out}/state/versions", f"{out}/state/polls"
+    tables = PartitionedTables(spark, f"{out}/tables")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
+        if tables.has(batch_id):
+            return
         # The batch is parsed once; quarantine and accepted events read the staged rows.
         staged_path = f"{out}/staged/batch={batch_id}"
         ge.staged_events(batch, terminals).write.mode("overwrite").parquet(staged_path)
         staged = spark.read.parquet(staged_path)
-        ge.quarantine_of(staged).write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}")
+        tables.append("quarantine", ge.left_out_of(staged), "reason")
         ev = ge.accepted_of(staged).select(*ge.TXN_COLUMNS)
         with_id = ev.where(F.length("trans_id") > 0).withColumn("day", gateway_day("trans_date"))
         polls = ev.where(F.col("trans_id").isNull() | (F.length("trans_id") == 0)).withColumn(
             "bucket", F.pmod(F.xxhash64("serial", "order_label"), F.lit(64))
         )
-        merge_touched_partitions(with_id, versions_path, f"{out}/staging/v{batch_id}", "day",
-                                 lambda d: _versions(d))
-        merge_touched_partitions(polls, polls_path, f"{out}/staging/p{batch_id}", "bucket",
-                                 lambda d: _polls(d))
+        merge_touched(tables, "versions", with_id, "day", lambda d: ge._latest(d, VERSION_KEY))
+        merge_touched(tables, "polls", polls, "bucket", lambda d: ge._latest(d, POLL_KEY))
+        tables.commit(batch_id)
 
     _run(log_stream_df.writeStream.foreachBatch(per_batch), f"{out}/checkpoint")
-    return gateway_table_from_state(spark, out)
-
-
-def gateway_table_from_state(spark: SparkSession, out: str) -> DataFrame:
-    """The transaction table defined by the stream's state: stored-key winners plus polling events."""
-    from pyspark.sql import Window
-
-    schema = (
-        "seq bigint, serial string, last_mod bigint, order_label string, trans_id string, "
-        "original_trans_id string, trans_date string, trans_type string, command string, status string, "
-        "amount decimal(12,2), requested_amount decimal(12,2), subtotal decimal(12,2), tax decimal(12,2), "
-        "fee decimal(12,2), tip decimal(12,2)"
-    )
-    versions = _read_or_empty(spark, f"{out}/state/versions", schema + ", day date")
-    polls = _read_or_empty(spark, f"{out}/state/polls", schema + ", bucket bigint")
     w = Window.partitionBy("serial", "order_label", "trans_date", "trans_id").orderBy("seq")
-    winners = versions.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
-    return winners.select(*ge.TXN_COLUMNS).unionByName(polls.select(*ge.TXN_COLUMNS))
+    versions = tables.read("versions", TXN_SCHEMA).withColumn("_rn", F.row_number().over(w))
+    return versions.where("_rn = 1").drop("_rn").unionByName(tables.read("polls", TXN_SCHEMA))
 
 
 # Gateway log -> stored transactions (resumable backfill) --------------------
@@ -151,68 +118,65 @@ def gateway_table_from_state(spark: SparkSession, out: str) -> DataFrame:
 def stream_backfill(spark: SparkSession, log_stream_df: DataFrame, stored: DataFrame, out: str) -> DataFrame:
     """Resumable sync of the log into stored transactions from the last committed position.
 
-    The table state starts as the stored rows; each batch merges its decoded
-    events per stored key (newest last_mod, stored rows winning ties, then
-    lowest seq). Rows without a usable key are never merged.
+    The table starts as the stored rows; each batch merges its decoded events per stored
+    key (newest last_mod, stored rows winning ties, then lowest seq). Rows without a
+    usable key are never merged.
     """
-    table = f"{out}/state/txns"
+    tables = PartitionedTables(spark, f"{out}/tables")
     cols = ge.TXN_COLUMNS
 
-    def keyed(df: DataFrame, stored_flag: int) -> DataFrame:
-        return df.where(ge._usable_key()).select(*cols).withColumn("_stored", F.lit(stored_flag)).withColumn(
-            "day", F.coalesce(gateway_day("trans_date"), F.lit("1970-01-01").cast("date"))
+    def keyed(df: DataFrame, is_stored: int) -> DataFrame:
+        return df.where(ge._usable_key()).select(
+            *cols, F.lit(is_stored).alias("_stored"), gateway_day("trans_date").alias("day")
         )
 
     def combine(d: DataFrame) -> DataFrame:
-        g = d.groupBy(*ge.SYNC_KEY).agg(
-            F.max_by(F.struct(*[c for c in cols if c not in ge.SYNC_KEY], "_stored", "day"),
-                     F.struct(F.col("last_mod"), F.col("_stored"), -F.col("seq"))).alias("w")
-        )
-        return g.select(*ge.SYNC_KEY, "w.*").select(*cols, "_stored", "day")
+        rank = F.struct(F.col("last_mod"), F.col("_stored"), -F.col("seq"))
+        held = F.struct(*[c for c in d.columns if c not in ge.SYNC_KEY])
+        return d.groupBy(*ge.SYNC_KEY).agg(F.max_by(held, rank).alias("w")).select(*ge.SYNC_KEY, "w.*")
 
-    init_marker = f"{out}/state/initialised"
-    if _read_or_empty(spark, init_marker, "ok boolean").limit(1).count() == 0:
-        merge_touched_partitions(keyed(stored, 1), table, f"{out}/staging/init", "day", combine)
-        stored.where(~ge._usable_key()).select(*cols).write.mode("overwrite").parquet(f"{out}/state/unkeyed")
-        spark.createDataFrame([(True,)], "ok boolean").write.mode("overwrite").parquet(init_marker)
+    if not tables.number:
+        tables.replace("txns", combine(keyed(stored, 1)), "day")
+        tables.replace("unkeyed", stored.where(~ge._usable_key()).select(*cols, F.lit("all").alias("part")), "part")
+        tables.commit()
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
+        if tables.has(batch_id):
+            return
         # Parsed once: the merge reads the batch's keyed rows twice (touched days, then rows).
         staged_path = f"{out}/staged/batch={batch_id}"
         keyed(ge.decode_gateway_events(batch).where("is_object"), 0).write.mode("overwrite").parquet(staged_path)
-        merge_touched_partitions(spark.read.parquet(staged_path), table, f"{out}/staging/b{batch_id}", "day", combine)
+        merge_touched(tables, "txns", spark.read.parquet(staged_path), "day", combine)
+        tables.commit(batch_id)
 
     _run(log_stream_df.writeStream.foreachBatch(per_batch), f"{out}/checkpoint")
-    merged = spark.read.parquet(table).select(*cols)
-    unkeyed = _read_or_empty(spark, f"{out}/state/unkeyed", stored.select(*cols).schema).select(*cols)
-    return merged.unionByName(unkeyed)
+    return tables.read("txns", TXN_SCHEMA).unionByName(tables.read("unkeyed", TXN_SCHEMA))
 
 
 # Transactions -> daily rollup ---------------------------------------------
 
 def stream_daily_stats(
-    spark: SparkSession, txn_stream_df: DataFrame, txns_table: DataFrame, merchants: DataFrame,
-    terminals: DataFrame, out: str,
+    spark: SparkSession, txn_stream_df: DataFrame, merchants: DataFrame, terminals: DataFrame, out: str
 ) -> DataFrame:
-    """Keep the daily rollup current: each batch recomputes exactly the days its rows
-    fall in from the transaction table and rewrites the months holding them, so a
-    late row re-opens its day instead of being dropped."""
-    rollup_path = f"{out}/rollup"
-    stored_schema = ru.ROLLUP_SCHEMA + ", month string"
+    """Keep the daily rollup current as transactions arrive.
+
+    Arriving transactions are stored by day. Each batch then recomputes exactly the days
+    its rows fall in, from the transactions of those days alone, so a late row re-opens its
+    day instead of being dropped, and no batch reads the whole table.
+    """
+    tables = PartitionedTables(spark, f"{out}/tables")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        # The distinct days of one micro-batch are few; they select the months to rewrite.
-        days = [r[0] for r in batch.select(gateway_day("trans_date").alias("d")).where("d IS NOT NULL").distinct().collect()]
-        if not days:
+        if tables.has(batch_id):
             return
-        fresh = ru.refresh_rows(txns_table, merchants, terminals, days)
-        stored = _read_or_empty(spark, rollup_path, stored_schema)
-        staged = f"{out}/staging/b{batch_id}"
-        ru.replace_days(stored, fresh, days).write.mode("overwrite").partitionBy("month").parquet(staged)
-        overwrite_partitions(spark.read.schema(stored_schema).parquet(staged), rollup_path, ["month"])
+        dated = batch.select(*ge.TXN_COLUMNS, gateway_day("trans_date").alias("day")).where("day IS NOT NULL")
+        days = tables.append("txns", dated, "day")
+        rows = tables.pending("txns", TXN_SCHEMA, days)
+        tables.replace("rollup", ru.daily_stats_for(ru.rollup_rows(rows, merchants, terminals), None), "day", days)
+        tables.commit(batch_id)
 
     _run(txn_stream_df.writeStream.foreachBatch(per_batch), f"{out}/checkpoint")
-    return _read_or_empty(spark, rollup_path, stored_schema).select(*ru.ROLLUP_COLUMNS)
+    return tables.read("rollup", ru.ROLLUP_SCHEMA)
 
 
 # Transactions -> chain settlement -----------------------------------------
