@@ -284,12 +284,15 @@ def recover_deposits_from_log(
     own = elements.select("seq", "serial", "received_at", "item_pos", "_iu", F.lit(0).alias("_k"), F.col("_own").alias("d"))
     base = elements.select("seq", "serial", "received_at", "item_pos", "_iu", F.lit(1).alias("_k"), F.col("_base").alias("d"))
     positive = own.unionByName(base).where(F.col("d.amount") > 0)
+    # The newest deposit of an item is the answer for every line it is not too old for, so each
+    # line meets one row.
+    newest = positive.groupBy("serial", "_iu").agg(
+        F.max("received_at").alias("_newest"),
+        F.min_by("d", F.struct(-F.unix_micros("received_at"), -F.col("seq"), "item_pos", "_k")).alias("_log"),
+    )
     found = (
-        todo.join(o, "order_id")
-        .join(positive, ["serial", "_iu"])
-        .where(F.col("received_at") >= F.col("_since"))
-        .groupBy("line_id")
-        .agg(F.min_by("d", F.struct(-F.unix_micros("received_at"), -F.col("seq"), "item_pos", "_k")).alias("_log"))
+        todo.join(o, "order_id").join(newest, ["serial", "_iu"]).where(F.col("_newest") >= F.col("_since"))
+        .select("line_id", "_log").dropDuplicates(["line_id"])
     )
     cat = catalog_deposits(catalog).withColumn("_cat", deposit_parts("deposit_json")).select("_iu", "_cat")
     j = todo.join(cat, "_iu", "left").join(found, "line_id", "left")

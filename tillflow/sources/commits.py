@@ -96,10 +96,13 @@ class PartitionedTables:
         """Write ``rows`` with a folder per value of ``part``; the folder of each value."""
         folder = f"{self.base}/{table}/{uuid.uuid4().hex}"
         named = F.coalesce(F.col(part).cast("string"), F.lit("none"))
-        # Nobody reads the folder before its commit, so the tasks may put their files in place themselves.
+        # Small partitions are many small files. A fixed number of tasks keeps the optimizer from
+        # giving all of them to one. Nobody reads the folder before its commit, so the tasks may
+        # put their files in place themselves.
+        tasks = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), self.spark.sparkContext.defaultParallelism)
         (
             rows.withColumn("_part", named)
-            .repartition("_part")
+            .repartition(tasks, "_part")
             .write.partitionBy("_part")
             .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
             .parquet(folder)
