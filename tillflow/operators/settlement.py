@@ -197,6 +197,39 @@ def display_subtotal(txns: DataFrame) -> DataFrame:
     )
 
 
+def approved_on_registers(payments: DataFrame, terminals: DataFrame) -> DataFrame:
+    """``serial`` and ``trans_id`` that a payment on a terminal with that serial carries as approval id."""
+    return (
+        payments.where(F.length("approval_id") > 0).select("terminal_id", F.col("approval_id").alias("trans_id"))
+        .join(broadcast_small(terminals.select("terminal_id", "serial")), "terminal_id")
+        .select("serial", "trans_id").distinct()
+    )
+
+
+def label_head() -> Column:
+    """The order label's text before its first ``-``, which can name a register payment's approval."""
+    return blank_to_null(F.substring_index("order_label", "-", 1))
+
+
+def approved_in_range(payments: DataFrame, from_ts, to_ts) -> DataFrame:
+    """The approval ids of payments in ``[from_ts, to_ts)``, as ``_label_head``."""
+    paid = payments.where(in_range(F.col("paid_at"), from_ts, to_ts, to_inclusive=False))
+    return paid.where(F.length("approval_id") > 0).select(F.col("approval_id").alias("_label_head")).distinct()
+
+
+def terminal_events(txns: DataFrame) -> DataFrame:
+    """Rows of card terminals that count as sales unless a register payment counts them."""
+    return valid_txns(txns, ["FAIL"], need_id=True, drop_empty_type=False)
+
+
+def counted_by_registers(txns: DataFrame, payments: DataFrame, terminals: DataFrame, from_ts, to_ts) -> DataFrame:
+    """Card transactions that a register payment already counts (see ``gateway_only_txns``)."""
+    rows = terminal_events(txns).withColumn("_label_head", label_head())
+    by_id = rows.join(approved_on_registers(payments, terminals), ["serial", "trans_id"], "left_semi")
+    by_label = rows.join(approved_in_range(payments, from_ts, to_ts), "_label_head", "left_semi")
+    return by_id.unionByName(by_label).drop("_label_head")
+
+
 def gateway_only_txns(
     txns: DataFrame, payments: DataFrame, terminals: DataFrame, from_ts, to_ts
 ) -> DataFrame:
@@ -207,23 +240,10 @@ def gateway_only_txns(
     id equals the order label's text before its first ``-``. Both tests are
     equi anti joins; empty approval ids never match.
     """
-    rows = valid_txns(txns, ["FAIL"], need_id=True, drop_empty_type=False)
-    rows = rows.where(in_range(trans_time(), from_ts, to_ts, to_inclusive=False))
-    approvals = payments.where(F.length("approval_id") > 0)
-    serial_approvals = (
-        approvals.select("terminal_id", "approval_id")
-        .join(broadcast_small(terminals.select("terminal_id", "serial")), "terminal_id")
-        .select("serial", F.col("approval_id").alias("trans_id"))
-        .distinct()
-    )
-    in_range_approvals = (
-        approvals.where(in_range(F.col("paid_at"), from_ts, to_ts, to_inclusive=False))
-        .select(F.col("approval_id").alias("_label_head"))
-        .distinct()
-    )
-    kept = rows.join(serial_approvals, ["serial", "trans_id"], "left_anti")
-    kept = kept.withColumn("_label_head", blank_to_null(F.substring_index("order_label", "-", 1)))
-    kept = kept.join(in_range_approvals, "_label_head", "left_anti")
+    rows = terminal_events(txns).where(in_range(trans_time(), from_ts, to_ts, to_inclusive=False))
+    kept = rows.join(approved_on_registers(payments, terminals), ["serial", "trans_id"], "left_anti")
+    kept = kept.withColumn("_label_head", label_head())
+    kept = kept.join(approved_in_range(payments, from_ts, to_ts), "_label_head", "left_anti")
     return kept.select("seq", "serial", "trans_id", "trans_type", "status", "amount")
 
 
@@ -284,18 +304,12 @@ def transaction_chains(
     """
     seeds = gateway_only_txns(txns, payments, terminals, from_ts, to_ts).select("serial", "trans_id")
     linked_rows = valid_txns(txns, ["FAIL"], need_id=True, drop_empty_type=True)
-    approvals = payments.where(F.length("approval_id") > 0)
-    serial_approvals = (
-        approvals.select("terminal_id", "approval_id")
-        .join(broadcast_small(terminals.select("terminal_id", "serial")), "terminal_id")
-        .select("serial", F.col("approval_id").alias("trans_id"))
-        .distinct()
-    )
-    linked_rows = linked_rows.join(serial_approvals, ["serial", "trans_id"], "left_anti")
+    linked_rows = linked_rows.join(approved_on_registers(payments, terminals), ["serial", "trans_id"], "left_anti")
     seed_keys = seeds.distinct()
     same_id = linked_rows.join(seed_keys, ["serial", "trans_id"], "left_semi")
+    # Only events of the range are seeds; an event of another time names no original.
     originals = (
-        txns.where(F.length("original_trans_id") > 0)
+        txns.where((F.length("original_trans_id") > 0) & in_range(trans_time(), from_ts, to_ts, to_inclusive=False))
         .join(seed_keys, ["serial", "trans_id"], "left_semi")
         .select("serial", F.col("original_trans_id").alias("trans_id"))
         .distinct()

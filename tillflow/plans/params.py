@@ -27,3 +27,6 @@ REFRESH_DAYS = [
 ]
 
 TOP_K = 10
+
+# The instant at which the home-page periods end.
+NOW = "2025-07-20 12:00:00"
