@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
+import io
 from decimal import Decimal as D
 
 import pytest
@@ -10,6 +12,7 @@ import pytest
 from tests.helpers import assert_same
 from tillflow.functions.core import local_instant
 from tillflow.operators import pos_reports, statements
+from tillflow.plans import pos
 from tillflow.plans import statements as jobs
 from tillflow.sources.tables import Tables
 
@@ -62,3 +65,16 @@ def test_taxes_of_every_form(spark):
     assert {(r.tax_name, r.amount) for r in taxes if r.secondary} == {
         ("City", D("1.01")), ("Secondary Tax", D("2.00")), ("Secondary Tax", D("3.00"))}
     assert sum(not r.secondary for r in taxes) == len(forms) - 1
+
+
+def test_exported_parts_join_to_one_csv(spark, small, tmp_path):
+    path = tmp_path / "csv"
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # several parts of few rows
+    try:
+        rows = pos.export_payments_csv(spark, small, path=str(path)).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    text = "".join(part.read_text() for part in sorted(path.glob("part-*")))
+    table = list(csv.DictReader(io.StringIO(text)))
+    assert len(list(path.glob("part-*"))) > 1 and text.count("orderId") == 1
+    assert [tuple(r.values()) for r in table] == [tuple("" if v is None else str(v) for v in r) for r in rows]

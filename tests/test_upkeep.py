@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections import Counter
-from datetime import datetime
+import json
+from collections import Counter, defaultdict
+from datetime import datetime, timezone
 from decimal import ROUND_HALF_UP, Decimal
 from itertools import combinations
+from zoneinfo import ZoneInfo
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillflow.operators import accounting, pos_decode, pos_merge, tenants, upkeep, upload_links
-from tillflow.plans import pos, rollup
+from tillflow.plans import gateway, pos, rollup
 from tillflow.plans import upkeep as jobs
 from tillflow.operators.rollup import REGISTRY_SCHEMA, ROLLUP_SCHEMA
 from tillflow.sources.commits import PartitionedTables
@@ -263,3 +265,75 @@ def test_top_merchants_from_stored_and_live_days_agree(spark, small, tmp_path):
     rollup.daily_merchant_stats(spark, small, base=str(tmp_path))
     stored = rollup.top_merchants_hybrid(spark, small, base=str(tmp_path), from_day="2024-03-01").collect()
     assert stored == rollup.top_merchants_hybrid(spark, small, from_day="2024-03-01").collect()
+
+
+def test_quarantine_holds_exactly_the_events_left_out(spark, odd, tmp_path):
+    gateway.ingest_gateway_events(spark, odd, str(tmp_path / "run"))
+    tables = Tables(spark, odd)
+    serials = {r.serial for r in tables.terminals.collect()}
+    left_out = set()
+    for r in tables.gateway_log.collect():
+        try:
+            known = isinstance(json.loads(r.content), dict) and r.serial in serials
+        except ValueError:
+            known = False
+        if not known:
+            left_out.add(r.seq)
+    held = spark.read.parquet(str(tmp_path / "run" / "quarantine")).collect()
+    assert len(held) == len(left_out) > 0 and {r.seq for r in held} == left_out
+    assert all(r.reason in ("invalid_json", "not_object", "unknown_terminal") for r in held)
+
+
+def assert_located(orders, payments, decoded, terminals):
+    """Compare with a search through all uploads for every order; returns what was found."""
+    names, with_lines, received = defaultdict(set), defaultdict(set), {}
+    for r in decoded.where("ok").select("seq", "serial", "received_at").collect():
+        received[r.seq] = (r.received_at.replace(tzinfo=None).astimezone(timezone.utc), r.serial)
+    heads = pos_decode.extract_orders(decoded).collect()
+    parents = {(r.seq, r.order_pos) for r in pos_decode.extract_order_lines(decoded).where("NOT is_modifier").collect()}
+    for r in heads + pos_decode.extract_payments(decoded).collect():
+        if r.order_uuid:
+            names[r.order_uuid.lower()].add(r.seq)
+    for r in heads:
+        if r.order_uuid and (r.seq, r.pos) in parents:
+            with_lines[r.order_uuid.lower()].add(r.seq)
+    paid = defaultdict(list)
+    for p in payments.collect():
+        paid[(p.order_uuid or "").lower()].append(p.last_mod)
+    serial = {t.terminal_id: t.serial for t in terminals.collect()}
+    zone, want = ZoneInfo("America/Los_Angeles"), set()
+    for o in orders.collect():
+        if not o.order_uuid:
+            continue
+        ou = o.order_uuid.lower()
+        day = datetime.fromtimestamp(o.last_mod, zone).date()
+        near = [s for s in with_lines[ou] if abs((received[s][0].astimezone(zone).date() - day).days) <= 2]
+        base = min([o.last_mod, *paid[ou]])
+        own = [(received[s][0].timestamp(), s) for s in names[ou] if received[s][1] == serial.get(o.terminal_id)]
+        soon = [u for u in own if base - 3600 <= u[0] <= base + 7200]
+        want.add((o.order_id, max(near, default=None), max(soon or own, default=(0, None))[1], bool(soon)))
+    found = upload_links.locate_order_uploads(orders, payments, decoded, terminals).collect()
+    assert len(found) == len(want) and {tuple(r) for r in found} == want
+    return found
+
+
+def test_located_uploads_equal_a_full_search(tables, decoded):
+    found = assert_located(tables.pos_orders, tables.pos_payments, decoded, tables.terminals)
+    assert {r.in_window for r in found} == {True, False} and any(r.lines_seq for r in found)
+
+
+def test_located_uploads_at_the_edges_of_their_windows(spark):
+    # An order changed on 2025-03-10 at noon, two days after clocks moved; uploads made up around its windows.
+    zone = ZoneInfo("America/Los_Angeles")
+    base = int(datetime(2025, 3, 10, 12, tzinfo=zone).timestamp())
+    early = int(datetime(2025, 3, 8, 0, tzinfo=zone).timestamp())
+    late = int(datetime(2025, 3, 13, 0, tzinfo=zone).timestamp())
+    doc = json.dumps({"termId": "T", "orders": [{"id": 1, "oUUID": "A"}], "items": [{"orderItem": {"orderReference": 1}}]})
+    moments = {1: early - 1, 2: early, 3: base - 3601, 4: base - 3600, 5: base + 7200, 6: base + 7201, 7: late - 1, 8: late}
+    orders = spark.createDataFrame([(9, "a", 1, base)], "order_id long, order_uuid string, terminal_id long, last_mod long")
+    terminals = spark.createDataFrame([(1, "S")], "terminal_id long, serial string")
+    payments = spark.createDataFrame([], "order_uuid string, last_mod long")
+    for seqs in (range(1, 9), (1, 2, 3, 6), (1, 8), (3, 4), (5, 6), (7, 8)):
+        rows = [(s, "S", doc, datetime.fromtimestamp(moments[s], timezone.utc)) for s in seqs]
+        log = spark.createDataFrame(rows, "seq long, serial string, content string, received_at timestamp")
+        assert_located(orders, payments, pos_decode.decode_pos_payloads(log), terminals)

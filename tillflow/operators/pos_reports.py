@@ -337,10 +337,12 @@ def merchant_sales_totals(payments: DataFrame, since) -> DataFrame:
 
 
 def export_payments(payments: DataFrame, from_ts, to_ts, merchant_id=None) -> DataFrame:
-    """Rows of the payment CSV export in time order (Pacific wall-clock, 24-hour time)."""
+    """Rows of the payment CSV export (Pacific wall-clock, 24-hour time) with the columns that order them."""
     p = payments if merchant_id is None else payments.where(F.col("merchant_id") == merchant_id)
     p = latest_payments(p).where(period("paid_at", from_ts, to_ts))
-    return p.orderBy("paid_at", "payment_id").select(
+    return p.select(
+        "paid_at",
+        "payment_id",
         F.col("receipt_label").alias("orderId"),
         detail_tender().alias("payMethod"),
         local_text("paid_at").alias("orderTime"),

@@ -281,18 +281,18 @@ SELECT {_TXN_COLS_SQL} FROM p WHERE rn = 1
 """
 
 
-def ingest_gateway_events(spark: SparkSession, root: str) -> DataFrame:
+def ingest_gateway_events(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Turn the raw card-terminal log into one typed, deduplicated row per event version.
 
-    Writes the transaction table, the quarantine and the losers of the stored
-    key to a fresh run folder and returns the written transaction rows.
+    Writes the transaction table, the uploads left out of it and the losers of the stored
+    key to the new folder ``out`` and returns the written transaction rows.
     """
     t = Tables(spark, root)
-    out = run_folder(spark, "ingest_gateway_events")
+    out = out or run_folder(spark, "ingest_gateway_events")
     # The log is parsed once and the versions ranked once; each output is a
     # filter of those two written tables.
     staged = write_table(ge.staged_events(t.gateway_log, t.terminals), f"{out}/staged")
-    write_table(ge.quarantine_of(staged), f"{out}/quarantine")
+    write_table(ge.left_out_of(staged), f"{out}/quarantine")
     ranked = write_table(ge.ranked_gateway_events(ge.accepted_of(staged)), f"{out}/ranked")
     write_table(ranked.where(~F.col("winner")).select(*ge.TXN_COLUMNS), f"{out}/key_losers")
     return write_table(ranked.where("winner").select(*ge.TXN_COLUMNS), f"{out}/gateway_txns")

@@ -686,12 +686,13 @@ WHERE timezone('America/Los_Angeles', paid_at) >= TIMESTAMP '{POS_FROM}'
 
 
 def export_payments_csv(spark: SparkSession, root: str, from_ts: str = POS_FROM, to_ts: str = POS_TO,
-                        merchant_id: int | None = None) -> DataFrame:
-    """CSV export of payments for a scope and period in time order; writes the CSV and
-    returns its rows in the same order."""
+                        merchant_id: int | None = None, path: str | None = None) -> DataFrame:
+    """CSV export of payments for a scope and period in time order; writes the CSV to the new
+    folder ``path`` and returns its rows in the same order."""
     rows = pr.export_payments(Tables(spark, root).pos_payments, from_ts, to_ts, merchant_id)
-    write_csv(rows, f"{run_folder(spark, 'export_payments_csv')}/payments_csv", single_file=merchant_id is not None)
-    return rows
+    path, order = path or f"{run_folder(spark, 'export_payments_csv')}/payments_csv", ["paid_at", "payment_id"]
+    write_csv(rows, path, order, single_file=merchant_id is not None)
+    return rows.orderBy(*order).drop(*order)
 
 
 CASH_AUDIT_SQL = f"""

@@ -88,3 +88,10 @@ def purge_menu(
         part = ids.select(F.lit(name).alias("table_name"), F.col(key).alias("row_id"))
         report = part if report is None else report.unionByName(part)
     return write_table(report, f"{folder}/removed")
+
+
+def locate_order_uploads(spark: SparkSession, root: str) -> DataFrame:
+    """The uploads from which the lines and card fee rates of every stored order can be repaired."""
+    t = Tables(spark, root)
+    decoded = _decoded_once(spark, t, "locate_order_uploads")
+    return upload_links.locate_order_uploads(t.pos_orders, t.pos_payments, decoded, t.terminals)

@@ -9,6 +9,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillflow.sources.commits import Commits
 
@@ -61,13 +62,16 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
-    """Write ``df`` as CSV with a header, keeping the row order of ``df``.
+def write_csv(df: DataFrame, path: str, order: list[str], single_file: bool = False) -> str:
+    """Write ``df`` as one CSV with a header, in the order of its columns ``order``, which are not written.
 
-    The caller range-sorts the rows, so part files hold consecutive slices and
-    read back in order. ``single_file`` concatenates the sorted partitions into
-    one file; use it only for a scoped export whose size is bounded.
+    The header is a row that sorts before all others, so the part files, joined by name,
+    are one CSV, however many there are. ``single_file`` writes one part; use it only for a scoped
+    export whose size is bounded.
     """
-    out = df.coalesce(1) if single_file else df
-    out.write.mode("errorifexists").option("header", True).option("escape", '"').csv(path)
+    shown = [c for c in df.columns if c not in order]
+    header = df.sparkSession.createDataFrame([(0, ",".join(shown))], "_place int, value string")
+    text = df.select(F.lit(1).alias("_place"), F.to_csv(F.struct(*shown), {"escape": '"'}).alias("value"), *order)
+    lines = header.unionByName(text, allowMissingColumns=True).orderBy("_place", *order).select("value")
+    (lines.coalesce(1) if single_file else lines).write.mode("errorifexists").text(path)
     return path
