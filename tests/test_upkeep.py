@@ -109,11 +109,38 @@ def test_replaced_lines_keep_their_groups_and_have_ids_of_their_own(spark, small
     orphans = lines.where("parent_line_id is not null").join(parents, ["parent_line_id", "order_id"], "left_anti")
     assert orphans.count() == 0
     assert lines.where("taxable is null or group_name is null or fee_rate is null").count() == 0
-    assert lines.where("parent_line_id is null and group_name != ''").count() > 0
+    # Uploads often leave the group out; then an item keeps the one it had in its order.
+    held = Tables(spark, small).pos_lines.where("parent_line_id is null and group_name != '' and item_uuid is not null")
+    named = held.select("order_id", F.lower("item_uuid").alias("item")).distinct()
+    now = lines.where("parent_line_id is null").withColumn("item", F.lower("item_uuid")).join(named, ["order_id", "item"])
+    assert now.count() > 0 and now.where("group_name = ''").count() == 0
     before = Tables(spark, small).pos_lines.select("order_id").distinct()
     assert before.join(lines, "order_id", "left_anti").count() == 0
 
 
+def test_replaced_lines_keep_what_an_upload_leaves_out(spark):
+    # Made-up lines: an upload with neither group nor rate, at the stored price and at another one.
+    def line(item, price, **more):
+        return {"line_id": len(item), "order_id": 1, "item_uuid": item, "price": Decimal(price), **more}
+
+    stored = _rows(spark, "pos_lines", [
+        line("A", "5.20", group_name="Food", fee_rate=Decimal("1.0400")),
+        line("BB", "3.12", group_name="Drinks", fee_rate=Decimal("1.0400")),
+        line("CCC", "9.00", group_name="Food", fee_rate=Decimal("0")),
+    ])
+    sent = [("a", "5.20", None, "0"), ("bb", "3.00", "", "0"), ("ccc", "9.00", "Sweets", "1.0300"), ("d", "1.00", None, "0")]
+    fields = {f.name: f.dataType.simpleString() for f in stored.schema}
+    rows = [(1, k + 1, k, item, Decimal(price), group, Decimal(rate), False) for k, (item, price, group, rate) in enumerate(sent)]
+    new = spark.createDataFrame(
+        rows, "order_id long, row_no long, line_pos int, item_uuid string, price decimal(12,2), group_name string,"
+        "fee_rate decimal(5,4), is_modifier boolean")
+    empty = {c: F.lit(None).cast(t) for c, t in fields.items() if c not in new.columns and not c.startswith(("line_id", "parent_line"))}
+    flags = {"taxable": F.lit("true"), "deposit_taxable": F.lit("false"), "deposit_is_taxable": F.lit(False), "parent_pos": F.lit(0)}
+    merged = pos_merge.replace_order_lines(stored, new.withColumns({**empty, **flags})).collect()
+    assert {r.item_uuid: (r.group_name, str(r.fee_rate)) for r in merged} == {
+        "a": ("Food", "1.0400"), "bb": ("Drinks", "0.0000"), "ccc": ("Sweets", "1.0300"), "d": ("", "0.0000")}
+
+
 def test_upserted_orders_keep_every_stored_id(spark, odd):
     stored = Tables(spark, odd).pos_orders
     merged = pos.upsert_orders(spark, odd)

@@ -326,7 +326,13 @@ def replace_order_lines(stored_lines: DataFrame, numbered: DataFrame) -> DataFra
     ``numbered`` are ``replacing_lines`` with ``row_no``, their number from 1 in
     ``LINE_ORDER``. New ids follow the highest stored one. An order's lines are numbered
     without gaps, so a modifier finds its parent's id by the distance between them.
+    What an upload leaves out stays: an item without a group in the upload keeps the one it had in
+    the order, and its card fee rate as long as its price is the same.
     """
+    rated = F.when(F.col("fee_rate") > 0, F.struct("price", "fee_rate"))
+    known = stored_lines.where(F.col("parent_line_id").isNull()).groupBy("order_id", lower_uuid("item_uuid").alias("_iu")).agg(
+        F.max(blank_to_null("group_name")).alias("_group"), F.max(rated).alias("_rated")
+    )
     highest = stored_lines.agg(F.coalesce(F.max("line_id"), F.lit(0)).alias("_top"))
     kept = stored_lines.join(numbered.select("order_id").distinct(), "order_id", "left_anti")
     line_id = F.col("_top") + F.col("row_no")
@@ -334,13 +340,18 @@ def replace_order_lines(stored_lines: DataFrame, numbered: DataFrame) -> DataFra
     def flag(c: str):
         return F.coalesce(F.lower(F.trim(F.col(c))).isin("true", "1"), F.lit(False))
 
+    is_parent = ~F.col("is_modifier")
+    numbered = numbered.withColumn("_iu", F.when(is_parent, lower_uuid("item_uuid"))).join(known, ["order_id", "_iu"], "left")
+    own_rate = F.when(F.col("fee_rate") > 0, F.col("fee_rate"))
+    old_rate = F.when(F.col("_rated.price") == F.col("price"), F.col("_rated.fee_rate"))
+
     fresh = numbered.join(F.broadcast(highest)).select(
         line_id.alias("line_id"),
         F.when(F.col("is_modifier"), line_id - (F.col("line_pos") - F.col("parent_pos"))).alias("parent_line_id"),
         "order_id", "order_uuid", "agent_id", "merchant_id", "terminal_id", "item_uuid", "description",
-        F.coalesce("group_name", F.lit("")).alias("group_name"), "notes", "qty", flag("taxable").alias("taxable"),
+        F.coalesce(blank_to_null("group_name"), "_group", F.lit("")).alias("group_name"), "notes", "qty", flag("taxable").alias("taxable"),
         (flag("deposit_taxable") | F.coalesce("deposit_is_taxable", F.lit(False))).alias("deposit_taxable"),
-        F.coalesce("fee_rate", F.lit(0)).cast("decimal(5,4)").alias("fee_rate"), "added_at", "price", "cost",
+        F.coalesce(own_rate, old_rate, F.lit(0)).cast("decimal(5,4)").alias("fee_rate"), "added_at", "price", "cost",
         "discount", "item_discount", "deposit",
     )
     return kept.unionByName(fresh.select(*kept.columns))

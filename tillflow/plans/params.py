@@ -13,10 +13,6 @@ GATEWAY_TO = "9999-12-30 00:00:00"
 POS_FROM = "1970-01-02 00:00:00"
 POS_TO = "9999-12-30 00:00:00"
 
-# A series has a bucket for every day of its period, so its default has ends.
-SERIES_FROM = "2023-12-01 00:00:00"
-SERIES_TO = "2025-08-01 00:00:00"
-
 # The day the daily rollup jobs run "as of".
 TODAY = "2025-07-20"
 # First stored day read by the hybrid ranking.

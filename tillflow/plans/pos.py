@@ -13,13 +13,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.functions.core import local_date
 from tillflow.operators import ordering
 from tillflow.operators import pos_decode as pd_
 from tillflow.operators import pos_merge as pm
 from tillflow.operators import pos_reports as pr
 from tillflow.operators import tenants as tn
 from tillflow.operators import upload_links
-from tillflow.plans.params import POS_FROM, POS_TO, SERIES_FROM, SERIES_TO, TOP_K
+from tillflow.plans.params import POS_FROM, POS_TO, TODAY, TOP_K
 from tillflow.session import run_folder
 from tillflow.sources.sinks import write_csv, write_table
 from tillflow.sources.tables import Tables, read_repair_worklist
@@ -521,8 +522,7 @@ per AS (
   FROM rp GROUP BY 1
 ),
 spine AS (
-  SELECT CAST(g AS DATE) AS d FROM generate_series(CAST(TIMESTAMP '{SERIES_FROM}' AS DATE),
-    CAST(TIMESTAMP '{SERIES_TO}' - INTERVAL 1 MICROSECOND AS DATE), INTERVAL 1 DAY) AS s(g)
+  SELECT CAST(unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS DATE) AS d FROM per
 )
 SELECT timezone('America/Los_Angeles', CAST(s.d AS TIMESTAMP)) AS bucket,
   CAST(coalesce(p.total, 0) AS DECIMAL(12,2)) AS total, coalesce(p.n, 0) AS payments
@@ -530,10 +530,19 @@ FROM spine s LEFT JOIN per p ON p.d = s.d
 """
 
 
-def revenue_series(spark: SparkSession, root: str, from_ts: str = SERIES_FROM, to_ts: str = SERIES_TO,
+def revenue_series(spark: SparkSession, root: str, from_ts: str | None = None, to_ts: str | None = None,
                    grain: str = "day", level: str | None = None, ident: int | None = None) -> DataFrame:
-    """Zero-filled revenue buckets over the period: hourly, daily or weekly."""
-    return pr.revenue_series(Tables(spark, root).pos_payments, from_ts, to_ts, grain, level, ident)
+    """Zero-filled revenue buckets over the period: hourly, daily or weekly.
+
+    A bound that is not given is the first day with revenue, or the end of the last one.
+    """
+    payments = Tables(spark, root).pos_payments
+    if from_ts is None or to_ts is None:
+        paid = pr.revenue_payments(payments, from_ts or POS_FROM, to_ts or POS_TO, level, ident)
+        first, end = paid.agg(F.min(local_date("paid_at")), F.date_add(F.max(local_date("paid_at")), 1)).first()
+        from_ts = from_ts or str(first or to_ts or TODAY)
+        to_ts = to_ts or str(end or from_ts)
+    return pr.revenue_series(payments, from_ts, to_ts, grain, level, ident)
 
 
 BEST_SELLING_ITEMS_SQL = f"""
