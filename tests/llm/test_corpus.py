@@ -257,6 +257,15 @@ def test_archives_give_back_every_page_in_order(spark, monkeypatch):
     assert warc.capture_index(frame.limit(0)).count() == 0
 
 
+def test_pages_without_a_number_and_with_huge_ones(spark):
+    large = "x" * 2000
+    pages = [(None, "a.b", large), (None, "a.b", large), (5, "a.b", large), (10**15, "a.b", "new"), (10**12, "a.b", "old"), (-3, "a.b", "")]
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string").repartition(3)
+    found = warc.capture_index(frame).collect()
+    assert [r.page_id for r in found] == [None, None, -3, 5, 10**12, 10**15]
+    assert {r.record_type for r in found} == {"response"} and [r.payload_bytes for r in found[:2]] == [2000, 2000]
+
+
 def test_pipeline_keeps_columns_until_it_packs(spark, small, tokenizer):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     before = docs.count()

@@ -5,9 +5,11 @@ revisit records that refer to it. Reading gives one run of captures per archive,
 and time. The runs are cut into ranges of the whole order, and each range merges its parts of
 the runs with a tree of losers, so the index as a whole lists every address's captures in order.
 
-Pages carry no capture time; their number stands in for it, as seconds.
+Pages carry no capture time; their number stands in for it, as seconds, up to the last second of the
+year 9999.
 
-Defined results: a null payload is empty. A null address is empty, and line breaks in an address
+Defined results: a page without a number is stored whole and sorts before the others of its address.
+A null payload is empty. A null address is empty, and line breaks in an address
 are left out of its record. Without pages there are no archives and no captures.
 """
 
@@ -30,6 +32,7 @@ SHARED_BYTES = 1_000
 ARCHIVE_RECORDS = 2_000
 # Captures that one task merges.
 RANGE_CAPTURES = 500_000
+LAST_SECOND = 253_402_300_799
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 CAPTURE = pa.schema(
     [
@@ -49,7 +52,7 @@ CAPTURE_TYPES = (
 
 
 def record_id(page_id: Column) -> Column:
-    return F.format_string("<urn:page:%d>", page_id)
+    return F.concat(F.lit("<urn:page:"), F.coalesce(page_id.cast("string"), F.lit("")), F.lit(">"))
 
 
 def write_archives(pages: DataFrame, folder: str) -> None:
@@ -77,7 +80,8 @@ def write_archives(pages: DataFrame, folder: str) -> None:
 
     revisit = F.coalesce(F.col("newest") != F.col("page_id"), F.lit(False))
     block_bytes = F.lit(len(HTTP_HEAD)) + F.when(revisit, 0).otherwise(F.col("bytes"))
-    when = F.date_format(F.timestamp_seconds("page_id"), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    second = F.least(F.greatest(F.coalesce("page_id", F.lit(0)), F.lit(0)), F.lit(LAST_SECOND))
+    when = F.date_format(F.timestamp_seconds(second), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     head = F.concat_ws(
         "\r\n",
         F.lit("WARC/1.1"),
@@ -123,7 +127,13 @@ def url_key(url: str) -> str:
 
 
 def page_number(identifier: str | None) -> int | None:
-    return int(identifier.rpartition(":")[2].rstrip(">")) if identifier else None
+    number = (identifier or "").rpartition(":")[2].rstrip(">")
+    return int(number) if number else None
+
+
+def place(row: Sequence) -> tuple:
+    """The order of captures: address, time and page number, none first."""
+    return row[0], row[1], row[2] is not None, row[2] or 0
 
 
 def capture(fields: dict[str, str], block: bytes) -> tuple:
@@ -156,7 +166,7 @@ def read_runs(spark: SparkSession, folder: str) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for archive in batch.column(0):
-                yield batch_of(sorted((capture(*r) for r in records(archive.as_py())), key=lambda c: c[:3]))
+                yield batch_of(sorted((capture(*r) for r in records(archive.as_py())), key=place))
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(f"{folder}/archives")
     return files.select("content").mapInArrow(read, CAPTURE_TYPES)
@@ -173,7 +183,7 @@ def merged(runs: Sequence[Sequence[tuple]]) -> Iterator[tuple]:
     rest = [iter(run) for run in runs]
 
     def key(run: int) -> tuple:
-        return end if heads[run] is None else (0, *heads[run][:3], run)
+        return end if heads[run] is None else (0, *place(heads[run]), run)
 
     heads = [next(r, None) for r in rest]
     losers, winners = [0] * max(k, 1), [0] * k + list(range(k))
@@ -203,7 +213,7 @@ def merge_runs(runs: DataFrame) -> DataFrame:
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [row for b in batches for row in zip(*(c.to_pylist() for c in b.columns), strict=True)]
-        breaks = [at for at, (a, b) in enumerate(pairwise(rows), 1) if b[:3] < a[:3]]
+        breaks = [at for at, (a, b) in enumerate(pairwise(rows), 1) if place(b) < place(a)]
         parts = [rows[a:b] for a, b in pairwise([0, *breaks, len(rows)])]
         held = []
         for row in merged(parts):
