@@ -203,6 +203,9 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     ).select("id.*", "n", "first").write.parquet(folder)
     texts = spark.read.parquet(folder)
     rows = docs.select("doc_id", mark.alias("mark"), F.struct("*").alias("row"))
-    single = rows.join(texts.where("n > 1 OR NOT first").select("doc_id", "mark"), ["doc_id", "mark"], "left_anti")
-    repeated = rows.join(texts.where("n > 1 AND first").select("doc_id", "mark"), ["doc_id", "mark"], "left_semi")
-    return single.union(repeated.dropDuplicates(["doc_id", "mark"])).select("row.*")
+    kept = rows.join(texts.where("n > 1 OR NOT first").select("doc_id", "mark"), ["doc_id", "mark"], "left_anti")
+    repeats = texts.where("n > 1 AND first").select("doc_id", "mark")
+    if repeats.take(1):  # else the texts need not be read once more
+        once = rows.join(repeats, ["doc_id", "mark"], "left_semi").dropDuplicates(["doc_id", "mark"])
+        kept = kept.union(once)
+    return kept.select("row.*")
