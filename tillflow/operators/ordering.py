@@ -22,15 +22,33 @@ def range_chunks(df: DataFrame, order: list[Column], chunks: int | None = None)
     return df.repartitionByRange(n, *order).withColumn("_chunk", F.spark_partition_id())
 
 
-def number_rows(staged: DataFrame, order: list[Column]) -> DataFrame:
-    """Rows of a written ``range_chunks`` table with ``row_no`` (1-based) in ``order``."""
+def range_offsets(staged: DataFrame) -> DataFrame:
+    """Each range of a written ``range_chunks`` table with its rows and the rows before it."""
     counts = staged.groupBy("_chunk").agg(F.count(F.lit(1)).alias("_n"))
     # One row per range: a single small window is enough for the running sum.
     before = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_chunk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return counts.select("_chunk", "_n", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+
+
+def number_rows(staged: DataFrame, order: list[Column]) -> DataFrame:
+    """Rows of a written ``range_chunks`` table with ``row_no`` (1-based) in ``order``."""
+    return _numbered(staged, range_offsets(staged), order)
+
+
+def numbered_slice(staged: DataFrame, offsets: DataFrame, order: list[Column], first: int, last: int) -> DataFrame:
+    """The rows ``first`` to ``last`` of ``number_rows``, read from the ranges that hold them.
+
+    ``offsets`` are the written ``range_offsets`` of ``staged``, which is stored by ``_chunk``.
+    """
+    touched = offsets.where((F.col("_offset") < last) & (F.col("_offset") + F.col("_n") >= first))
+    held = staged.where(F.col("_chunk").isin([r["_chunk"] for r in touched.select("_chunk").collect()]))
+    return _numbered(held, touched, order).where(F.col("row_no").between(first, last))
+
+
+def _numbered(staged: DataFrame, offsets: DataFrame, order: list[Column]) -> DataFrame:
     within = Window.partitionBy("_chunk").orderBy(*order)
     return (
-        staged.join(F.broadcast(offsets), "_chunk")
+        staged.join(F.broadcast(offsets.select("_chunk", "_offset")), "_chunk")
         .withColumn("row_no", F.col("_offset") + F.row_number().over(within))
         .drop("_chunk", "_offset")
     )

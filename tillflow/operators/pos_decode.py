@@ -123,8 +123,8 @@ def decode_pos_payloads(pos_log: DataFrame) -> DataFrame:
     return decoded
 
 
-def payload_summary(decoded: DataFrame) -> DataFrame:
-    """Per upload: parsed flag, terminal id, online flag and section element counts."""
+def payload_summary(decoded: DataFrame, *carried: str) -> DataFrame:
+    """Per upload: parsed flag, terminal id, online flag, section element counts and ``carried`` columns."""
     def n(c: str) -> Column:
         return F.when(F.col("ok"), F.size(c).cast("int"))
 
@@ -137,11 +137,12 @@ def payload_summary(decoded: DataFrame) -> DataFrame:
         n("payments").alias("n_payments"),
         n("items").alias("n_items"),
         n("groups").alias("n_groups"),
+        *carried,
     )
 
 
-def quarantine_pos_uploads(decoded: DataFrame, terminals: DataFrame) -> DataFrame:
-    """Uploads that ingest rejects, with the first reason that applies:
+def with_rejection(decoded: DataFrame, terminals: DataFrame) -> DataFrame:
+    """``decoded`` with ``reason``, the first that applies of those for which ingest rejects an upload:
     ``invalid_json``, ``missing_field`` (no termId, no orders and no payments),
     ``unknown_terminal`` and ``no_merchant`` (all matching terminals blocked)."""
     known = broadcast_small(
@@ -157,7 +158,12 @@ def quarantine_pos_uploads(decoded: DataFrame, terminals: DataFrame) -> DataFram
         .when(F.col("_all_blocked").isNull(), "unknown_terminal")
         .when(F.col("_all_blocked"), "no_merchant")
     )
-    return d.select("seq", "serial", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return d.withColumn("reason", reason).drop("_all_blocked")
+
+
+def quarantine_pos_uploads(decoded: DataFrame, terminals: DataFrame) -> DataFrame:
+    """Uploads that ingest rejects, with the reason."""
+    return with_rejection(decoded, terminals).select("seq", "serial", "reason").where("reason IS NOT NULL")
 
 
 def delivery_code(c: Column) -> Column:
@@ -253,6 +259,47 @@ def _item_uuid(x: Column) -> Column:
     return F.coalesce(blank_to_null(x["iUUID"]), blank_to_null(x["uuid"]))
 
 
+BASE_ITEM = "struct<order_ref: bigint, line_uuid: string, item_uuid: string, price: decimal(12,2)>"
+
+
+def _parent_line(p: Column) -> Column:
+    """The order line of a numbered item ``p``."""
+    c = p["c"]
+    line, item = c["x"]["orderItem"], c["x"]["item"]
+    return F.struct(
+        c["order_pos"].alias("order_pos"), p["line_pos"].cast("int").alias("line_pos"),
+        F.lit(False).alias("is_modifier"), F.lit(None).cast("int").alias("parent_pos"),
+        c["item_uuid"].alias("item_uuid"), line["description"].alias("description"), c["price"].alias("price"),
+        line["qty"].try_cast("int").alias("qty"), money(line["discount"]).alias("discount"),
+        c["item_discount"].alias("item_discount"), money(line["cost"]).alias("cost"),
+        line["group"].try_cast("bigint").alias("group_id"), F.coalesce(line["notes"], F.lit("")).alias("notes"),
+        line["taxable"].alias("taxable"), line["crv"].alias("deposit_json"), line["crv_taxable"].alias("deposit_taxable"),
+        parse_device_time(line["itemAddedDateTime"]).alias("added_at"),
+        c["item_pos"].alias("item_pos"), F.lit(None).cast("int").alias("mod_pos"),
+        F.struct(
+            line["orderReference"].try_cast("bigint").alias("order_ref"), line["iUUID"].alias("line_uuid"),
+            item["iUUID"].alias("item_uuid"), money(item["price"]).alias("price"),
+        ).cast(BASE_ITEM).alias("base"),
+    )
+
+
+def _modifier_line(p: Column, mod: Column, mod_pos: Column) -> Column:
+    """The order line of ``mod``, the modifier at ``mod_pos`` of the numbered item ``p``."""
+    c = p["c"]
+    return F.struct(
+        c["order_pos"].alias("order_pos"), (p["n_parents"] + p["mods_before"] + mod_pos).cast("int").alias("line_pos"),
+        F.lit(True).alias("is_modifier"), p["line_pos"].cast("int").alias("parent_pos"),
+        _item_uuid(mod).alias("item_uuid"), mod["description"].alias("description"), money(mod["price"]).alias("price"),
+        F.lit(1).alias("qty"), F.lit(0).cast("decimal(12,2)").alias("discount"),
+        F.lit(None).cast("decimal(12,2)").alias("item_discount"), money(mod["cost"]).alias("cost"),
+        F.lit(None).cast("bigint").alias("group_id"), F.coalesce(mod["notes"], F.lit("")).alias("notes"),
+        mod["taxable"].alias("taxable"), mod["crv"].alias("deposit_json"),
+        F.lit(None).cast("string").alias("deposit_taxable"), F.lit(None).cast("timestamp").alias("added_at"),
+        c["item_pos"].alias("item_pos"), mod_pos.cast("int").alias("mod_pos"),
+        F.lit(None).cast(BASE_ITEM).alias("base"),
+    )
+
+
 def extract_order_lines(
     decoded: DataFrame, with_order_uuid: bool = False, with_base_item: bool = False
 ) -> DataFrame:
@@ -309,38 +356,11 @@ def extract_order_lines(
                     F.lit(0), lambda acc, d: acc + n_mods(d)).alias("mods_before"),
     ))
     rows = k.select("seq", "serial", "_ouuids", F.explode(numbered).alias("p"))
-    c = F.col("p.c")
-    line = c["x"]["orderItem"]
-    parent_rows = rows.select(
-        "seq", "serial", "_ouuids", c["order_pos"].alias("order_pos"), F.col("p.line_pos").cast("int").alias("line_pos"),
-        F.lit(False).alias("is_modifier"), F.lit(None).cast("int").alias("parent_pos"),
-        c["item_uuid"].alias("item_uuid"), line["description"].alias("description"), c["price"].alias("price"),
-        line["qty"].try_cast("int").alias("qty"), money(line["discount"]).alias("discount"),
-        c["item_discount"].alias("item_discount"), money(line["cost"]).alias("cost"),
-        line["group"].try_cast("bigint").alias("group_id"), F.coalesce(line["notes"], F.lit("")).alias("notes"),
-        line["taxable"].alias("taxable"), line["crv"].alias("deposit_json"), line["crv_taxable"].alias("deposit_taxable"),
-        parse_device_time(line["itemAddedDateTime"]).alias("added_at"),
-        c["item_pos"].alias("item_pos"), F.lit(None).cast("int").alias("mod_pos"),
-        F.struct(
-            line["orderReference"].try_cast("bigint").alias("order_ref"), line["iUUID"].alias("line_uuid"),
-            c["x"]["item"]["iUUID"].alias("item_uuid"), money(c["x"]["item"]["price"]).alias("price"),
-        ).alias("base"),
-    )
-    mods = rows.select("seq", "serial", "_ouuids", "p", F.posexplode(c["x"]["mods"]).alias("mod_pos", "m"))
-    mod = F.col("m")
-    mod_rows = mods.select(
-        "seq", "serial", "_ouuids", c["order_pos"].alias("order_pos"),
-        (F.col("p.n_parents") + F.col("p.mods_before") + F.col("mod_pos")).cast("int").alias("line_pos"),
-        F.lit(True).alias("is_modifier"), F.col("p.line_pos").cast("int").alias("parent_pos"),
-        _item_uuid(mod).alias("item_uuid"), mod["description"].alias("description"), money(mod["price"]).alias("price"),
-        F.lit(1).alias("qty"), F.lit(0).cast("decimal(12,2)").alias("discount"),
-        F.lit(None).cast("decimal(12,2)").alias("item_discount"), money(mod["cost"]).alias("cost"),
-        F.lit(None).cast("bigint").alias("group_id"), F.coalesce(mod["notes"], F.lit("")).alias("notes"),
-        mod["taxable"].alias("taxable"), mod["crv"].alias("deposit_json"),
-        F.lit(None).cast("string").alias("deposit_taxable"), F.lit(None).cast("timestamp").alias("added_at"),
-        c["item_pos"].alias("item_pos"), F.col("mod_pos").cast("int").alias("mod_pos"),
-    )
-    out = parent_rows.unionByName(mod_rows, allowMissingColumns=True)
+    # A parent and its modifiers are one array, so that the log is read and parsed once.
+    own = F.array(_parent_line(F.col("p")))
+    mods = F.transform(F.col("p.c.x.mods"), lambda m, i: _modifier_line(F.col("p"), m, i))
+    lines = F.when(mods.isNull(), own).otherwise(F.concat(own, mods))
+    out = rows.select("seq", "serial", "_ouuids", F.explode(lines).alias("l")).select("seq", "serial", "_ouuids", "l.*")
     if not with_base_item:
         out = out.drop("base")
     if with_order_uuid:

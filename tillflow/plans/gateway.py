@@ -20,6 +20,7 @@ from tillflow.operators import settlement as st
 from tillflow.operators import tenants as tn
 from tillflow.plans.params import GATEWAY_FROM, GATEWAY_TO, TOP_K
 from tillflow.session import run_folder
+from tillflow.sources.commits import written_once
 from tillflow.sources.sinks import publish_and_read, write_table
 from tillflow.sources.tables import Tables
 
@@ -483,17 +484,31 @@ FROM chains
 
 def page_terminal_log(
     spark: SparkSession, root: str, from_ts: str = GATEWAY_FROM, to_ts: str = GATEWAY_TO, page_size: int = 1000,
-    excluded_merchants: list[int] | None = None,
+    excluded_merchants: list[int] | None = None, page: int | None = None, base: str | None = None,
 ) -> DataFrame:
     """Raw card-terminal events per physical terminal in range, ordered by serial then
-    newest first and numbered into pages of ``page_size`` rows (every page, not one)."""
-    t = Tables(spark, root)
-    lo = int(local_instant(from_ts).timestamp())
-    hi = int(local_instant(to_ts).timestamp())
-    rows = ge.terminal_log_rows(t.gateway_log, t.terminals, lo, hi, excluded_merchants)
-    base = run_folder(spark, "page_terminal_log")
-    staged = write_table(ordering.range_chunks(rows, ge.terminal_log_order()), f"{base}/ranges")
-    numbered = ordering.number_rows(staged, ge.terminal_log_order())
+    newest first and numbered into pages of ``page_size`` rows: all pages, or only ``page``.
+
+    The ordered log is stored in ranges at ``base``, with an index of the rows in each. Calls with the
+    ``base`` of an earlier one page through what that one stored: a page reads only the
+    ranges that hold it, and neither the log nor the bounds are looked at again.
+    """
+    order = ge.terminal_log_order()
+
+    def store(folder: str) -> None:
+        t = Tables(spark, root)
+        lo = int(local_instant(from_ts).timestamp())
+        hi = int(local_instant(to_ts).timestamp())
+        rows = ge.terminal_log_rows(t.gateway_log, t.terminals, lo, hi, excluded_merchants)
+        ranges = write_table(ordering.range_chunks(rows, order), f"{folder}/ranges", ["_chunk"])
+        write_table(ordering.range_offsets(ranges), f"{folder}/index")
+
+    folder = written_once(spark, base or run_folder(spark, "page_terminal_log"), store)
+    stored, index = spark.read.parquet(f"{folder}/ranges"), spark.read.parquet(f"{folder}/index")
+    if page is None:
+        numbered = ordering.number_rows(stored, order)
+    else:
+        numbered = ordering.numbered_slice(stored, index, order, (page - 1) * page_size + 1, page * page_size)
     return numbered.select(
         "row_no", (F.floor((F.col("row_no") - 1) / page_size) + 1).cast("bigint").alias("page"),
         "terminal_id", "merchant_id", "serial", "description", "seq", "last_mod", "content",

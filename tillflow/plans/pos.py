@@ -99,9 +99,11 @@ def decode_pos_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Unwrap register uploads into typed sections, one row per upload; unparsable
     uploads are written to a quarantine with their reason."""
     t = Tables(spark, root)
-    decoded = _decoded(t)
-    write_table(pd_.quarantine_pos_uploads(decoded, t.terminals), f"{run_folder(spark, 'decode_pos_payloads')}/quarantine")
-    return pd_.payload_summary(decoded)
+    base = run_folder(spark, "decode_pos_payloads")
+    judged = pd_.with_rejection(_decoded(t), t.terminals)
+    uploads = write_table(pd_.payload_summary(judged, "serial", "reason"), f"{base}/uploads")
+    write_table(uploads.where("reason IS NOT NULL").select("seq", "serial", "reason"), f"{base}/quarantine")
+    return uploads.drop("serial", "reason")
 
 
 # Local device text read in Pacific time. A wall-clock time that occurs twice

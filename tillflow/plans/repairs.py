@@ -174,7 +174,8 @@ def repair_dual_price_lines(spark: SparkSession, root: str) -> DataFrame:
     """Orders paid in several payments whose stored lines differ from their newest
     upload as multisets of (item UUID, price): lines missing from or extra in the table."""
     t = Tables(spark, root)
-    decoded = pd_.decode_pos_payloads(t.pos_log)
+    folder = run_folder(spark, "repair_dual_price_lines")
+    decoded = write_table(pd_.decode_pos_payloads(t.pos_log), f"{folder}/decoded")
     heads = pd_.extract_orders(decoded)
     payload = pm.latest_payload_for_order(t.pos_orders.where(F.length("order_uuid") > 0), heads)
     return rp.repair_dual_price_lines(t.pos_lines, t.pos_payments, payload, pd_.extract_order_lines(decoded))

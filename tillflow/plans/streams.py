@@ -17,7 +17,7 @@ from tillflow.functions.core import utc_date
 from tillflow.operators import tenants as tn
 from tillflow.plans.pos import merge_uploads
 from tillflow.session import run_folder
-from tillflow.sources.commits import is_complete
+from tillflow.sources.commits import written_once
 from tillflow.sources.tables import TABLE_SCHEMAS, Tables
 from tillflow.streaming import jobs as sj
 
@@ -33,12 +33,9 @@ def land_by_month(df: DataFrame, folder: str, name: str, time_col: str = "receiv
     written by many tasks in parallel rather than funnelled through one. A folder that
     an earlier run completed is used as it is.
     """
-    path = f"{folder}/{name}"
-    if is_complete(df.sparkSession, path):
-        return path
     month = F.date_format(F.trunc(utc_date(time_col), "month"), "yyyy-MM")
-    df.withColumn("arrival_month", month).write.mode("overwrite").partitionBy("arrival_month").parquet(path)
-    return path
+    landed = df.withColumn("arrival_month", month).write.partitionBy("arrival_month")
+    return written_once(df.sparkSession, f"{folder}/{name}", landed.parquet)
 
 
 def _stream(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -67,8 +64,7 @@ def stream_backfill(spark: SparkSession, root: str, base: str | None = None) ->
 def _txn_landing(spark: SparkSession, t: Tables, base: str) -> str:
     """Stored transactions landed by the month of their device clock (their arrival order)."""
     txns = t.gateway_txns.withColumn("received_at", F.timestamp_seconds("last_mod"))
-    land_by_month(txns, base, "landing")
-    return f"{base}/landing"
+    return land_by_month(txns, base, "landing")
 
 
 def _txn_stream(spark: SparkSession, path: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -18,12 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether a Spark write to ``path`` has finished."""
-    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return mark.getFileSystem(spark._jsc.hadoopConfiguration()).exists(mark)
-
-
 class CommitConflict(RuntimeError):
     """Another writer changed the table since this one had read it."""
 
@@ -64,6 +59,20 @@ class Commits:
         target.close()
 
 
+def written_once(spark: SparkSession, base: str, write: Callable[[str], None]) -> str:
+    """The folder that ``write`` has filled under ``base``, by now or in an earlier call with this ``base``.
+
+    A call that stops in the middle leaves a folder that is never read; the next one writes its own.
+    """
+    commits = Commits(spark, base)
+    number, held = commits.newest()
+    if not held:
+        held = {"folder": f"{base.rstrip('/')}/{uuid.uuid4().hex}"}
+        write(held["folder"])
+        commits.add(number + 1, held)
+    return held["folder"]
+
+
 class PartitionedTables:
     """Tables in partitions, changed together by numbered batches.
 

@@ -12,6 +12,7 @@ there is no event-time watermark on these merges.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -94,8 +95,8 @@ def stream_gateway_dedup(
         if tables.has(batch_id):
             return
         # The batch is parsed once; quarantine and accepted events read the staged rows.
-        staged_path = f"{out}/staged/batch={batch_id}"
-        ge.staged_events(batch, terminals).write.mode("overwrite").parquet(staged_path)
+        staged_path = f"{out}/staged/{uuid.uuid4().hex}"
+        ge.staged_events(batch, terminals).write.parquet(staged_path)
         staged = spark.read.parquet(staged_path)
         tables.append("quarantine", ge.left_out_of(staged), "reason")
         ev = ge.accepted_of(staged).select(*ge.TXN_COLUMNS)
@@ -144,8 +145,8 @@ def stream_backfill(spark: SparkSession, log_stream_df: DataFrame, stored: DataF
         if tables.has(batch_id):
             return
         # Parsed once: the merge reads the batch's keyed rows twice (touched days, then rows).
-        staged_path = f"{out}/staged/batch={batch_id}"
-        keyed(ge.decode_gateway_events(batch).where("is_object"), 0).write.mode("overwrite").parquet(staged_path)
+        staged_path = f"{out}/staged/{uuid.uuid4().hex}"
+        keyed(ge.decode_gateway_events(batch).where("is_object"), 0).write.parquet(staged_path)
         merge_touched(tables, "txns", spark.read.parquet(staged_path), "day", combine)
         tables.commit(batch_id)
 
