@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import gzip
 import os
+import random
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -253,10 +256,37 @@ def test_archives_give_back_every_page_in_order(spark, monkeypatch):
         raw = (html or "").encode()
         revisit = html == large and number != 8
         digest = warc.hashlib.sha1(raw).hexdigest()
-        assert got[number] == (len(raw), digest, "revisit" if revisit else "response", 8 if revisit else None)
+        assert got[number][:4] == (len(raw), digest, "revisit" if revisit else "response", 8 if revisit else None)
     assert warc.capture_index(frame.limit(0)).count() == 0
 
 
+def test_a_record_is_fetched_by_its_index_entry_alone(spark, monkeypatch):
+    monkeypatch.setattr(warc, "PIECE_BYTES", 50)
+    noise = random.Random(1)
+    # Pages made up for the test: some compress well, some hardly; one has more than 16 MiB.
+    html = ["".join(chr(noise.randrange(32, 1000)) for _ in range(k * 37)) for k in range(40)] + ["big " * 5_000_000]
+    frame = spark.createDataFrame([(k, f"http://a.example/{k}", h) for k, h in enumerate(html)], "page_id long, url string, html string")
+    index = warc.capture_index(frame.coalesce(2)).collect()
+    assert len({r.archive for r in index}) == 2
+    for r in index:
+        with open(r.archive.removeprefix("file:"), "rb") as archive:
+            archive.seek(r.offset)
+            fields, block = warc.parse_record(gzip.decompress(archive.read(r.length)))
+        assert fields["WARC-Target-URI"] == f"http://a.example/{r.page_id}"
+        assert block.partition(b"\r\n\r\n")[2].decode() == html[r.page_id]
+    for name in {r.archive for r in index}:  # an archive as a whole is a gzip file as well
+        with gzip.open(name.removeprefix("file:")) as archive:
+            assert archive.read().count(b"WARC/1.1\r\n") == sum(r.archive == name for r in index)
+
+
+def test_archives_are_closed_by_size(monkeypatch):
+    monkeypatch.setattr(warc, "ARCHIVE_BYTES", 100)
+    batch = pa.RecordBatch.from_pydict({"value": [f"record {k}" for k in range(20)]})
+    archives = [a.as_py() + b"\0" for b in warc.archives_of([batch]) for a in b.column(0)]
+    assert len(archives) > 4 and max(map(len, archives)) < 150
+    assert [r for a in archives for _, _, r in warc.records(a)] == [f"record {k}".encode() for k in range(20)]
+
+
 def test_pages_without_a_number_and_with_huge_ones(spark):
     large = "x" * 2000
     pages = [(None, "a.b", large), (None, "a.b", large), (5, "a.b", large), (10**15, "a.b", "new"), (10**12, "a.b", "old"), (-3, "a.b", "")]

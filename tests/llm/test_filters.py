@@ -76,6 +76,21 @@ def test_rules_are_ordered_by_rejections_per_cost(spark):
     assert quality_rules.order_rules(docs.limit(0), [never])[0].rejected == 0
 
 
+def test_costly_rules_come_after_cheap_ones_that_reject_as_much(spark):
+    """The slow rule hashes each text hundreds of times and is measured as such, whatever its place."""
+    docs = rows(spark, [*["some plain words " * 20] * 300, *["short"] * 300, None])
+
+    def slowly(text, words):
+        turns = F.sequence(F.lit(1), F.lit(500))
+        return F.exists(turns, lambda k: F.sha2(F.concat(text, k.cast("string")), 512) == "") | (F.size(words) < 20)
+
+    slow = quality_rules.Rule("slow", lambda text, words: F.coalesce(slowly(text, words), F.lit(True)))
+    for rules in ([slow, quality_rules.TOO_SHORT], [quality_rules.TOO_SHORT, slow]):
+        first, second = quality_rules.order_rules(docs, rules)
+        assert (first.rule.name, second.rule.name) == ("too_short", "slow")
+        assert first.rejected == second.rejected and first.cost * 10 <= second.cost
+
+
 def test_quality_model_separates_held_out_texts(spark):
     rng = np.random.default_rng(1)
     words = ["the", "river", "walks", "under", "stone", "and", "light", "over", "a", "quiet", "field"]

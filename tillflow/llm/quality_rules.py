@@ -1,8 +1,8 @@
 """Rule-based quality filter: a short-circuit cascade ordered by rejections per unit of cost.
 
 Every rule is one built-in expression over a text and its words. The cascade first runs each
-rule alone on a bounded sample, taking its time and the share of texts it rejects, and then
-tests the rules in the order of rejections per second. A ``CASE`` expression stops at the
+rule alone on a bounded sample, taking its cost and the share of texts it rejects, and then
+tests the rules in the order of rejections per cost. A ``CASE`` expression stops at the
 first rule that fires, so costly rules only see texts that the cheap, selective ones let
 pass. The order never changes which texts are kept.
 
@@ -13,7 +13,7 @@ carried through unread, whatever their names.
 
 from __future__ import annotations
 
-import time
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -27,8 +27,12 @@ SPACE_CHARS = "\x20\x09\x0a\x0b\x0c\x0d"
 NON_SPACE = r"[^\x20\x09-\x0D]"
 WINDOW_WORDS = 8
 
-# Texts the cascade times its rules on. The sample decides the order of the rules only.
+# Texts the cascade times its rules on, and the bytes of the longest. The sample decides the order of
+# the rules only.
 SAMPLE_ROWS = 500
+SAMPLE_TEXT_BYTES = 100_000
+# Times that a rule is timed on each text; the fastest counts.
+REPEATS = 4
 
 
 def words_of(text: Column) -> Column:
@@ -127,16 +131,21 @@ STYLE_RULES = (SYMBOLS, SHOUTING, LONG_WORDS, SAME_LINES)
 
 @dataclass(frozen=True)
 class Measured:
-    """A rule with its time on the sample, in seconds, and the share of texts it rejects."""
+    """A rule with its mean time per text, in microseconds, and the share of texts it rejects."""
 
     rule: Rule
-    seconds: float
+    time: float
     rejected: float
 
+    @property
+    def cost(self) -> float:
+        """The time's order of magnitude, so that chance differences do not count."""
+        return 10.0 ** round(math.log10(max(self.time, 1.0)))
+
     @property
     def gain(self) -> float:
-        """Rejected share per second; a rule that rejected nothing comes after all others."""
-        return self.rejected / max(self.seconds, 1e-6)
+        """Rejected share per cost; a rule that rejected nothing comes after all others."""
+        return self.rejected / self.cost
 
 
 def order_rules(
@@ -145,26 +154,37 @@ def order_rules(
     """``rules`` by falling gain, each run alone on at most ``sample_rows`` texts.
 
     The texts come from the first files read, thinned at random, so the cost of the sample
-    does not grow with the table. Each rule runs twice and the faster run counts, which
-    leaves out the time to compile its expression.
+    does not grow with the table. One job takes all times, each from just before to just after
+    a rule judges a text, so that neither the start of a job nor the reading of texts counts.
     """
-    thinned = docs.select(F.col(text_col).alias("text")).sample(0.2, seed=7).limit(sample_rows)
-    # Taken through the driver, a bounded handful, so that a timing reads no files.
-    texts = docs.sparkSession.createDataFrame(thinned.collect(), "text string")
-    held = texts.withColumn("words", words_of(F.col("text"))).persist()
-    n = F.greatest(F.count(F.lit(1)), F.lit(1))
-    held.count()
-    measured = []
-    for rule in rules:
-        share = held.agg(F.count_if(rule.rejects(F.col("text"), F.col("words"))) / n)
-        runs = []
-        for _ in range(2):
-            began = time.perf_counter()
-            rejected = share.first()[0]
-            runs.append(time.perf_counter() - began)
-        measured.append(Measured(rule, min(runs), float(rejected)))
-    held.unpersist()
-    return sorted(measured, key=lambda m: (-m.gain, m.seconds, m.rule.name))
+    text = F.col(text_col)
+    short = F.coalesce(F.octet_length(text) <= SAMPLE_TEXT_BYTES, F.lit(True))
+    thinned = docs.where(short).select(text.alias("text")).sample(fraction=0.2, seed=7).limit(sample_rows)
+    # Taken through the driver, a bounded handful, so that all repeats see the same texts.
+    taken = [(place, row["text"]) for place, row in enumerate(thinned.collect())]
+    held = docs.sparkSession.createDataFrame(taken, "place int, text string")
+    # Repeated before the words are split off, and kept, so that no time includes the splitting.
+    turns = held.withColumn("turn", F.explode(F.sequence(F.lit(1), F.lit(REPEATS))))
+    ready = turns.withColumn("words", words_of(F.col("text"))).persist()
+
+    now = F.reflect(F.lit("java.lang.System"), F.lit("nanoTime")).cast("long")
+    # The fields of a struct are computed in their order.
+    judged = [
+        F.struct(now.alias("began"), rule.rejects(F.col("text"), F.col("words")).alias("rejects"), now.alias("ended"))
+        for rule in rules
+    ]
+    found = (
+        ready.select("place", F.array(*judged).alias("judged"))
+        .select("place", F.posexplode("judged").alias("rule", "run"))
+        .groupBy("rule", "place")
+        .agg(F.min(F.col("run.ended") - F.col("run.began")).alias("ns"), F.bool_or("run.rejects").alias("rejects"))
+        .groupBy("rule")
+        .agg((F.avg("ns") / 1000).alias("time"), F.avg(F.col("rejects").cast("int")).alias("rejected"))
+    )
+    results = {r["rule"]: (r["time"], r["rejected"]) for r in found.collect()}
+    ready.unpersist()
+    measured = [Measured(rule, *results.get(place, (0.0, 0.0))) for place, rule in enumerate(rules)]
+    return sorted(measured, key=lambda m: (-m.gain, m.cost, m.rule.name))
 
 
 def first_rejection(rules: Sequence[Rule], text: Column, words: Column) -> Column:

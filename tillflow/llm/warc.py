@@ -1,7 +1,9 @@
 """Web archives: writes pages as WARC records, reads them back and merges the captures into one index.
 
 A payload that several pages share is stored once, with the newest of them; the others become
-revisit records that refer to it. Reading gives one run of captures per archive, sorted by address
+revisit records that refer to it. Every record is a gzip member of its own, and its capture names the
+archive, offset and length, so that one page can be fetched without reading the rest of its archive.
+Reading gives one run of captures per archive, sorted by address
 and time. The runs are cut into ranges of the whole order, and each range merges its parts of
 the runs with a tree of losers, so the index as a whole lists every address's captures in order.
 
@@ -17,7 +19,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
-import io
+import zlib
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
@@ -28,10 +30,12 @@ from pyspark.sql import functions as F
 from tillflow.session import run_folder
 
 SHARED_BYTES = 1_000
-# Records per archive file, which is read back as a whole.
-ARCHIVE_RECORDS = 2_000
+# An archive, which is read back as a whole, is closed at the first record that fills it.
+ARCHIVE_BYTES = 32_000_000
 # Captures that one task merges.
 RANGE_CAPTURES = 500_000
+# Compressed bytes handed over at once; what lies behind the end of a record is handed over again.
+PIECE_BYTES = 16_384
 LAST_SECOND = 253_402_300_799
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 CAPTURE = pa.schema(
@@ -43,11 +47,14 @@ CAPTURE = pa.schema(
         ("payload_digest", pa.string()),
         ("record_type", pa.string()),
         ("refers_to", pa.int64()),
+        ("archive", pa.string()),
+        ("offset", pa.int64()),
+        ("length", pa.int64()),
     ]
 )
 CAPTURE_TYPES = (
     "url_key string, captured_at string, page_id long, payload_bytes long, payload_digest string, "
-    "record_type string, refers_to long"
+    "record_type string, refers_to long, archive string, offset long, length long"
 )
 
 
@@ -55,11 +62,28 @@ def record_id(page_id: Column) -> Column:
     return F.concat(F.lit("<urn:page:"), F.coalesce(page_id.cast("string"), F.lit("")), F.lit(">"))
 
 
-def write_archives(pages: DataFrame, folder: str) -> None:
-    """Write a record per row of ``pages`` (page_id, url, html) into compressed archives in ``folder``.
+def archives_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The records of ``batches``, compressed one by one and joined into archives."""
 
-    Each record is a line of text that ends with the two line breaks that close a WARC record.
-    """
+    def closed(members: list[bytes]) -> pa.RecordBatch:
+        # The text writer ends each file with a zero byte. A member ends with one too, the highest of
+        # its size, unless it has 16 MiB or more; then the byte is padding, which gzip allows.
+        return pa.RecordBatch.from_pydict({"archive": [b"".join(members).removesuffix(b"\0")]})
+
+    members, size = [], 0
+    for batch in batches:
+        for record in batch.column(0):
+            members.append(gzip.compress(record.as_py().encode(), mtime=0))
+            size += len(members[-1])
+            if size >= ARCHIVE_BYTES:
+                yield closed(members)
+                members, size = [], 0
+    if members:
+        yield closed(members)
+
+
+def write_archives(pages: DataFrame, folder: str) -> None:
+    """Write a record per row of ``pages`` (page_id, url, html) into compressed archives in ``folder``."""
     payload = F.coalesce("html", F.lit(""))
     measured = pages.select(
         F.col("page_id").cast("long").alias("page_id"),
@@ -98,25 +122,37 @@ def write_archives(pages: DataFrame, folder: str) -> None:
     body = F.when(revisit, "").otherwise(F.col("payload"))
     (
         measured.join(shared, "digest", "left")
-        .select(F.concat(head, F.lit("\r\n\r\n" + HTTP_HEAD), body).alias("value"))
-        .write.option("lineSep", "\r\n\r\n")
-        .option("compression", "gzip")
-        .option("maxRecordsPerFile", ARCHIVE_RECORDS)
+        .select(F.concat(head, F.lit("\r\n\r\n" + HTTP_HEAD), body, F.lit("\r\n\r\n")).alias("record"))
+        .mapInArrow(archives_of, "archive binary")
+        .select(F.col("archive").cast("string"))
+        .write.option("lineSep", "\0")
+        .option("maxRecordsPerFile", 1)
         .text(f"{folder}/archives")
     )
 
 
-def records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """The header fields and the block of each record in a compressed archive."""
-    with io.BufferedReader(gzip.GzipFile(fileobj=io.BytesIO(archive))) as stream:
-        while stream.readline():
-            fields = {}
-            while line := stream.readline().rstrip(b"\r\n"):
-                name, _, value = line.decode().partition(": ")
-                fields[name] = value
-            block = stream.read(int(fields["Content-Length"]))
-            stream.read(4)
-            yield fields, block
+def parse_record(record: bytes) -> tuple[dict[str, str], bytes]:
+    """The header fields and the block of an uncompressed record."""
+    head, _, rest = record.partition(b"\r\n\r\n")
+    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
+    return fields, rest[: int(fields["Content-Length"])]
+
+
+def records(archive: bytes) -> Iterator[tuple[int, int, bytes]]:
+    """Offset, length and uncompressed bytes of each record in an archive."""
+    start, left = 0, memoryview(archive)
+    while start < len(left) and left[start]:
+        member = zlib.decompressobj(wbits=31)
+        parts, end = [], start
+        while not member.eof:
+            piece = left[end : end + PIECE_BYTES]
+            if not piece:
+                raise ValueError(f"the record at {start} is cut off")
+            parts.append(member.decompress(piece))
+            end += len(piece)
+        end -= len(member.unused_data)
+        yield start, end - start, b"".join(parts)
+        start = end
 
 
 def url_key(url: str) -> str:
@@ -137,7 +173,7 @@ def place(row: Sequence) -> tuple:
 
 
 def capture(fields: dict[str, str], block: bytes) -> tuple:
-    """A record as a row of the index; a stored payload is measured and digested anew."""
+    """A record as a row of the index, without its place; a stored payload is measured and digested anew."""
     size, digest = int(fields["X-Payload-Length"]), fields["WARC-Payload-Digest"].removeprefix("sha1:")
     if fields["WARC-Type"] == "response":
         payload = block.partition(b"\r\n\r\n")[2]
@@ -165,11 +201,15 @@ def read_runs(spark: SparkSession, folder: str) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for archive in batch.column(0):
-                yield batch_of(sorted((capture(*r) for r in records(archive.as_py())), key=place))
-
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(f"{folder}/archives")
-    return files.select("content").mapInArrow(read, CAPTURE_TYPES)
+            for name, archive in zip(*batch.columns, strict=True):
+                run = (
+                    (*capture(*parse_record(record)), name.as_py(), offset, length)
+                    for offset, length, record in records(archive.as_py())
+                )
+                yield batch_of(sorted(run, key=place))
+
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(f"{folder}/archives")
+    return files.select("path", "content").mapInArrow(read, CAPTURE_TYPES)
 
 
 def merged(runs: Sequence[Sequence[tuple]]) -> Iterator[tuple]:
