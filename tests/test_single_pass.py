@@ -7,7 +7,9 @@ import re
 import pytest
 
 from tillflow.operators import pos_decode as pd_
+from tillflow.operators.accounting import receipt_lines
 from tillflow.plans import gateway, pos
+from tillflow.session import tasks_for
 from tillflow.sources.tables import Tables
 
 
@@ -46,3 +48,16 @@ def test_a_page_reads_only_the_ranges_that_hold_it(spark, small, tmp_path):
     one = gateway.page_terminal_log(spark, "no tables here", page_size=20, page=2, base=base)
     assert one.count() == 20 < everything
     assert re.search(r"PartitionFilters: \[[^\]]*_chunk#\d+ (IN|=)", plan_of(one))
+
+
+def test_discounts_and_fees_are_summed_in_tasks_of_bounded_size(spark, small):
+    t = Tables(spark, small)
+    lines = receipt_lines(t.pos_orders, t.pos_lines, t.pos_payments, "2024-01-01", "2026-01-01")
+    # Partitions of a given number are not merged, however well their rows compress.
+    assert plan_of(lines).count("REPARTITION_BY_NUM") >= 4
+
+
+def test_more_rows_get_more_tasks(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert tasks_for(spark.range(10)) == cores
+    assert tasks_for(spark.range(100 * cores), rows=10) > 10 * cores

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.core import PACIFIC, as_money, local_date, local_text
 from tillflow.operators.pos_reports import latest_orders, latest_payments, period
+from tillflow.session import tasks_for
 
 TAX_TYPE = "map<string,struct<name:string,taxTotalAmount:string>>"
 TAX_LIST_TYPE = "array<struct<name:string,taxTotalAmount:string>>"
@@ -46,6 +47,8 @@ def receipt_lines(orders: DataFrame, lines: DataFrame, payments: DataFrame, from
     """
     o = latest_orders(orders.where(F.length(F.trim("order_uuid")) > 0)).where(period("ordered_at", from_ts, to_ts))
     ids = o.select("order_id")
+    tasks = tasks_for(lines)
+    spread_ids = ids.repartition(tasks, "order_id")
     ln = lines.join(ids, "order_id", "left_semi")
     parents = ln.where(F.col("parent_line_id").isNull())
     pq = F.greatest(F.col("qty"), F.lit(1))
@@ -63,7 +66,8 @@ def receipt_lines(orders: DataFrame, lines: DataFrame, payments: DataFrame, from
         F.round(F.col("price") * F.col("_pq"), 2).alias("amount"),
         F.when(F.coalesce("taxable", F.lit(False)), "TAX").otherwise("NON").alias("tax_code"),
     )
-    disc = ln.groupBy("order_id").agg(F.sum(F.col("discount") * F.col("qty")).alias("_d")).where("_d > 0").select(
+    discounted = lines.select("order_id", "discount", "qty").repartition(tasks, "order_id").join(spread_ids, "order_id", "left_semi")
+    disc = discounted.groupBy("order_id").agg(F.sum(F.col("discount") * F.col("qty")).alias("_d")).where("_d > 0").select(
         "order_id", F.lit(20).alias("k1"), F.lit(0).cast("bigint").alias("k2"), F.lit(0).cast("bigint").alias("k3"),
         F.lit("discount").alias("kind"), F.lit("Discount").alias("name"), F.lit(1).alias("qty"),
         (-F.col("_d")).alias("amount"), F.lit("NON").alias("tax_code"),
@@ -77,7 +81,10 @@ def receipt_lines(orders: DataFrame, lines: DataFrame, payments: DataFrame, from
         F.lit("tax").alias("kind"), F.lit("Tax").alias("name"), F.lit(1).alias("qty"), F.col("tax").alias("amount"),
         F.lit("NON").alias("tax_code"),
     )
-    pay = latest_payments(payments).join(ids, "order_id", "left_semi").groupBy("order_id").agg(
+    paid = payments.where(F.col("order_id").isNotNull()).select(
+        "order_id", "payment_id", "payment_uuid", "last_mod", "fee", "tip"
+    ).repartition(tasks, "order_id").join(spread_ids, "order_id", "left_semi")
+    pay = latest_payments(paid).groupBy("order_id").agg(
         F.sum("fee").alias("_fee"), F.sum("tip").alias("_tip")
     )
     fee = pay.where("_fee > 0").select(
