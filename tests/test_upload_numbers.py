@@ -8,7 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillflow.functions.core import derived_id
-from tillflow.plans import pos
+from tillflow.operators import pos_decode as pd_
+from tillflow.operators import pos_merge as pm
+from tillflow.plans import pos, streams
+from tillflow.sources.tables import Tables
 
 FAR = 10**15
 
@@ -41,3 +44,9 @@ def test_payments_are_merged(spark, small, far):
     merged = pos.ingest_payments(spark, far)
     assert merged.select("payment_id").distinct().count() == merged.count()
     assert but(merged, "payment_id") == but(pos.ingest_payments(spark, small), "payment_id")
+
+
+def test_orders_are_merged(spark, small, far):
+    merged = pos.upsert_orders(spark, far)
+    assert merged.select("order_id").distinct().count() == merged.count()
+    assert but(merged, "order_id") == but(pos.upsert_orders(spark, small), "order_id")
