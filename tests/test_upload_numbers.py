@@ -50,3 +50,10 @@ def test_orders_are_merged(spark, small, far):
     merged = pos.upsert_orders(spark, far)
     assert merged.select("order_id").distinct().count() == merged.count()
     assert but(merged, "order_id") == but(pos.upsert_orders(spark, small), "order_id")
+
+
+def test_missing_orders_are_created(spark, small, far):
+    t = Tables(spark, small)
+    sent = pd_.extract_orders(pd_.decode_pos_payloads(t.pos_log), with_line_flag=True)
+    expected = but(pm.reconcile_orders(t.pos_orders, sent), "seq", "lines_from")
+    assert but(pos.reconcile_orders(spark, far), "seq", "lines_from") == expected
