@@ -57,3 +57,10 @@ def test_missing_orders_are_created(spark, small, far):
     sent = pd_.extract_orders(pd_.decode_pos_payloads(t.pos_log), with_line_flag=True)
     expected = but(pm.reconcile_orders(t.pos_orders, sent), "seq", "lines_from")
     assert but(pos.reconcile_orders(spark, far), "seq", "lines_from") == expected
+
+
+def test_payments_are_replayed(spark, small, far):
+    t = Tables(spark, small)
+    sent = pd_.extract_payments(pd_.decode_pos_payloads(t.pos_log))
+    expected = but(pm.reconcile_payments(sent, t.pos_payments, t.pos_orders), "seq")
+    assert but(pos.reconcile_payments(spark, far), "seq") == expected
