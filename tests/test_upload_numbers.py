@@ -64,3 +64,14 @@ def test_payments_are_replayed(spark, small, far):
     sent = pd_.extract_payments(pd_.decode_pos_payloads(t.pos_log))
     expected = but(pm.reconcile_payments(sent, t.pos_payments, t.pos_orders), "seq")
     assert but(pos.reconcile_payments(spark, far), "seq") == expected
+
+
+@pytest.fixture(scope="module")
+def written(spark, far) -> dict[str, int]:
+    """The number of rows of each table that the whole register job writes."""
+    return {r["table_name"]: r["rows"] for r in pos.ingest_pos_uploads(spark, far).collect()}
+
+
+def test_the_whole_register_job_keeps_what_is_stored(spark, small, written):
+    t = Tables(spark, small)
+    assert written["orders"] >= t.pos_orders.count() and written["payments"] >= t.pos_payments.count()
