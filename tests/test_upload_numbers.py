@@ -75,3 +75,8 @@ def written(spark, far) -> dict[str, int]:
 def test_the_whole_register_job_keeps_what_is_stored(spark, small, written):
     t = Tables(spark, small)
     assert written["orders"] >= t.pos_orders.count() and written["payments"] >= t.pos_payments.count()
+
+
+def test_arriving_uploads_are_merged_as_in_one_go(spark, far, written):
+    ids = streams.stream_pos_ingest(spark, far).select("payment_id")
+    assert ids.count() == ids.distinct().count() == written["payments"]
