@@ -50,3 +50,11 @@ def _ingested_at_once(spark, root):
     t = Tables(spark, root)
     decoded = pd_.decode_pos_payloads(t.pos_log)
     return pos.merge_uploads(t, decoded, run_folder(spark, "at-once"))["payments"]
+
+
+def test_a_log_in_more_files_is_not_read_in_more_batches(spark, small, tmp_path):
+    log = Tables(spark, small).gateway_log
+    few = sm.land_by_month(log.coalesce(1), str(tmp_path), "few")
+    many = sm.land_by_month(log.repartition(8), str(tmp_path), "many")
+    assert sm.files_per_batch(spark, few) == sm.MONTHS_PER_BATCH
+    assert sm.files_per_batch(spark, many) > 4 * sm.MONTHS_PER_BATCH

@@ -21,9 +21,9 @@ from tillflow.sources.commits import written_once
 from tillflow.sources.tables import TABLE_SCHEMAS, Tables
 from tillflow.streaming import jobs as sj
 
-# Landed files (arrival months) read per micro-batch: several batches still run,
+# Arrival months' worth of landed files read per micro-batch: several batches still run,
 # so rows arriving late cross batch boundaries, without one batch per file.
-FILES_PER_BATCH = 4
+MONTHS_PER_BATCH = 4
 
 
 def land_by_month(df: DataFrame, folder: str, name: str, time_col: str = "received_at") -> str:
@@ -38,9 +38,20 @@ def land_by_month(df: DataFrame, folder: str, name: str, time_col: str = "receiv
     return written_once(df.sparkSession, f"{folder}/{name}", landed.parquet)
 
 
+def files_per_batch(spark: SparkSession, landed: str) -> int:
+    """As many files of the folder ``landed`` as hold ``MONTHS_PER_BATCH`` months.
+
+    Every batch rewrites the stored days that its rows fall in, and a large log has many files per month. With a
+    fixed number of files, the same days would be rewritten more often the larger the log is.
+    """
+    files = spark.read.schema("arrival_month string").parquet(landed).inputFiles()
+    months = {f.rsplit("/", 2)[1] for f in files}
+    return MONTHS_PER_BATCH * max(1, -(-len(files) // max(1, len(months))))
+
+
 def _stream(spark: SparkSession, path: str, name: str) -> DataFrame:
     schema = TABLE_SCHEMAS[name] + ", arrival_month string"
-    return sj.log_stream(spark, path, "*.parquet", schema, FILES_PER_BATCH).drop("arrival_month")
+    return sj.log_stream(spark, path, "*.parquet", schema, files_per_batch(spark, path)).drop("arrival_month")
 
 
 def stream_gateway_dedup(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
@@ -69,7 +80,7 @@ def _txn_landing(spark: SparkSession, t: Tables, base: str) -> str:
 
 def _txn_stream(spark: SparkSession, path: str) -> DataFrame:
     schema = TABLE_SCHEMAS["gateway_txns"] + ", received_at timestamp, arrival_month string"
-    return sj.log_stream(spark, path, "*.parquet", schema, FILES_PER_BATCH).drop("arrival_month", "received_at")
+    return sj.log_stream(spark, path, "*.parquet", schema, files_per_batch(spark, path)).drop("arrival_month", "received_at")
 
 
 def stream_daily_stats(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
