@@ -8,6 +8,7 @@ import pytest
 
 from tillflow.operators import pos_decode as pd_
 from tillflow.operators.accounting import receipt_lines
+from tillflow.operators.upload_links import line_details
 from tillflow.plans import gateway, pos
 from tillflow.session import tasks_for
 from tillflow.sources.tables import Tables
@@ -21,6 +22,12 @@ def test_lines_and_modifiers_come_from_one_scan(spark, small):
     assert plan_of(pos.extract_order_lines(spark, small)).count("FileScan") == 1
 
 
+def test_lines_are_completed_from_one_scan_of_the_log(spark, small):
+    t = Tables(spark, small)
+    completed = line_details(pd_.decode_pos_payloads(t.pos_log), t.terminals, t.menu_parts, t.catalog)
+    assert plan_of(completed).count("pos_log.parquet") == 1
+
+
 def test_the_upload_summary_and_its_quarantine_share_one_parse(spark, small):
     assert "from_json" not in plan_of(pos.decode_pos_payloads(spark, small))
 
