@@ -64,6 +64,12 @@ def test_discounts_and_fees_are_summed_in_tasks_of_bounded_size(spark, small):
     assert plan_of(lines).count("REPARTITION_BY_NUM") >= 4
 
 
+def test_modifiers_meet_their_parents_in_tasks_of_bounded_size(spark, small):
+    t = Tables(spark, small)
+    plan = plan_of(receipt_lines(t.pos_orders, t.pos_lines, t.pos_payments, "2024-01-01", "2026-01-01"))
+    assert set(re.findall(r"hashpartitioning\(parent_line_id#\d+L, \d+\), (\w+)", plan)) == {"REPARTITION_BY_NUM"}
+
+
 def test_more_rows_get_more_tasks(spark):
     cores = spark.sparkContext.defaultParallelism
     assert tasks_for(spark.range(10)) == cores

@@ -46,10 +46,9 @@ def receipt_lines(orders: DataFrame, lines: DataFrame, payments: DataFrame, from
     price is the rounded amount over qty; the code is TAX for taxable items.
     """
     o = latest_orders(orders.where(F.length(F.trim("order_uuid")) > 0)).where(period("ordered_at", from_ts, to_ts))
-    ids = o.select("order_id")
     tasks = tasks_for(lines)
-    spread_ids = ids.repartition(tasks, "order_id")
-    ln = lines.join(ids, "order_id", "left_semi")
+    spread_ids = o.select("order_id").repartition(tasks, "order_id")
+    ln = lines.repartition(tasks, "order_id").join(spread_ids, "order_id", "left_semi")
     parents = ln.where(F.col("parent_line_id").isNull())
     pq = F.greatest(F.col("qty"), F.lit(1))
     item_rows = parents.select(
@@ -58,16 +57,17 @@ def receipt_lines(orders: DataFrame, lines: DataFrame, payments: DataFrame, from
         F.round(F.col("price") * pq, 2).alias("amount"),
         F.when(F.coalesce("taxable", F.lit(False)), "TAX").otherwise("NON").alias("tax_code"),
     )
-    parent_qty = parents.select(F.col("line_id").alias("parent_line_id"), pq.alias("_pq"))
-    mods = ln.where(F.col("parent_line_id").isNotNull() & (F.col("price") != 0)).join(parent_qty, "parent_line_id")
+    parent_qty = parents.select(F.col("line_id").alias("parent_line_id"), pq.alias("_pq")).repartition(tasks, "parent_line_id")
+    mods = ln.where(F.col("parent_line_id").isNotNull() & (F.col("price") != 0)).select(
+        "order_id", "line_id", "parent_line_id", "description", "price", "taxable"
+    ).repartition(tasks, "parent_line_id").join(parent_qty, "parent_line_id")
     mod_rows = mods.select(
         "order_id", F.lit(10).alias("k1"), F.col("parent_line_id").alias("k2"), F.col("line_id").alias("k3"),
         F.lit("modifier").alias("kind"), F.col("description").alias("name"), F.lit(1).alias("qty"),
         F.round(F.col("price") * F.col("_pq"), 2).alias("amount"),
         F.when(F.coalesce("taxable", F.lit(False)), "TAX").otherwise("NON").alias("tax_code"),
     )
-    discounted = lines.select("order_id", "discount", "qty").repartition(tasks, "order_id").join(spread_ids, "order_id", "left_semi")
-    disc = discounted.groupBy("order_id").agg(F.sum(F.col("discount") * F.col("qty")).alias("_d")).where("_d > 0").select(
+    disc = ln.groupBy("order_id").agg(F.sum(F.col("discount") * F.col("qty")).alias("_d")).where("_d > 0").select(
         "order_id", F.lit(20).alias("k1"), F.lit(0).cast("bigint").alias("k2"), F.lit(0).cast("bigint").alias("k3"),
         F.lit("discount").alias("kind"), F.lit("Discount").alias("name"), F.lit(1).alias("qty"),
         (-F.col("_d")).alias("amount"), F.lit("NON").alias("tax_code"),
