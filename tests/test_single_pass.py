@@ -28,6 +28,27 @@ def test_lines_are_completed_from_one_scan_of_the_log(spark, small):
     assert plan_of(completed).count("pos_log.parquet") == 1
 
 
+@pytest.mark.parametrize(
+    "extract", [pd_.extract_orders, pd_.extract_payments, pd_.extract_itemdata, pd_.extract_order_lines]
+)
+def test_no_filter_parses_uploads_once_more(spark, small, extract):
+    plan = plan_of(extract(pd_.decode_pos_payloads(Tables(spark, small).pos_log)))
+    assert not re.search(r"Filter .*(from_json|parseJson)", plan)
+
+
+def test_uploads_that_do_not_parse_have_no_elements(spark):
+    # Made up for the test: one upload with an empty and a missing section, and one cut off in the middle.
+    sent = [(1, "A", '{"termId":"A","orders":[{"id":1},null],"payments":[]}'), (2, "A", '{"orders":[{"id":1}')]
+    log = spark.createDataFrame(sent, "seq bigint, serial string, content string").selectExpr(
+        "*", "timestamp_seconds(0) AS received_at"
+    )
+    decoded = pd_.decode_pos_payloads(log)
+    assert [r["ok"] for r in decoded.orderBy("seq").collect()] == [True, False]
+    found = pd_.extract_orders(decoded).select("seq", "pos", "order_ref").orderBy("pos").collect()
+    assert [tuple(r) for r in found] == [(1, 0, 1), (1, 1, None)]
+    assert pd_.extract_payments(decoded).count() == pd_.extract_itemdata(decoded).count() == 0
+
+
 def test_the_upload_summary_and_its_quarantine_share_one_parse(spark, small):
     assert "from_json" not in plan_of(pos.decode_pos_payloads(spark, small))
 
