@@ -8,6 +8,7 @@ import pytest
 
 from tillflow.operators import pos_decode as pd_
 from tillflow.operators.accounting import receipt_lines
+from tillflow.operators.pos_merge import replacing_lines
 from tillflow.operators.upload_links import line_details
 from tillflow.plans import gateway, pos
 from tillflow.session import tasks_for
@@ -95,3 +96,10 @@ def test_more_rows_get_more_tasks(spark):
     cores = spark.sparkContext.defaultParallelism
     assert tasks_for(spark.range(10)) == cores
     assert tasks_for(spark.range(100 * cores), rows=10) > 10 * cores
+
+
+def test_lines_are_reduced_to_their_last_upload_before_they_meet_orders(spark, small):
+    t = Tables(spark, small)
+    lines = pd_.extract_order_lines(pd_.decode_pos_payloads(t.pos_log), with_order_uuid=True)
+    plan = replacing_lines(t.pos_orders, lines, t.terminals)._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Aggregate \[_ou#\d+, serial#\d+\]", plan)
