@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillflow.operators import pos_decode as pd_
-from tillflow.plans import pos
+from tillflow.plans import pos, streams
 from tillflow.session import run_folder
 from tillflow.sources.tables import Tables
 
@@ -37,3 +37,7 @@ def test_the_batch_job_merges_the_readable_uploads(spark, twins, payments):
     t = Tables(spark, twins)
     merged = pos.merge_uploads(t, pd_.decode_pos_payloads(t.pos_log), run_folder(spark, "twins"))["payments"]
     assert sorted(map(str, merged.collect())) == payments
+
+
+def test_the_stream_merges_the_readable_uploads(spark, twins, payments):
+    assert sorted(map(str, streams.stream_pos_ingest(spark, twins).collect())) == payments

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.core import utc_date
 from tillflow.operators import tenants as tn
-from tillflow.plans.pos import merge_uploads
+from tillflow.plans.pos import merge_judged
 from tillflow.session import run_folder
 from tillflow.sources.commits import written_once
 from tillflow.sources.tables import TABLE_SCHEMAS, Tables
@@ -127,5 +127,5 @@ def stream_pos_ingest(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     base = run_folder(spark, "stream_pos_ingest")
     landed = land_by_month(t.pos_log, base, "landing")
-    arrived = sj.stream_pos_uploads(spark, _stream(spark, landed, "pos_log"), f"{base}/stream")
-    return merge_uploads(t, arrived, f"{base}/tables")["payments"]
+    arrived = sj.stream_pos_uploads(spark, _stream(spark, landed, "pos_log"), t.terminals, f"{base}/stream")
+    return merge_judged(t, arrived, f"{base}/tables")["payments"]

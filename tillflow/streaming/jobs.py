@@ -233,8 +233,8 @@ def stream_upload_bursts(spark: SparkSession, streams: list[DataFrame], out: str
 
 # Register uploads -> clean tables -----------------------------------------
 
-def stream_pos_uploads(spark: SparkSession, pos_stream_df: DataFrame, out: str) -> DataFrame:
-    """All register uploads that have arrived, decoded once each.
+def stream_pos_uploads(spark: SparkSession, pos_stream_df: DataFrame, terminals: DataFrame, out: str) -> DataFrame:
+    """All register uploads that have arrived, decoded and judged once each (see ``with_rejection``).
 
     Each batch is parsed and written under its batch id, so a batch replayed after a restart
     replaces its own rows. How uploads were batched leaves no trace in the table.
@@ -242,7 +242,8 @@ def stream_pos_uploads(spark: SparkSession, pos_stream_df: DataFrame, out: str)
     decoded = f"{out}/decoded"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        pd_.decode_pos_payloads(batch).write.mode("overwrite").parquet(f"{decoded}/batch={batch_id}")
+        judged = pd_.with_rejection(pd_.decode_pos_payloads(batch), terminals)
+        judged.write.mode("overwrite").parquet(f"{decoded}/batch={batch_id}")
 
     _run(pos_stream_df.writeStream.foreachBatch(per_batch), f"{out}/checkpoint")
     return spark.read.parquet(decoded).drop("batch")
