@@ -103,3 +103,10 @@ def test_lines_are_reduced_to_their_last_upload_before_they_meet_orders(spark, s
     lines = pd_.extract_order_lines(pd_.decode_pos_payloads(t.pos_log), with_order_uuid=True)
     plan = replacing_lines(t.pos_orders, lines, t.terminals)._jdf.queryExecution().optimizedPlan().toString()
     assert re.search(r"Aggregate \[_ou#\d+, serial#\d+\]", plan)
+
+
+def test_payments_are_replayed_without_parsing_lines(spark, small, monkeypatch):
+    written, write = [], pos.write_table
+    monkeypatch.setattr(pos, "write_table", lambda df, path: written.extend(df.columns) or write(df, path))
+    pos.reconcile_payments(spark, small)
+    assert "payments" in written and "items" not in written
