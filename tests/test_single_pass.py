@@ -10,8 +10,9 @@ from tillflow.operators import pos_decode as pd_
 from tillflow.operators.accounting import receipt_lines
 from tillflow.operators.pos_merge import replacing_lines
 from tillflow.operators.upload_links import line_details
-from tillflow.plans import gateway, pos
+from tillflow.plans import gateway, pos, streams
 from tillflow.session import tasks_for
+from tillflow.sources.commits import PartitionedTables
 from tillflow.sources.tables import Tables
 
 
@@ -110,3 +111,17 @@ def test_payments_are_replayed_without_parsing_lines(spark, small, monkeypatch):
     monkeypatch.setattr(pos, "write_table", lambda df, path: written.extend(df.columns) or write(df, path))
     pos.reconcile_payments(spark, small)
     assert "payments" in written and "items" not in written
+
+
+def test_stored_days_are_shuffled_once_to_be_merged_and_written(spark, small, monkeypatch):
+    plans, write = [], PartitionedTables._write
+
+    def watched(tables, table, rows, part):
+        if table == "txns":
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(tables, table, rows, part)
+
+    monkeypatch.setattr(PartitionedTables, "_write", watched)
+    streams.stream_backfill(spark, small)
+    shuffles = [re.findall(r"hashpartitioning\((\w+)#", p) for p in plans]
+    assert len(shuffles) > 1 and all(keys == ["_part"] for keys in shuffles)

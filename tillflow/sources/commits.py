@@ -101,17 +101,24 @@ class PartitionedTables:
         folders = [f for part in (held if parts is None else parts) for f in held.get(part, [])]
         return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
 
+    def gathered(self, rows: DataFrame, part: str) -> DataFrame:
+        """``rows`` with their partition by column ``part`` as ``_part``, each partition in one task.
+
+        Rows that are then grouped by ``_part`` and further keys are not shuffled again, neither for that nor
+        to be written.
+        """
+        # Small partitions are many small files. A fixed number of tasks keeps the optimizer from
+        # giving all of them to one.
+        tasks = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), self.spark.sparkContext.defaultParallelism)
+        named = F.coalesce(F.col(part).cast("string"), F.lit("none"))
+        return rows.withColumn("_part", named).repartition(tasks, "_part")
+
     def _write(self, table: str, rows: DataFrame, part: str) -> dict[str, str]:
         """Write ``rows`` with a folder per value of ``part``; the folder of each value."""
         folder = f"{self.base}/{table}/{uuid.uuid4().hex}"
-        named = F.coalesce(F.col(part).cast("string"), F.lit("none"))
-        # Small partitions are many small files. A fixed number of tasks keeps the optimizer from
-        # giving all of them to one. Nobody reads the folder before its commit, so the tasks may
-        # put their files in place themselves.
-        tasks = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), self.spark.sparkContext.defaultParallelism)
+        # Nobody reads the folder before its commit, so the tasks may put their files in place themselves.
         (
-            rows.withColumn("_part", named)
-            .repartition(tasks, "_part")
+            (rows if "_part" in rows.columns else self.gathered(rows, part))
             .write.partitionBy("_part")
             .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
             .parquet(folder)

@@ -132,9 +132,11 @@ def stream_backfill(spark: SparkSession, log_stream_df: DataFrame, stored: DataF
         )
 
     def combine(d: DataFrame) -> DataFrame:
+        # A key lies within one day, so the rows of a day are shuffled once, to be merged and written.
         rank = F.struct(F.col("last_mod"), F.col("_stored"), -F.col("seq"))
         held = F.struct(*[c for c in d.columns if c not in ge.SYNC_KEY])
-        return d.groupBy(*ge.SYNC_KEY).agg(F.max_by(held, rank).alias("w")).select(*ge.SYNC_KEY, "w.*")
+        days = tables.gathered(d, "day").groupBy("_part", *ge.SYNC_KEY)
+        return days.agg(F.max_by(held, rank).alias("w")).select("_part", *ge.SYNC_KEY, "w.*")
 
     if not tables.number:
         tables.replace("txns", combine(keyed(stored, 1)), "day")
