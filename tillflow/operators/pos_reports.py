trace_orders: drop stored text that no request searches before shuffling it

Symptom: trace_orders shuffled more than twice the size of the tables it reads, most of it pieces of stored order UUIDs that match nothing.
Evidence: On the tenfold tables (0.04 GB) the search for near matches wrote 47 of 105 MB, 3,989,211 pieces for 1,194 unmatched requests; the requests were also made distinct three times.
Fix: Pieces whose hash no unmatched request shares are dropped where they are made, against a broadcast list of at most 262,144 hash values. The searched lengths come from the requests without a join, and hits and misses share one shuffle of the requests.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 320 -> 248 s, shuffle 0.88 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 336 -> 302 MB; at 6 GB of input CPU 970 -> 646 s, shuffle 6.55 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 1.13 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 338 -> 238 s, shuffle 0.88 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 336 -> 302 MB.

@@ -409,35 +409,47 @@ def sync_high_water_marks(
     )
 
 
+# Hash values (a power of two) by which trace_orders sorts out stored text before its near-match
+# join. They bound the broadcast list of searched values, however many requests have no match.
+PROBE_SLOTS = 1 << 18
+
+
 def trace_orders(requests: DataFrame, orders: DataFrame, lines: DataFrame, payments: DataFrame) -> DataFrame:
     """For requested order UUIDs (column ``uuid``): tenant and child counts of each match;
     for a miss, up to 10 order ids whose UUID contains its first 8 characters, or
     all of a shorter request.
 
     The near-match search is an equi join on windows of every stored UUID, as long as
-    the searched beginnings (at most eight lengths), so it never compares all pairs.
+    the searched beginnings (at most eight lengths), so it never compares all pairs. Windows
+    whose hash no searched beginning shares are dropped before the join moves any rows.
     """
-    req = requests.select(F.col("uuid")).where(F.col("uuid").isNotNull()).distinct().withColumn("_ru", F.lower("uuid"))
+    # The same rows and columns feed the search for hits and for misses, so they are shuffled once.
+    req = requests.select("uuid").where(F.lower("uuid").isNotNull()).distinct()
     o = orders.where(F.length("order_uuid") > 0).select("order_id", "terminal_id", F.lower("order_uuid").alias("_ru"))
+    same = F.lower("uuid") == F.col("_ru")
     lc = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("lines"))
     pc = payments.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.count(F.lit(1)).alias("payments"))
-    hits = req.join(o, "_ru").join(lc, "order_id", "left").join(pc, "order_id", "left").select(
+    hits = req.join(o, same).join(lc, "order_id", "left").join(pc, "order_id", "left").select(
         "uuid", "order_id", "terminal_id",
         F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
         F.coalesce("payments", F.lit(0)).cast("bigint").alias("payments"),
         F.lit(None).cast("array<bigint>").alias("candidates"),
     )
-    misses = req.join(o.select("_ru").distinct(), "_ru", "left_anti").withColumn("_probe", F.substring("_ru", 1, 8))
-    widths = [r[0] for r in misses.select(F.length("_probe")).distinct().collect() if r[0]]
+    probe = F.substring(F.lower("uuid"), 1, 8)
+    misses = req.join(o.select("_ru").distinct(), same, "left_anti").withColumn("_probe", probe)
+    # The lengths of all requests hold those of the misses and need no join.
+    widths = [r[0] for r in requests.select(F.length(probe)).distinct().collect() if r[0]]
 
     def pieces(width: int):
         places = F.sequence(F.lit(1), F.greatest(F.length("_ru") - (width - 1), F.lit(1)))
         return F.transform(places, lambda i: F.substring(F.col("_ru"), i, F.lit(width)))
 
     parts = [pieces(width) for width in widths]
+    slot = F.xxhash64("_probe").bitwiseAND(F.lit(PROBE_SLOTS - 1)).alias("_slot")
+    searched = F.broadcast(misses.select(slot).distinct())
     windows = o.select(
         "order_id", F.explode(F.array_distinct(F.concat(F.array().cast("array<string>"), *parts))).alias("_probe")
-    )
+    ).select("order_id", "_probe", slot).join(searched, "_slot", "left_semi").drop("_slot")
     # The ten smallest candidates per miss are kept before collecting, so a probe
     # that matches many orders never builds a large array.
     pairs = misses.join(windows, "_probe", "left").select("uuid", "order_id").distinct()
