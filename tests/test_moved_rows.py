@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
 from tillflow.operators import pos_reports as pr
 from tillflow.plans import pos
 
@@ -27,3 +29,31 @@ def test_stored_text_that_no_traced_order_searches_is_dropped_where_it_is_made(s
     made = next(i for i, step in enumerate(steps) if "Generate explode" in step)
     dropped = max(i for i, step in enumerate(steps[:made]) if re.search(r"Join \[_slot.* LeftSemi", step))
     assert not any("Exchange" in step for step in steps[dropped:made])
+
+
+def test_order_details_with_repeated_and_stray_rows(spark):
+    lines = [
+        (10, None, 1, "tea", 2, 3, 1), (11, None, 1, "pie", 1, 5, 0), (11, None, 1, "pie", 1, 5, 0),
+        (20, 10, 1, "milk", 1, 0, 9), (21, 10, 7, "ice", 1, 1, 9), (22, 99, 1, "lost", 1, 1, 9),
+        (12, None, None, "no order", 1, 1, 1), (None, None, 2, "no id", 1, 1, None),
+    ]
+    payments = [(1, "p", 1, 5, 6, "CASH"), (2, "P", 1, 6, 7, "gift"), (3, None, 1, 1, 1, None), (4, "q", None, 1, 1, "CASH")]
+    found = pr.order_details(
+        spark.createDataFrame([(1,), (2,), (3,), (3,)], "order_id long"),
+        spark.createDataFrame(lines, "line_id long, parent_line_id long, order_id long, description string, "
+                              "qty int, price int, discount int").selectExpr(
+            "* except (price, discount)", "cast(price as decimal(12,2)) price", "cast(discount as decimal(12,2)) discount"),
+        spark.createDataFrame(payments, "payment_id long, payment_uuid string, order_id long, last_mod long, "
+                              "total int, tender_code string").withColumn("total", F.col("total").cast("decimal(12,2)")),
+    )
+    pie = (11, "pie", 1, 5, [])
+    assert sorted(map(tuple, found.collect())) == [
+        (1, 2, [(10, "tea", 2, 3, [(20, "milk", 0), (21, "ice", 1)]), pie, pie], [(2, 7, "gift"), (3, 1, "card")]),
+        (2, 0, [(None, "no id", 1, 1, [])], []), (3, 0, [], []), (3, 0, [], []),
+    ]
+
+
+def test_order_lines_are_shuffled_as_rows_and_not_as_lists(spark, small):
+    steps = pos.order_details(spark, small)._jdf.queryExecution().executedPlan().toString().splitlines()
+    collected = [i for i, step in enumerate(steps) if "partial_collect_list(struct(line_id" in step]
+    assert len(collected) == 2 and not any("Exchange" in steps[i - 1] for i in collected)
