@@ -7,7 +7,9 @@ import re
 from pyspark.sql import functions as F
 
 from tillflow.operators import pos_reports as pr
+from tillflow.operators import upkeep
 from tillflow.plans import pos
+from tillflow.plans import upkeep as jobs
 
 
 def test_traced_orders_with_repeated_empty_and_short_requests(spark):
@@ -57,3 +59,35 @@ def test_order_lines_are_shuffled_as_rows_and_not_as_lists(spark, small):
     steps = pos.order_details(spark, small)._jdf.queryExecution().executedPlan().toString().splitlines()
     collected = [i for i, step in enumerate(steps) if "partial_collect_list(struct(line_id" in step]
     assert len(collected) == 2 and not any("Exchange" in steps[i - 1] for i in collected)
+
+
+def test_only_current_payments_in_the_period_count(spark):
+    rows = [
+        (1, "a", 1, 1, "2024-05-01", "x"), (2, "A", 1, 2, "2023-05-01", "x"), (3, None, 2, 1, "2024-05-01", None),
+        (4, "b", 3, 1, "2024-05-01", " drw"), (5, "c", 4, 1, None, "x"), (6, "d", None, 1, "2024-05-01", "x"),
+        (7, "e", 5, 2, "2024-05-01", "x"), (7, "e", 5, 2, "2024-05-01", "x"),
+    ]
+    payments = spark.createDataFrame(
+        rows, "payment_id long, payment_uuid string, order_id long, last_mod long, paid_at string, receipt_label string"
+    ).withColumn("paid_at", F.col("paid_at").cast("timestamp"))
+    counted = pr.revenue_payments(payments, "2024-01-01 00:00:00", "2025-01-01 00:00:00")
+    assert counted.columns == payments.columns
+    assert sorted(r.payment_id for r in counted.collect()) == [3, 6, 7]
+    paid = pr.paid_orders(payments, "2024-01-01 00:00:00", "2025-01-01 00:00:00")
+    assert sorted(r.order_id for r in paid.collect()) == [2, 5]
+
+
+def test_versions_of_payments_are_compared_without_their_receipt_label(spark, small):
+    steps = jobs.items_bought_together(spark, small)._jdf.queryExecution().executedPlan().toString().splitlines()
+    compared = [i for i, step in enumerate(steps) if "WindowGroupLimit" in step and "Partial" in step]
+    rows = next(step for step in steps[compared[0]:] if "Project [" in step)
+    assert "AS _counts" in rows and not re.search(r"[\[ ]receipt_label#\d+,", rows)
+
+
+def test_pairs_with_missing_merchants_orders_and_items(spark):
+    rows = [(7, 1, "a"), (7, 1, "a"), (7, 1, "b"), (7, 1, None), (7, 2, None), (8, 1, "b"), (8, 1, "c"),
+            (None, 3, "a"), (None, 3, "b"), (7, None, "a"), (7, None, "b"), (7, 4, "")]
+    lines = spark.createDataFrame(rows, "merchant_id long, order_id long, description string").withColumn(
+        "parent_line_id", F.lit(None).cast("long"))
+    found = upkeep.items_bought_together(lines, spark.createDataFrame([(1,), (2,), (3,), (4,)], "order_id long"))
+    assert sorted(map(tuple, found.collect())) == [(7, "a", "b", 1, 1, 1, 2.0), (8, "b", "c", 1, 1, 1, 1.0)]
