@@ -91,3 +91,8 @@ def test_pairs_with_missing_merchants_orders_and_items(spark):
         "parent_line_id", F.lit(None).cast("long"))
     found = upkeep.items_bought_together(lines, spark.createDataFrame([(1,), (2,), (3,), (4,)], "order_id long"))
     assert sorted(map(tuple, found.collect())) == [(7, "a", "b", 1, 1, 1, 2.0), (8, "b", "c", 1, 1, 1, 1.0)]
+
+
+def test_pairs_are_not_brought_together_by_merchant(spark, small):
+    plan = jobs.items_bought_together(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert "item_b" in re.search(r"Join \[(.*?)\]", plan)[1]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SENSITIVE_ENTITIES = ("payment_methods", "transactions", "customers")
@@ -63,19 +63,23 @@ def items_bought_together(lines: DataFrame, paid: DataFrame) -> DataFrame:
         .groupBy("merchant_id", "order_id")
         .agg(F.array_sort(F.collect_set("description")).alias("items"))
     )
-    n = bought.groupBy("merchant_id").agg(F.count("*").alias("_n"))
-    single = bought.select("merchant_id", F.explode("items").alias("item")).groupBy("merchant_id", "item").agg(
-        F.count("*").alias("_orders")
+    single = bought.select("merchant_id", F.posexplode("items").alias("_pos", "item")).groupBy("merchant_id", "item").agg(
+        F.count_if(F.col("_pos") == 0).alias("_first"), F.count_if(F.col("_pos") > 0).alias("_later")
     )
+    with_item = F.col("_first") + F.col("_later")
+    # Every order has one first item, so a merchant's orders are counted from its short list of items.
+    merchant_orders = F.sum("_first").over(Window.partitionBy("merchant_id"))
     pairs = F.flatten(F.transform("items", lambda a, i: F.transform(
         F.slice("items", i + 2, F.size("items")), lambda b: F.struct(a.alias("item_a"), b.alias("item_b")))))
     together = bought.where(F.size("items") > 1).select("merchant_id", F.explode(pairs).alias("p")).groupBy(
         "merchant_id", "p.item_a", "p.item_b"
     ).agg(F.count("*").alias("orders"))
-    a = single.select("merchant_id", F.col("item").alias("item_a"), F.col("_orders").alias("orders_a"))
-    b = single.select("merchant_id", F.col("item").alias("item_b"), F.col("_orders").alias("orders_b"))
+    a = single.select("merchant_id", F.col("item").alias("item_a"), with_item.alias("orders_a"))
+    b = single.select(
+        "merchant_id", F.col("item").alias("item_b"), with_item.alias("orders_b"), merchant_orders.alias("_n")
+    )
     lift = F.col("orders").cast("double") * F.col("_n") / (F.col("orders_a").cast("double") * F.col("orders_b"))
     return (
-        together.join(a, ["merchant_id", "item_a"]).join(b, ["merchant_id", "item_b"]).join(n, "merchant_id")
+        together.join(a, ["merchant_id", "item_a"]).join(b, ["merchant_id", "item_b"])
         .select("merchant_id", "item_a", "item_b", "orders", "orders_a", "orders_b", lift.alias("lift"))
     )
